@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wagelens.operators.extract import offers_by_anchor, offers_by_card, page_nodes, page_offers, salary_mentions, salary_parse
+from wagelens.operators.extract import page_nodes, page_offers, salary_mentions, salary_parse
 from wagelens.operators.offers import UNKNOWN_REGION
 from wagelens.sources.tables import Tables
 
@@ -179,3 +179,21 @@ def pagination_cutoff_job(spark: SparkSession, base: str) -> DataFrame:
 
 def crawl_health_job(spark: SparkSession, base: str) -> DataFrame:
     return crawl_health(CrawlRun.from_tables(Tables(spark, base)).status)
+
+
+CRAWL_PLAN_SQL = """
+WITH p AS (SELECT p.source, s.slug, s.region, p.max_pages, p.first_url, p.page_url
+           FROM portals p JOIN region_slugs s ON p.regional
+           UNION ALL
+           SELECT source, NULL, 'Neznamy', max_pages, first_url, page_url FROM portals WHERE NOT regional),
+g AS (SELECT *, UNNEST(generate_series(1, max_pages)) AS page FROM p)
+SELECT source, slug, region, page::INTEGER AS page,
+       REPLACE(CASE WHEN slug IS NULL THEN t ELSE REPLACE(t, '{slug}', slug) END, '{page}', CAST(page AS VARCHAR)) AS url
+FROM (SELECT *, CASE WHEN page = 1 THEN first_url ELSE page_url END AS t FROM g)
+"""
+
+LANDED_PAGE_LABELS_SQL = f"""
+WITH plan AS ({CRAWL_PLAN_SQL})
+SELECT c.page_id, c.crawl_id, plan.source, p.layout, plan.region, plan.page, c.fetched_at, c.http_status
+FROM crawl_pages c JOIN plan ON c.url = plan.url JOIN portals p ON p.source = plan.source
+"""

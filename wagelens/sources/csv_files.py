@@ -134,15 +134,18 @@ def write_single_csv(df: DataFrame, path: str) -> str:
     spark = df.sparkSession
     staging = f"{path}._staging-{uuid.uuid4().hex}"
     df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(staging)
-    fs, target, jvm = _hadoop_fs(spark, path)
+    _, target, jvm = _hadoop_fs(spark, path)
     sfs, spath, _ = _hadoop_fs(spark, staging)
     parts = [s.getPath() for s in sfs.listStatus(spath) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    if fs.exists(target):
-        fs.delete(target, True)
-    if not fs.rename(parts[0], target):
-        raise RuntimeError(f"could not move the export onto {path}")
+    # Rename with OVERWRITE replaces an earlier export in one step.
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
+    opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    fc.mkdir(target.getParent(), jvm.org.apache.hadoop.fs.permission.FsPermission.getDirDefault(), True)
+    fc.rename(parts[0], target, opts)
     sfs.delete(spath, True)
     return path
 
