@@ -37,7 +37,7 @@ def drop_empty(cells: DataFrame, keys: Sequence[str] = FILE) -> DataFrame:
     rows = cells.groupBy(*k, "row_no").agg(F.max(_filled()).alias("_f")).where("_f").drop("_f")
     kept = cells.join(rows, [*k, "row_no"], "left_semi")
     cols = kept.groupBy(*k, "col_no").agg(F.max(_filled()).alias("_f")).where("_f").drop("_f")
-    return kept.join(cols, [*k, "col_no"], "left_semi")
+    return kept.join(cols, [*k, "col_no"], "left_semi").select(*cells.columns)
 
 
 def drop_sparse_lead_row(cells: DataFrame, keys: Sequence[str] = FILE) -> DataFrame:
@@ -55,7 +55,7 @@ def drop_sparse_lead_row(cells: DataFrame, keys: Sequence[str] = FILE) -> DataFr
         )
     )
     sparse = lead.where((F.col("_ncols") - F.col("_filled")) * 2 > F.col("_ncols")).select(*k, "row_no")
-    return cells.join(sparse, [*k, "row_no"], "left_anti")
+    return cells.join(sparse, [*k, "row_no"], "left_anti").select(*cells.columns)
 
 
 def label_value_columns(cells: DataFrame, keys: Sequence[str] = FILE) -> DataFrame:

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from wagelens.functions.rounding import round_half_away
 from wagelens.operators.paygap import DECIMAL_LIMITS, decimal_out_of_range, national_wage_from, pay_gap_national
-from wagelens.plans.store import TableStore, version_key
+from wagelens.plans.store import TableStore, store_for, version_key
 from wagelens.schemas import PUBLISHED_COMPARISON
-from wagelens.session import output_dir
 from wagelens.sources.tables import Tables
 
 INT_MAX = 2**31 - 1
@@ -83,10 +82,10 @@ def upsert_comparison(published: DataFrame, comparison: DataFrame, run_time: dt.
     return unchanged.select(*cols).unionByName(updated.select(*cols)).unionByName(inserted.select(*cols))
 
 
-def publish_comparison_upsert(spark: SparkSession, published: DataFrame, comparison: DataFrame,
-                              run_time: dt.datetime, store: TableStore | None = None) -> DataFrame:
+def publish_comparison_upsert(published: DataFrame, comparison: DataFrame, run_time: dt.datetime,
+                              store: TableStore) -> DataFrame:
+    """Validate the batch, then write the upserted table as a new version."""
     validate_comparison(comparison)
-    store = store or TableStore(spark, output_dir(spark))
     return store.write(upsert_comparison(published, comparison, run_time), "published_comparison", version_key(run_time))
 
 
@@ -118,9 +117,8 @@ def append_listings(listings: DataFrame, run_time: dt.datetime) -> DataFrame:
     )
 
 
-def publish_listings_append(spark: SparkSession, listings: DataFrame, run_time: dt.datetime,
-                            store: TableStore | None = None) -> DataFrame:
-    store = store or TableStore(spark, output_dir(spark))
+def publish_listings_append(listings: DataFrame, run_time: dt.datetime, store: TableStore) -> DataFrame:
+    """Write the publishable offers and, apart, the quarantined rows."""
     version = version_key(run_time)
     _, bad = split_not_null(listings)
     store.write(bad, "listings_quarantine", version)
@@ -138,9 +136,10 @@ def default_run_time(listings: DataFrame) -> dt.datetime:
 def publish_comparison_upsert_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     comparison = pay_gap_national(t.job_listings, national_wage_from(t))
-    return publish_comparison_upsert(spark, t.published_comparison, comparison, default_run_time(t.job_listings))
+    return publish_comparison_upsert(t.published_comparison, comparison, default_run_time(t.job_listings),
+                                     store_for(spark, base))
 
 
 def publish_listings_append_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return publish_listings_append(spark, t.job_listings, default_run_time(t.job_listings))
+    return publish_listings_append(t.job_listings, default_run_time(t.job_listings), store_for(spark, base))

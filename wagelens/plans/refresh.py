@@ -19,8 +19,7 @@ from wagelens.operators.paygap import national_wage, pay_gap_national
 from wagelens.operators.releases import current_release_rows
 from wagelens.plans.loads import crawl_to_listings, default_load_time, official_wages_ingest
 from wagelens.plans.publish import default_run_time, publish_comparison_upsert, publish_listings_append
-from wagelens.plans.store import TableStore, version_key
-from wagelens.session import output_dir
+from wagelens.plans.store import TableStore, store_for, version_key
 from wagelens.sources.csv_files import write_single_csv
 from wagelens.sources.tables import Tables
 
@@ -29,7 +28,7 @@ log = logging.getLogger("wagelens")
 
 def full_refresh(spark: SparkSession, tables: Tables, load_time: dt.datetime, run_time: dt.datetime,
                  store: TableStore | None = None) -> DataFrame:
-    store = store or TableStore(spark, output_dir(spark))
+    store = store or store_for(spark, tables.base)
     run_version = version_key(run_time)
 
     try:
@@ -52,8 +51,8 @@ def full_refresh(spark: SparkSession, tables: Tables, load_time: dt.datetime, ru
     comparison = comparison.orderBy(F.desc("pay_gap"), F.asc("region"))
     write_single_csv(comparison, f"{store.root}/exports/wages_comparison.csv")
 
-    publish_listings_append(spark, listings, run_time, store=store)
-    publish_comparison_upsert(spark, tables.published_comparison, comparison, run_time, store=store)
+    publish_listings_append(listings, run_time, store)
+    publish_comparison_upsert(tables.published_comparison, comparison, run_time, store)
     return comparison
 
 

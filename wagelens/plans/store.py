@@ -76,3 +76,17 @@ class TableStore:
         if v is None:
             return None
         return self.spark.read.parquet(self.version_path(table, v))
+
+
+def store_for(spark: SparkSession, base: str) -> TableStore:
+    """The store of jobs reading the tables under ``base``.
+
+    Each input folder gets its own store below the session's output folder,
+    so versions of different inputs never mix.
+    """
+    import hashlib
+
+    from wagelens.session import output_dir
+
+    key = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
+    return TableStore(spark, f"{output_dir(spark)}/{key}")

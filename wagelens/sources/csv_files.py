@@ -156,6 +156,17 @@ def write_csv_parts(df: DataFrame, path: str) -> str:
     return path
 
 
+# Marks quoted empty fields while reading, so they come back as empty text
+# while unquoted empty fields come back as NULL.
+_EMPTY_MARK = "\ue000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV written by this module back with a fixed schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    raw = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
+    cols = [
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ]
+    return raw.select(*cols)
