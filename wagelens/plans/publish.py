@@ -143,3 +143,18 @@ def publish_comparison_upsert_job(spark: SparkSession, base: str) -> DataFrame:
 def publish_listings_append_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return publish_listings_append(t.job_listings, default_run_time(t.job_listings), store_for(spark, base))
+
+
+def prepare_for_publish(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Keep the requested columns that exist and turn NaN into NULL.
+
+    Missing requested columns are skipped rather than failing, and floating
+    NaN, which published tables cannot hold, becomes NULL.
+    """
+    keep = [c for c in (columns or df.columns) if c in df.columns]
+    out = []
+    for c in keep:
+        dtype = df.schema[c].dataType.typeName()
+        col = F.col(c)
+        out.append(F.when(F.isnan(col), F.lit(None)).otherwise(col).alias(c) if dtype in ("double", "float") else col)
+    return df.select(*out)
