@@ -20,8 +20,12 @@ def strip_ws(x) -> Column:
 
 
 def squeeze_ws(x) -> Column:
-    """Strip, then collapse inner runs of white space to one U+0020."""
-    return F.regexp_replace(strip_ws(x), rf"(?U){WS}+", " ")
+    """Strip, then collapse inner runs of white space to one U+0020.
+
+    Collapsing every run first leaves at most one plain space at either end,
+    which ``trim`` removes: one regular expression pass instead of two.
+    """
+    return F.trim(F.regexp_replace(_col(x), rf"(?U){WS}+", " "))
 
 
 def title_key(x) -> Column:

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagelens.sources.csv_files import landed_csv_cells
@@ -32,43 +33,48 @@ def _filled() -> F.Column:
 
 
 def drop_empty(cells: DataFrame, keys: Sequence[str] = FILE) -> DataFrame:
-    """Drop all-empty rows, then all-empty columns of the remaining rows."""
+    """Drop all-empty rows, then all-empty columns of the remaining rows.
+
+    Each test is a window over one row or one column of one file, so the
+    input is read once and never joined back to itself.
+    """
     k = list(keys)
-    rows = cells.groupBy(*k, "row_no").agg(F.max(_filled()).alias("_f")).where("_f").drop("_f")
-    kept = cells.join(rows, [*k, "row_no"], "left_semi")
-    cols = kept.groupBy(*k, "col_no").agg(F.max(_filled()).alias("_f")).where("_f").drop("_f")
-    return kept.join(cols, [*k, "col_no"], "left_semi").select(*cells.columns)
+    row_filled = F.max(_filled()).over(Window.partitionBy(*k, "row_no"))
+    col_filled = F.max(_filled()).over(Window.partitionBy(*k, "col_no"))
+    kept = cells.withColumn("_r", row_filled).where("_r")
+    return kept.withColumn("_c", col_filled).where("_c").select(*cells.columns)
 
 
 def drop_sparse_lead_row(cells: DataFrame, keys: Sequence[str] = FILE) -> DataFrame:
-    """Drop each file's first row when more than half its cells are empty."""
+    """Drop each file's first row when more than half its cells are empty.
+
+    Filled columns are counted per row with a row window; a per-file
+    aggregation then picks the first row's count, and only the (small)
+    per-file result is joined back.
+    """
     k = list(keys)
-    per_file = cells.groupBy(*k).agg(
-        F.min("row_no").alias("row_no"), F.count_distinct("col_no").alias("_ncols")
+    per_row = F.size(F.collect_set(F.when(_filled(), F.col("col_no"))).over(Window.partitionBy(*k, "row_no")))
+    rows = cells.withColumn("_rf", per_row)
+    per_file = rows.groupBy(*k).agg(
+        F.min("row_no").alias("row_no"),
+        F.count_distinct("col_no").alias("_ncols"),
+        F.min_by("_rf", "row_no").alias("_filled"),
     )
-    lead = (
-        cells.join(per_file, [*k, "row_no"])
-        .groupBy(*k, "row_no")
-        .agg(
-            F.first("_ncols").alias("_ncols"),
-            F.count_distinct(F.when(_filled(), F.col("col_no"))).alias("_filled"),
-        )
-    )
-    sparse = lead.where((F.col("_ncols") - F.col("_filled")) * 2 > F.col("_ncols")).select(*k, "row_no")
-    return cells.join(sparse, [*k, "row_no"], "left_anti").select(*cells.columns)
+    sparse = per_file.where((F.col("_ncols") - F.col("_filled")) * 2 > F.col("_ncols")).select(*k, "row_no")
+    return rows.join(sparse, [*k, "row_no"], "left_anti").select(*cells.columns)
 
 
 def label_value_columns(cells: DataFrame, keys: Sequence[str] = FILE) -> DataFrame:
-    """Per file with two or more columns: its first two column numbers."""
+    """Per file with two or more columns: its first two column numbers.
+
+    The set collected per file holds column numbers only, bounded by the
+    sheet's width.
+    """
     k = list(keys)
-    first = cells.groupBy(*k).agg(F.min("col_no").alias("_c1"))
-    second = (
-        cells.join(first, k)
-        .where(F.col("col_no") > F.col("_c1"))
-        .groupBy(*k)
-        .agg(F.min("col_no").alias("_c2"))
+    cols = cells.groupBy(*k).agg(F.array_sort(F.collect_set("col_no")).alias("_cols"))
+    return cols.where(F.size("_cols") >= 2).select(
+        *k, F.col("_cols")[0].alias("_c1"), F.col("_cols")[1].alias("_c2")
     )
-    return first.join(second, k)
 
 
 def coerce_key_value(cells: DataFrame, keys: Sequence[str] = FILE) -> DataFrame:
@@ -152,7 +158,9 @@ def coerce_key_value_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def normalize_table_job(spark: SparkSession, base: str) -> DataFrame:
-    return normalize_table(all_official_cells(Tables(spark, base)))
+    # The cells feed every cleaning step; decode the CSV bodies once.
+    cells = all_official_cells(Tables(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)
+    return normalize_table(cells)
 
 
 def named_wage_columns_job(spark: SparkSession, base: str) -> DataFrame:

@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+
+from wagelens.sources.html_nodes import spread
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,7 +87,7 @@ def csv_body_cells(bodies: DataFrame, keys: list[str]) -> DataFrame:
     """Cells of every CSV body in ``bodies`` (columns ``keys`` + ``content``)."""
     schema = T.StructType([bodies.schema[k] for k in keys] + CELL_FIELDS)
     fn = _cell_batches(list(keys), to_arrow_schema(schema))
-    return bodies.select(*keys, "content").mapInArrow(fn, schema)
+    return spread(bodies.select(*keys, "content")).mapInArrow(fn, schema)
 
 
 def latest_landings(landed_files: DataFrame) -> DataFrame:

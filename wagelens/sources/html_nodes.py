@@ -187,4 +187,17 @@ def html_nodes(pages: DataFrame, keys: list[str], text_col: str = "html") -> Dat
     """
     schema = T.StructType([pages.schema[k] for k in keys] + NODE_FIELDS)
     fn = _node_batches(list(keys), text_col, to_arrow_schema(schema))
-    return pages.select(*keys, text_col).mapInArrow(fn, schema)
+    return spread(pages.select(*keys, text_col)).mapInArrow(fn, schema)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a few input partitions over all cores before Python decoding.
+
+    Large inputs already arrive in many scan partitions and are decoded where
+    they sit; a small table held in one file would otherwise be decoded by a
+    single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wagelens.sources.csv_files import CELL_FIELDS
+from wagelens.sources.html_nodes import spread
 from wagelens.sources.tables import Tables
 
 MAIN_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -135,7 +136,7 @@ def workbook_body_cells(bodies: DataFrame, keys: list[str], header_row: int = 0)
     """Cells of every workbook body in ``bodies`` (``keys`` + ``content``)."""
     schema = T.StructType([bodies.schema[k] for k in keys] + CELL_FIELDS)
     fn = _workbook_batches(list(keys), header_row, to_arrow_schema(schema))
-    return bodies.select(*keys, "content").mapInArrow(fn, schema)
+    return spread(bodies.select(*keys, "content")).mapInArrow(fn, schema)
 
 
 def excel_scan(landed_files: DataFrame, header_row: int = 0) -> DataFrame:
