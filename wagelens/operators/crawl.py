@@ -13,7 +13,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wagelens.operators.extract import page_nodes, page_offers, salary_mentions, salary_parse
+from wagelens.operators.extract import (
+    offers_by_anchor,
+    offers_by_card,
+    page_nodes,
+    page_offers,
+    salary_mentions,
+    salary_parse,
+)
 from wagelens.operators.offers import UNKNOWN_REGION
 from wagelens.sources.tables import Tables
 
@@ -138,9 +145,11 @@ class CrawlRun:
     def from_tables(cls, t: Tables) -> "CrawlRun":
         return cls(t.crawl_pages, t.portals, t.region_slugs)
 
-    def labelled_offers(self, layouts) -> DataFrame:
-        labels = self.labelled.select("page_id", "region", "source", "page", "layout")
-        return self.offers.join(labels.where(F.col("layout").isin(*layouts)), "page_id").select(
+    def labelled_offers(self, extractor, layouts) -> DataFrame:
+        """Offers of the pages of ``layouts`` by one extractor, with labels."""
+        labels = self.labelled.select("page_id", "region", "source", "page")
+        offers = extractor(self.nodes.where(F.col("layout").isin(*layouts)))
+        return offers.join(labels, "page_id").select(
             "page_id", "region", "source", "page", "salary_offer", "job_title"
         )
 
@@ -166,11 +175,11 @@ def salary_mentions_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def offers_by_anchor_job(spark: SparkSession, base: str) -> DataFrame:
-    return CrawlRun.from_tables(Tables(spark, base)).labelled_offers(["anchor"])
+    return CrawlRun.from_tables(Tables(spark, base)).labelled_offers(offers_by_anchor, ["anchor"])
 
 
 def offers_by_card_job(spark: SparkSession, base: str) -> DataFrame:
-    return CrawlRun.from_tables(Tables(spark, base)).labelled_offers(["card", "generic"])
+    return CrawlRun.from_tables(Tables(spark, base)).labelled_offers(offers_by_card, ["card", "generic"])
 
 
 def pagination_cutoff_job(spark: SparkSession, base: str) -> DataFrame:
