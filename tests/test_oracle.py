@@ -44,6 +44,7 @@ CASES = [
     (paygap.wage_extremes_job, paygap.WAGE_EXTREMES_SQL),
     (paygap.chart_series_job, paygap.CHART_SERIES_SQL),
     (paygap.constraint_violations_job, paygap.CONSTRAINT_VIOLATIONS_SQL),
+    (paygap.title_pay_gap_job, paygap.TITLE_PAY_GAP_SQL),
     (cleaning.drop_empty_job, cleaning.DROP_EMPTY_SQL),
     (cleaning.drop_sparse_lead_row_job, cleaning.DROP_SPARSE_LEAD_ROW_SQL),
     (cleaning.coerce_key_value_job, cleaning.COERCE_KEY_VALUE_SQL),

@@ -345,3 +345,42 @@ def chart_series_job(spark: SparkSession, base: str) -> DataFrame:
 def constraint_violations_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return constraint_violations(t.job_listings, pay_gap_national(t.job_listings, national_wage_from(t)))
+
+
+def title_pay_gap(listings: DataFrame, wage: float, min_offers: int = 1) -> DataFrame:
+    """Mean offer per job title (case and spacing ignored) against the national wage.
+
+    Titles group by the same key as the normalized title report; a title
+    needs at least ``min_offers`` salaries to be listed.
+    """
+    from wagelens.functions.text import title_key
+
+    w = F.lit(float(wage))
+    keyed = listings.where(F.col("job_title").isNotNull()).withColumn("title_key", title_key("job_title"))
+    stats = (
+        keyed.where(F.col("title_key") != "")
+        .groupBy("title_key")
+        .agg(F.count("salary_offer").alias("offers"), F.avg("salary_offer").alias("avg_offer"))
+        .where(F.col("offers") >= min_offers)
+    )
+    return stats.select("title_key", "offers", "avg_offer", *_gap_columns(F.col("avg_offer"), w))
+
+
+TITLE_PAY_GAP_SQL = f"""
+WITH w AS ({LATEST_BENCHMARK_SQL}),
+k AS (
+  SELECT salary_offer,
+         LOWER(REGEXP_REPLACE(REGEXP_REPLACE(job_title, '^{_RE2_WS}+|{_RE2_WS}+$', '', 'g'),
+                              '{_RE2_WS}+', ' ', 'g')) AS title_key
+  FROM job_listings WHERE job_title IS NOT NULL),
+s AS (SELECT title_key, COUNT(salary_offer)::BIGINT AS offers, AVG(salary_offer) AS avg_offer
+      FROM k WHERE title_key <> '' GROUP BY title_key HAVING COUNT(salary_offer) >= 1)
+SELECT s.title_key, s.offers, s.avg_offer, w.value AS avg_wage, s.avg_offer - w.value AS pay_gap,
+       CASE WHEN w.value <> 0 THEN ROUND_EVEN((s.avg_offer - w.value) / w.value * 100.0, 2) END AS pay_gap_pct
+FROM s CROSS JOIN w
+"""
+
+
+def title_pay_gap_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return title_pay_gap(t.job_listings, national_wage_from(t))
