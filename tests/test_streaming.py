@@ -55,3 +55,32 @@ def test_daily_counts_keep_late_rows(spark, scratch_dir):
     got = daily_offers_stream(spark, folder)
     expected = daily_offers(spark.createDataFrame(early + late, JOB_LISTINGS))
     assert _rows(got) == _rows(expected)
+
+
+def test_page_stream_matches_batch_cutoff(spark, sf001, scratch_dir):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from wagelens.operators.crawl import CrawlRun, kept_offers
+    from wagelens.sources.tables import Tables
+    from wagelens.streaming.streams import pages_stream_offers
+
+    t = Tables(spark, sf001)
+    pages = t.crawl_pages
+    folder = os.path.join(scratch_dir, "pages")
+    # Pages fetched before the middle fetch time arrive first; the rest,
+    # retries included, arrive after a stop.
+    middle = pages.select(F.percentile_approx(F.unix_micros(F.col("fetched_at").cast("timestamp")), 0.5)).first()[0]
+    fetched = F.unix_micros(F.col("fetched_at").cast("timestamp"))
+    first = pages.where(fetched <= middle)
+    later = pages.where(fetched > middle)
+    first.coalesce(1).write.parquet(folder)
+    pages_stream_offers(spark, folder, t.portals, t.region_slugs)
+    later.coalesce(1).write.mode("append").parquet(folder)
+    got = pages_stream_offers(spark, folder, t.portals, t.region_slugs).collect()
+
+    run = CrawlRun.from_tables(t)
+    want = kept_offers(run.labelled, run.offers, run.status).collect()
+    cols = ["page_id", "region", "salary_offer", "job_title", "source", "page"]
+    assert Counter(tuple(r[c] for c in cols) for r in got) == Counter(tuple(r[c] for c in cols) for r in want)
