@@ -12,6 +12,7 @@ from wagelens.operators import cleaning, crawl, offers, paygap, wages
 CASES = [
     (offers.region_offer_stats_job, offers.REGION_OFFER_STATS_SQL),
     (offers.region_source_stats_job, offers.REGION_SOURCE_STATS_SQL),
+    (offers.source_region_coverage_job, offers.SOURCE_REGION_COVERAGE_SQL),
     (offers.source_stats_job, offers.SOURCE_STATS_SQL),
     (offers.source_share_job, offers.SOURCE_SHARE_SQL),
     (offers.listing_totals_job, offers.LISTING_TOTALS_SQL),

@@ -474,3 +474,28 @@ def approx_salary_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_titles_job(spark: SparkSession, base: str) -> DataFrame:
     return approx_distinct_titles(Tables(spark, base).job_listings)
+
+
+def source_region_coverage(listings: DataFrame) -> DataFrame:
+    """Per portal and region: rows, and the portal's share of the region's rows.
+
+    The share divides over the grouped (portal, region) rows, so the window
+    sees one row per portal of a region.
+    """
+    grouped = (
+        listings.where(F.col("region").isNotNull() & F.col("source").isNotNull())
+        .groupBy("source", "region")
+        .agg(F.count(F.lit(1)).alias("offers"))
+    )
+    return grouped.withColumn("share", F.col("offers") / F.sum("offers").over(Window.partitionBy("region")))
+
+
+SOURCE_REGION_COVERAGE_SQL = """
+WITH g AS (SELECT source, region, COUNT(*) AS offers FROM job_listings
+           WHERE region IS NOT NULL AND source IS NOT NULL GROUP BY source, region)
+SELECT source, region, offers::BIGINT AS offers, offers / SUM(offers) OVER (PARTITION BY region) AS share FROM g
+"""
+
+
+def source_region_coverage_job(spark: SparkSession, base: str) -> DataFrame:
+    return source_region_coverage(Tables(spark, base).job_listings)
