@@ -103,3 +103,9 @@ def test_latest_landing_counts_and_missing_page_stops(spark):
     portals = spark.createDataFrame([("portal", 5)], "source string, max_pages int")
     kept = sorted((r["page"], r["page_id"]) for r in pagination_cutoff(crawl_page_status(labelled, offers, portals)).collect())
     assert kept == [(1, 1), (2, 3)]
+
+
+def test_hidden_strings_are_searched_but_not_titles(spark):
+    html = ('<div class="job"><h2 class="title">Cook<template>Chef</template><ruby>x<rt>y</rt></ruby></h2>'
+            '<template><p>45 000 Kč</p></template></div>')
+    assert _offers(spark, offers_by_card, html, "card") == [("Cookx", 45000)]

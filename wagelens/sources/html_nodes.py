@@ -30,8 +30,10 @@ VOID_ELEMENTS = frozenset({
     "menuitem", "meta", "param", "source", "track", "wbr",
     "basefont", "bgsound", "command", "frame", "image", "isindex", "nextid", "spacer",
 })
-# Elements whose content is raw text rather than markup.
-RAW_TEXT_ELEMENTS = frozenset({"script", "style"})
+# Elements whose strings are not visible text: script and style content,
+# template content and ruby annotations.  Their strings are still string
+# nodes (a salary search sees them) but never count towards a title.
+HIDDEN_TEXT_ELEMENTS = frozenset({"script", "style", "template", "rt", "rp"})
 
 ANCESTOR = T.StructType([
     T.StructField("no", T.IntegerType()),
@@ -52,7 +54,8 @@ NODE_FIELDS = [
 ]
 
 # Node kinds.  Every kind except ``element`` is a string node; only ``text``
-# and ``cdata`` count towards an element's visible text.
+# and ``cdata`` count towards an element's visible text (``raw`` is a string
+# inside a hidden-text element).
 ELEMENT, TEXT, COMMENT, RAW, CDATA, DECL = "element", "text", "comment", "raw", "cdata", "decl"
 VISIBLE_TEXT_KINDS = (TEXT, CDATA)
 
@@ -63,6 +66,7 @@ class _NodeBuilder(HTMLParser):
         self.rows: list[tuple] = []
         self.stack: list[tuple] = []  # open elements as ANCESTOR tuples
         self.open_counts: Counter = Counter()
+        self.hidden_open = 0
         self.buf: list[str] = []
         self.next_no = 1
 
@@ -78,8 +82,7 @@ class _NodeBuilder(HTMLParser):
             text = "".join(self.buf)
             self.buf = []
             if text.strip():
-                parent_tag = self.stack[-1][1] if self.stack else None
-                self._emit(RAW if parent_tag in RAW_TEXT_ELEMENTS else TEXT, text=text)
+                self._emit(RAW if self.hidden_open else TEXT, text=text)
 
     def _start(self, tag, attrs, self_closing):
         self._flush()
@@ -91,6 +94,8 @@ class _NodeBuilder(HTMLParser):
             return
         self.stack.append((no, tag, a.get("class"), a.get("href")))
         self.open_counts[tag] += 1
+        if tag in HIDDEN_TEXT_ELEMENTS:
+            self.hidden_open += 1
 
     def _end(self, tag):
         self._flush()
@@ -99,6 +104,8 @@ class _NodeBuilder(HTMLParser):
         while self.stack:
             _, t, _, _ = self.stack.pop()
             self.open_counts[t] -= 1
+            if t in HIDDEN_TEXT_ELEMENTS:
+                self.hidden_open -= 1
             if t == tag:
                 break
 
