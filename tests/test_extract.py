@@ -72,9 +72,9 @@ def test_tree_rules():
 def test_pagination_cutoff_and_health(spark):
     t0 = dt.datetime(2026, 1, 1)
     labelled = spark.createDataFrame(
-        [(10 + p, 7, "portal", None, p, t0, 200, "x") for p in (1, 2, 3, 4)],
+        [(10 + p, 7, "portal", None, p, t0, 200, False) for p in (1, 2, 3, 4)],
         "page_id long, crawl_id long, source string, slug string, page int, fetched_at timestamp_ntz, "
-        "http_status int, html string",
+        "http_status int, no_html boolean",
     )
     counts = {11: 3, 12: 2, 13: 0, 14: 5}
     offers = spark.createDataFrame(
@@ -91,13 +91,13 @@ def test_pagination_cutoff_and_health(spark):
 def test_latest_landing_counts_and_missing_page_stops(spark):
     t0 = dt.datetime(2026, 1, 1)
     rows = [
-        (1, 1, t0, "x"), (2, 2, t0, None), (3, 2, t0 + dt.timedelta(hours=1), "x"),  # retry of page 2 landed later
-        (5, 4, t0, "x"),  # page 3 never landed
+        (1, 1, t0, False), (2, 2, t0, True), (3, 2, t0 + dt.timedelta(hours=1), False),  # retry of page 2 landed later
+        (5, 4, t0, False),  # page 3 never landed
     ]
     labelled = spark.createDataFrame(
-        [(pid, 1, "portal", None, page, ts, 200, h) for pid, page, ts, h in rows],
+        [(pid, 1, "portal", None, page, ts, 200, n) for pid, page, ts, n in rows],
         "page_id long, crawl_id long, source string, slug string, page int, fetched_at timestamp_ntz, "
-        "http_status int, html string",
+        "http_status int, no_html boolean",
     )
     offers = spark.createDataFrame([(1, 1), (3, 1), (5, 1)], "page_id long, salary_offer int")
     portals = spark.createDataFrame([("portal", 5)], "source string, max_pages int")

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from wagelens.operators.crawl import CrawlRun
+from wagelens.operators.crawl import CrawlRun, landed_pages
 from wagelens.operators.extract import offers_by_anchor, offers_by_card
 from wagelens.sources.html_nodes import parse_nodes
 from wagelens.sources.tables import Tables
@@ -46,7 +46,7 @@ def _py_anchor(html):
             parent_title[parent] = "".join(pieces[no])
     out = []
     for no, parent, kind, tag, cls, href, text, anc in nodes:
-        if kind != "element":
+        if kind not in ("element", "page"):
             s = _salary(text)
             if s:
                 t = parent_title.get(parent)
@@ -60,7 +60,7 @@ def _py_card(html, layout):
     is_card = lambda tag, cls: tag in ("article", "div") and cls is not None and re.search(pattern, cls, re.I)
     is_title = lambda tag, cls: tag in ("h2", "h3", "a") and cls is not None and re.search("title|name|position", cls, re.I)
     cards = [n for n in nodes if n[2] == "element" and is_card(n[3], n[4])]
-    strings = [n for n in nodes if n[2] != "element"]
+    strings = [n for n in nodes if n[2] not in ("element", "page")]
     if not cards:
         return [(None, s) for s in (_salary(n[6]) for n in strings) if s]
     out = []
@@ -82,6 +82,12 @@ def run(spark, sf001):
     return CrawlRun.from_tables(Tables(spark, sf001))
 
 
+@pytest.fixture(scope="module")
+def landed(spark, sf001):
+    t = Tables(spark, sf001)
+    return landed_pages(t.crawl_pages, t.portals, t.region_slugs)
+
+
 def _spark_offers(run, extractor, layouts):
     got = {}
     for r in run.labelled_offers(extractor, layouts).collect():
@@ -89,16 +95,16 @@ def _spark_offers(run, extractor, layouts):
     return got
 
 
-def test_anchor_pages(run):
-    pages = run.labelled.where("layout = 'anchor' AND html IS NOT NULL").select("page_id", "html").collect()
+def test_anchor_pages(run, landed):
+    pages = landed.where("layout = 'anchor' AND html IS NOT NULL").select("page_id", "html").collect()
     want = {p["page_id"]: Counter(_py_anchor(p["html"])) for p in pages}
     want = {k: v for k, v in want.items() if v}
     assert _spark_offers(run, offers_by_anchor, ["anchor"]) == want
     assert sum(sum(c.values()) for c in want.values()) > 0
 
 
-def test_card_pages(run):
-    pages = run.labelled.where("layout IN ('card', 'generic') AND html IS NOT NULL").select(
+def test_card_pages(run, landed):
+    pages = landed.where("layout IN ('card', 'generic') AND html IS NOT NULL").select(
         "page_id", "layout", "html").collect()
     want = {p["page_id"]: Counter(_py_card(p["html"], p["layout"])) for p in pages}
     want = {k: v for k, v in want.items() if v}

@@ -22,6 +22,7 @@ from wagelens.operators.extract import (
     salary_parse,
 )
 from wagelens.operators.offers import UNKNOWN_REGION
+from wagelens.sources.html_nodes import PAGE
 from wagelens.sources.tables import Tables
 
 LABEL_COLUMNS = ["page_id", "crawl_id", "source", "layout", "region", "page", "fetched_at", "http_status"]
@@ -63,13 +64,30 @@ def landed_page_labels(labelled: DataFrame) -> DataFrame:
     return labelled.select(*LABEL_COLUMNS)
 
 
-def counting_landings(labelled: DataFrame) -> DataFrame:
-    """Per crawl and page number, the landing that counts (latest fetch)."""
+def with_markup_flag(labelled: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Labelled pages without their markup, flagged ``no_html`` from the nodes.
+
+    Decoded pages have a page row in the node table, so the markup column is
+    read once, by the decoder, and never again.
+    """
+    decoded = nodes.where(F.col("kind") == PAGE).select("page_id", F.lit(False).alias("no_html"))
+    return (
+        labelled.drop("html")
+        .join(decoded, "page_id", "left")
+        .withColumn("no_html", F.coalesce("no_html", F.lit(True)))
+    )
+
+
+def counting_landings(pages: DataFrame) -> DataFrame:
+    """Per crawl and page number, the landing that counts (latest fetch).
+
+    ``pages`` are labelled pages with a ``no_html`` flag.
+    """
     best = F.max_by(
-        F.struct("page_id", "http_status", F.col("html").isNull().alias("no_html")),
+        F.struct("page_id", "http_status", "no_html"),
         F.struct("fetched_at", "page_id"),
     )
-    return labelled.groupBy("crawl_id", "page").agg(best.alias("_l")).select(
+    return pages.groupBy("crawl_id", "page").agg(best.alias("_l")).select(
         "crawl_id", "page", "_l.page_id", "_l.http_status", "_l.no_html"
     )
 
@@ -136,8 +154,9 @@ class CrawlRun:
 
     def __init__(self, crawl_pages: DataFrame, portals: DataFrame, region_slugs: DataFrame):
         self.portals = portals
-        self.labelled = landed_pages(crawl_pages, portals, region_slugs)
-        self.nodes = page_nodes(self.labelled, ["page_id", "layout"]).persist(StorageLevel.MEMORY_AND_DISK)
+        labelled = landed_pages(crawl_pages, portals, region_slugs)
+        self.nodes = page_nodes(labelled, ["page_id", "layout"]).persist(StorageLevel.MEMORY_AND_DISK)
+        self.labelled = with_markup_flag(labelled, self.nodes)
         self.offers = page_offers(self.nodes)
         self.status = crawl_page_status(self.labelled, self.offers, portals)
 

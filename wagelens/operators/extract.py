@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wagelens.functions.salary import mentions_salary, parse_salary
 from wagelens.functions.text import strip_ws
-from wagelens.sources.html_nodes import ELEMENT, VISIBLE_TEXT_KINDS, html_nodes
+from wagelens.sources.html_nodes import ELEMENT, STRING_KINDS, VISIBLE_TEXT_KINDS, html_nodes
 
 # Marker of an offer link's href on anchor-layout portals.
 OFFER_LINK_MARK = "/nabidka/"
@@ -57,7 +57,7 @@ def page_nodes(pages: DataFrame, keys=("page_id",)) -> DataFrame:
 
 def salary_nodes(nodes: DataFrame) -> DataFrame:
     """String nodes that qualify, with their parsed salary (NULL if none)."""
-    return nodes.where((F.col("kind") != ELEMENT) & mentions_salary("text")).withColumn(
+    return nodes.where(F.col("kind").isin(*STRING_KINDS) & mentions_salary("text")).withColumn(
         "salary_offer", parse_salary("text")
     )
 

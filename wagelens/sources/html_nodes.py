@@ -57,7 +57,11 @@ NODE_FIELDS = [
 # and ``cdata`` count towards an element's visible text (``raw`` is a string
 # inside a hidden-text element).
 ELEMENT, TEXT, COMMENT, RAW, CDATA, DECL = "element", "text", "comment", "raw", "cdata", "decl"
+# One row per decoded page (node 0), so "the page has markup" is known from
+# the node table without reading the markup column again.
+PAGE = "page"
 VISIBLE_TEXT_KINDS = (TEXT, CDATA)
+STRING_KINDS = (TEXT, COMMENT, RAW, CDATA, DECL)
 
 
 class _NodeBuilder(HTMLParser):
@@ -145,8 +149,12 @@ class _NodeBuilder(HTMLParser):
 
 
 def parse_nodes(html: str) -> list[tuple]:
-    """Node rows of one page (no page key); malformed input keeps what parsed."""
+    """Node rows of one page (no page key); malformed input keeps what parsed.
+
+    The first row is the page itself (node 0, kind ``page``).
+    """
     b = _NodeBuilder()
+    b.rows.append((0, None, PAGE, None, None, None, None, []))
     try:
         b.feed(html)
         b.close()

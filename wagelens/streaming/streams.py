@@ -43,13 +43,18 @@ def read_stream(spark: SparkSession, source: str, schema, max_files: int) -> Dat
     return reader.parquet(source)
 
 
+# Layout of the stored progress and result tables; a change of layout starts
+# fresh folders instead of reading state written in another layout.
+STATE_LAYOUT = 2
+
+
 def _run_root(spark: SparkSession, name: str, source: str) -> str:
     """Folder holding one stream's progress and result tables together.
 
     It lives in the shared checkpoint folder and is keyed by the source, so
     progress and results always belong to each other.
     """
-    key = f"{name}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+    key = f"{name}-v{STATE_LAYOUT}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
     return f"{checkpoint_dir(spark)}/wagelens/{key}"
 
 
@@ -111,8 +116,7 @@ def pages_stream_offers(spark: SparkSession, source: str, portals: DataFrame, re
         run = CrawlRun(batch, portals, region_slugs)
         version = _batch_version(batch_id)
         summary = run.labelled.select(
-            "page_id", "crawl_id", "source", "slug", "page", "fetched_at", "http_status",
-            F.when(F.col("html").isNotNull(), F.lit("")).alias("html"),
+            "page_id", "crawl_id", "source", "slug", "page", "fetched_at", "http_status", "no_html"
         )
         store.write(summary, "page_summary", version)
         labels = run.labelled.select("page_id", "region", "source", "page")
