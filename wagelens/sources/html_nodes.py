@@ -187,9 +187,7 @@ def _node_batches(keys: list[str], text_col: str, arrow_schema):
                     data["cls"].append(cls)
                     data["href"].append(href)
                     data["text"].append(text)
-                    data["ancestors"].append(
-                        [{"no": a[0], "tag": a[1], "cls": a[2], "href": a[3]} for a in anc]
-                    )
+                    data["ancestors"].append(anc)
             yield pa.RecordBatch.from_pydict(data, schema=arrow_schema)
     return run
 
@@ -206,13 +204,18 @@ def html_nodes(pages: DataFrame, keys: list[str], text_col: str = "html") -> Dat
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a few input partitions over all cores before Python decoding.
+    """Spread a small input over all cores before Python decoding.
 
     Large inputs already arrive in many scan partitions and are decoded where
-    they sit; a small table held in one file would otherwise be decoded by a
-    single task.
+    they sit; inputs whose scanned tables together are smaller than one scan
+    split per core would otherwise be decoded by one or a few tasks.  The
+    sizes come from the plan's leaf relations, so nothing runs.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    if size < cores * split:
         return df.repartition(cores)
     return df
