@@ -67,3 +67,33 @@ def test_append_with_quarantine(spark, scratch_dir):
     q = store.read("listings_quarantine").collect()
     assert sorted(r["rule"] for r in q) == [
         "not_null(region)", "not_null(region), not_null(salary_offer)", "not_null(salary_offer)"]
+
+
+def test_assign_ids_dense_across_partitions(spark):
+    from wagelens.plans.publish import assign_ids
+
+    df = spark.range(0, 1000, numPartitions=7).withColumnRenamed("id", "v")
+    ids = sorted(r["id"] for r in assign_ids(df, start=41).collect())
+    assert ids == list(range(42, 1042))
+
+
+def test_generic_upsert_and_append(spark):
+    from wagelens.plans.publish import DuplicateKeyError, table_upsert
+
+    target = spark.createDataFrame([(1, "a", 10, OLD), (2, "b", 20, OLD)], "id long, k string, v int, created_at timestamp")
+    batch = spark.createDataFrame([(None, "b", 21, RUN), (None, "c", 30, RUN)], "id long, k string, v int, created_at timestamp")
+    out = {r["k"]: r for r in table_upsert(target, batch, ["k"]).collect()}
+    assert (out["a"]["v"], out["b"]["v"], out["b"]["id"], out["b"]["created_at"]) == (10, 21, 2, OLD)
+    assert out["c"]["v"] == 30
+    assert table_upsert(target, batch, []).count() == 4
+    twice = batch.unionByName(batch)
+    with pytest.raises(DuplicateKeyError):
+        table_upsert(target, twice, ["k"])
+
+
+def test_prepare_for_publish(spark):
+    from wagelens.plans.publish import prepare_for_publish
+
+    df = spark.createDataFrame([("a", float("nan"), 1.5)], "k string, x double, y double")
+    out = prepare_for_publish(df, ["k", "x", "missing"])
+    assert out.columns == ["k", "x"] and out.first()["x"] is None

@@ -44,3 +44,13 @@ def test_store_versions(spark, scratch_dir):
     # A committed version is not written twice.
     store.write(spark.range(7), "t", "002")
     assert store.read("t").count() == 5
+
+
+def test_csv_scan_reads_missing_tokens(spark, scratch_dir):
+    from wagelens.sources.csv_files import csv_scan
+
+    path = os.path.join(scratch_dir, "in.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('region,value\nPraha,1\nNA,2\n"Brno, m.",\nnull,NaN\n')
+    rows = sorted(map(tuple, csv_scan(spark, path).collect()), key=_key)
+    assert (None, 2) in rows and ("Brno, m.", None) in rows and ("Praha", 1) in rows

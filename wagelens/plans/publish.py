@@ -103,18 +103,19 @@ def split_not_null(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ok, bad
 
 
-def append_listings(listings: DataFrame, run_time: dt.datetime) -> DataFrame:
-    """Published offer rows with distinct positive ids and creation time.
+def append_listings(listings: DataFrame, run_time: dt.datetime, start: int = 0) -> DataFrame:
+    """Published offer rows with ids ``start + 1 ..`` and creation time.
 
-    Ids come from partition index and position (no shuffle, no global
-    ordering); the rows are written once, so the ids are fixed from then on.
+    Ids come from partition index and position plus per-partition offsets
+    (``assign_ids``: no shuffle of the rows, no global ordering); the rows are
+    written once, so the ids are fixed from then on.
     """
     ok, _ = split_not_null(listings)
-    return ok.select(
-        (F.monotonically_increasing_id() + 1).alias("id"),
+    rows = ok.select(
         "region", "salary_offer", "source", "job_title",
         F.lit(run_time).cast("timestamp").alias("created_at"),
     )
+    return assign_ids(rows, start)
 
 
 def publish_listings_append(listings: DataFrame, run_time: dt.datetime, store: TableStore) -> DataFrame:
@@ -158,3 +159,56 @@ def prepare_for_publish(df: DataFrame, columns: list[str] | None = None) -> Data
         col = F.col(c)
         out.append(F.when(F.isnan(col), F.lit(None)).otherwise(col).alias(c) if dtype in ("double", "float") else col)
     return df.select(*out)
+
+
+def assign_ids(df: DataFrame, start: int = 0, id_col: str = "id") -> DataFrame:
+    """Number the rows ``start + 1, start + 2, ...`` without gaps.
+
+    Each row's position inside its partition comes from
+    ``monotonically_increasing_id``; per-partition row counts (one small row
+    per partition) give each partition its offset.  No row moves between
+    tasks.  ``df`` must be deterministic (a table scan or a written table),
+    since it is read twice.
+    """
+    pid = F.spark_partition_id()
+    pos = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
+    placed = df.withColumn("_pid", pid).withColumn("_pos", pos)
+    counts = placed.groupBy("_pid").agg((F.max("_pos") + 1).alias("_n"))
+    offsets = counts.withColumn(
+        "_off", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    ).select("_pid", F.coalesce("_off", F.lit(0)).alias("_off"))
+    numbered = placed.join(F.broadcast(offsets), "_pid")
+    return numbered.select(
+        (F.lit(start) + F.col("_off") + F.col("_pos") + 1).cast("long").alias(id_col), *df.columns
+    )
+
+
+class DuplicateKeyError(ValueError):
+    """A batch holds the same key more than once."""
+
+
+def table_upsert(target: DataFrame, batch: DataFrame, keys: list[str],
+                 keep: tuple[str, ...] = ("id", "created_at")) -> DataFrame:
+    """Insert or update ``batch`` into ``target`` on ``keys``; append when keyless.
+
+    Updated rows keep the target's ``keep`` columns (such as the id and the
+    creation time) and take everything else from the batch.  A batch with a
+    repeated key is rejected.  The result is a new table to be written as a
+    new version; ``target`` is not modified.
+    """
+    if not keys:
+        return target.unionByName(batch, allowMissingColumns=True)
+    repeated = batch.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
+    if repeated:
+        raise DuplicateKeyError(f"batch repeats a key of {keys}")
+    kept_cols = [c for c in keep if c in target.columns and c not in keys]
+    unchanged = target.join(batch.select(*keys), keys, "left_anti")
+    matched = target.select(*keys, *kept_cols).join(batch.drop(*kept_cols), keys)
+    inserted = batch.join(target.select(*keys), keys, "left_anti")
+    cols = target.columns
+    return (
+        unchanged.select(*cols)
+        .unionByName(matched, allowMissingColumns=True)
+        .unionByName(inserted, allowMissingColumns=True)
+        .select(*cols)
+    )

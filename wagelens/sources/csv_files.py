@@ -172,3 +172,25 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         for f in schema.fields
     ]
     return raw.select(*cols)
+
+
+# Texts read as missing in headed CSV files besides the empty field.
+MISSING_TOKENS = ("NA", "NaN", "null")
+
+
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read headed CSV files, typed by ``schema`` or by inference.
+
+    Quoted fields may span lines and double their quotes; ``NA``, ``NaN``
+    and ``null`` read as missing in text columns, and the empty field as
+    missing everywhere.
+    """
+    reader = spark.read.options(**CSV_OPTIONS)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    df = reader.csv(path)
+    cols = [
+        F.when(F.col(f.name).isin(*MISSING_TOKENS), F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return df.select(*cols)
