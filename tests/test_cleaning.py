@@ -1,6 +1,5 @@
 """Sheet cleaning on cell tables and CSV body decoding."""
 
-from pyspark.sql import functions as F
 
 from wagelens.operators.cleaning import (
     coerce_key_value,

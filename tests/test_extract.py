@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from wagelens.operators.crawl import crawl_page_status, crawl_health, pagination_cutoff
 from wagelens.operators.extract import offers_by_anchor, offers_by_card, page_nodes, salary_parse

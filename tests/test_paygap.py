@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from wagelens.operators.offers import top_regions_by_salary
 from wagelens.operators.paygap import (

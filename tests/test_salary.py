@@ -1,7 +1,6 @@
 """Salary text rules: which texts qualify and what they parse to."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from wagelens.functions.salary import mentions_salary, parse_salary
 

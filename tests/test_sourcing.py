@@ -5,7 +5,6 @@ import io
 import re
 
 import pyarrow.parquet as pq
-import pytest
 
 from wagelens.operators.cleaning import NUMBER_PATTERN
 from wagelens.operators.sourcing import SourceChoice
@@ -17,7 +16,7 @@ NULLS = {"", "NA", "NaN", "null"}
 
 def _csv_cells(content: bytes):
     text = content.decode("utf-8", errors="replace")
-    text = text[1:] if text.startswith("﻿") else text
+    text = text[1:] if text.startswith("\ufeff") else text
     rows = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
     if not rows:
         return {}, 0
@@ -83,7 +82,7 @@ def test_first_usable_source_matches_plain_python(spark, sf001):
                 if tier2_tried:
                     continue
                 text = land["content"].decode("utf-8", errors="replace") if ok and land["content"] else ""
-                text = text[1:] if text.startswith("﻿") else text
+                text = text[1:] if text.startswith("\ufeff") else text
                 if not (ok and len(text) > 100 and n_records >= 1):
                     continue
                 tier2_tried = True
