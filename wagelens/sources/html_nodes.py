@@ -212,10 +212,14 @@ def spread(df: DataFrame) -> DataFrame:
     sizes come from the plan's leaf relations, so nothing runs.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    except AttributeError:
+        # No access to the plan (a remote session): decode where the rows are.
+        return df
     if size < cores * split:
         return df.repartition(cores)
     return df
