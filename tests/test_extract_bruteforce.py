@@ -109,3 +109,30 @@ def test_card_pages(run, landed):
     want = {p["page_id"]: Counter(_py_card(p["html"], p["layout"])) for p in pages}
     want = {k: v for k, v in want.items() if v}
     assert _spark_offers(run, offers_by_card, ["card", "generic"]) == want
+
+
+def test_crawl_retries(run):
+    from collections import defaultdict
+
+    from wagelens.operators.crawl import crawl_retries
+
+    landings = defaultdict(list)
+    for r in run.labelled.select("crawl_id", "page", "page_id", "fetched_at").collect():
+        landings[(r["crawl_id"], r["page"])].append((r["fetched_at"], r["page_id"]))
+    offers = defaultdict(Counter)
+    for r in run.offers.collect():
+        offers[r["page_id"]][(r["salary_offer"], r["job_title"])] += 1
+    want = {}
+    for key, ls in landings.items():
+        if len(ls) < 2:
+            continue
+        first, last = min(ls)[1], max(ls)[1]
+        want[key] = (len(ls), first, last, sum(offers[first].values()), sum(offers[last].values()),
+                     offers[first] != offers[last])
+    got = {
+        (r["crawl_id"], r["page"]): (r["landings"], r["first_page_id"], r["counting_page_id"],
+                                     r["first_offers"], r["counting_offers"], r["changed"])
+        for r in crawl_retries(run.labelled, run.offers).collect()
+    }
+    assert got == want
+    assert len(want) > 0

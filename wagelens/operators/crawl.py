@@ -135,6 +135,40 @@ def crawl_health(status: DataFrame) -> DataFrame:
     )
 
 
+def crawl_retries(labelled: DataFrame, offers: DataFrame) -> DataFrame:
+    """Page numbers fetched more than once in a crawl, and what the retry changed.
+
+    Per crawl and page number with two or more landings: the number of
+    landings, the first landing (earliest fetch) and the counting one (latest
+    fetch, which the cutoff uses), their offer counts, and whether the two
+    landings carry different offers (as multisets of salary and title).  A
+    page's offers are collected per landing, bounded by one page.
+    """
+    per_page = offers.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array_sort(F.collect_list(F.struct("salary_offer", "job_title"))).alias("o"),
+    )
+    order = F.struct("fetched_at", "page_id")
+    multi = (
+        labelled.groupBy("crawl_id", "page")
+        .agg(
+            F.count(F.lit(1)).alias("landings"),
+            F.min_by("page_id", order).alias("first_page_id"),
+            F.max_by("page_id", order).alias("counting_page_id"),
+        )
+        .where(F.col("landings") > 1)
+    )
+    first = per_page.select(F.col("page_id").alias("first_page_id"), F.col("n").alias("first_offers"), F.col("o").alias("_fo"))
+    last = per_page.select(F.col("page_id").alias("counting_page_id"), F.col("n").alias("counting_offers"), F.col("o").alias("_co"))
+    joined = multi.join(first, "first_page_id", "left").join(last, "counting_page_id", "left")
+    return joined.select(
+        "crawl_id", "page", "landings", "first_page_id", "counting_page_id",
+        F.coalesce("first_offers", F.lit(0)).alias("first_offers"),
+        F.coalesce("counting_offers", F.lit(0)).alias("counting_offers"),
+        (~F.col("_fo").eqNullSafe(F.col("_co"))).alias("changed"),
+    )
+
+
 def kept_offers(labelled: DataFrame, offers: DataFrame, status: DataFrame) -> DataFrame:
     """Offers of the counting landings of kept pages, with their labels."""
     kept = status.where("kept").select("page_id")
@@ -205,6 +239,11 @@ def pagination_cutoff_job(spark: SparkSession, base: str) -> DataFrame:
     return pagination_cutoff(CrawlRun.from_tables(Tables(spark, base)).status)
 
 
+def crawl_retries_job(spark: SparkSession, base: str) -> DataFrame:
+    run = CrawlRun.from_tables(Tables(spark, base))
+    return crawl_retries(run.labelled, run.offers)
+
+
 def crawl_health_job(spark: SparkSession, base: str) -> DataFrame:
     return crawl_health(CrawlRun.from_tables(Tables(spark, base)).status)
 
