@@ -34,7 +34,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
 
 
 def crawl_plan(portals: DataFrame, region_slugs: DataFrame) -> DataFrame:
-    """Every planned request: ``source, slug, region, page, url``."""
+    """Every planned request: ``source, slug, region, page, url``.
+
+    The region dictionary is a fixed-size dimension, gathered once into an
+    array that every regional portal row expands.
+    """
     slugs = region_slugs.agg(F.array_sort(F.collect_list(F.struct("slug", "region")))).scalar()
     nowhere = F.array(F.struct(F.lit(None).cast("string").alias("slug"), F.lit(UNKNOWN_REGION).alias("region")))
     pages = F.when(F.col("max_pages") >= 1, F.sequence(F.lit(1), F.col("max_pages"))).otherwise(

@@ -118,18 +118,18 @@ def offers_by_card(nodes: DataFrame) -> DataFrame:
 
     ``nodes`` carries the page's ``layout``, which picks the card pattern.
     """
-    def cards_above(c: Column) -> Column:
+    def cards_above() -> Column:
         return F.explode(F.filter("ancestors", lambda a: is_card(a["tag"], a["cls"], F.col("layout"))))
 
     salaries = salary_nodes(nodes).where(F.col("salary_offer").isNotNull())
     card_salary = (
-        salaries.select("page_id", "node_no", "salary_offer", cards_above(F.col("ancestors")).alias("_c"))
+        salaries.select("page_id", "node_no", "salary_offer", cards_above().alias("_c"))
         .groupBy("page_id", F.col("_c.no").alias("card_no"))
         .agg(F.min_by("salary_offer", "node_no").alias("salary_offer"))
     )
     first_title = (
         nodes.where((F.col("kind") == ELEMENT) & is_title_element(F.col("tag"), F.col("cls"), F.col("href")))
-        .select("page_id", "node_no", cards_above(F.col("ancestors")).alias("_c"))
+        .select("page_id", "node_no", cards_above().alias("_c"))
         .groupBy("page_id", F.col("_c.no").alias("card_no"))
         .agg(F.min("node_no").alias("el_no"))
     )
