@@ -35,6 +35,8 @@ GENERIC_CARD_CLASS = r"(?iu)offer|job|listing"
 TITLE_TAGS = ("h2", "h3", "a")
 TITLE_CLASS = r"(?iu)title|name|position"
 TITLE_MAX_CHARS = 200
+# Every element tag the rules below look at: offer links, cards, titles.
+RULE_TAGS = frozenset({"a", *CARD_TAGS, *TITLE_TAGS})
 
 
 def is_offer_link(tag: Column, cls: Column, href: Column) -> Column:
@@ -51,8 +53,8 @@ def is_card(tag: Column, cls: Column, layout: Column) -> Column:
 
 
 def page_nodes(pages: DataFrame, keys=("page_id",)) -> DataFrame:
-    """Node table of the pages with non-NULL html."""
-    return html_nodes(pages.where(F.col("html").isNotNull()), list(keys), "html")
+    """Node table of the pages with non-NULL html, limited to the rules' tags."""
+    return html_nodes(pages.where(F.col("html").isNotNull()), list(keys), "html", RULE_TAGS)
 
 
 def salary_nodes(nodes: DataFrame) -> DataFrame:

@@ -65,8 +65,9 @@ STRING_KINDS = (TEXT, COMMENT, RAW, CDATA, DECL)
 
 
 class _NodeBuilder(HTMLParser):
-    def __init__(self):
+    def __init__(self, keep_tags: frozenset | None = None):
         super().__init__(convert_charrefs=True)
+        self.keep_tags = keep_tags
         self.rows: list[tuple] = []
         self.stack: list[tuple] = []  # open elements as ANCESTOR tuples
         self.open_counts: Counter = Counter()
@@ -77,8 +78,12 @@ class _NodeBuilder(HTMLParser):
     def _emit(self, kind, tag=None, cls=None, href=None, text=None) -> int:
         no = self.next_no
         self.next_no += 1
+        if kind == ELEMENT and self.keep_tags is not None and tag not in self.keep_tags:
+            return no
         parent = self.stack[-1][0] if self.stack else 0
-        self.rows.append((no, parent, kind, tag, cls, href, text, list(self.stack)))
+        keep = self.keep_tags
+        anc = list(self.stack) if keep is None else [a for a in self.stack if a[1] in keep]
+        self.rows.append((no, parent, kind, tag, cls, href, text, anc))
         return no
 
     def _flush(self):
@@ -148,12 +153,15 @@ class _NodeBuilder(HTMLParser):
             self._emit(DECL, text=data)
 
 
-def parse_nodes(html: str) -> list[tuple]:
+def parse_nodes(html: str, keep_tags: frozenset | None = None) -> list[tuple]:
     """Node rows of one page (no page key); malformed input keeps what parsed.
 
-    The first row is the page itself (node 0, kind ``page``).
+    The first row is the page itself (node 0, kind ``page``).  With
+    ``keep_tags``, element rows and ancestor entries are limited to those
+    tags; node numbers and every node's parent number stay those of the full
+    tree.
     """
-    b = _NodeBuilder()
+    b = _NodeBuilder(keep_tags)
     b.rows.append((0, None, PAGE, None, None, None, None, []))
     try:
         b.feed(html)
@@ -164,7 +172,7 @@ def parse_nodes(html: str) -> list[tuple]:
     return b.rows
 
 
-def _node_batches(keys: list[str], text_col: str, arrow_schema):
+def _node_batches(keys: list[str], text_col: str, arrow_schema, keep_tags):
     import pyarrow as pa
 
     def run(batches):
@@ -176,7 +184,7 @@ def _node_batches(keys: list[str], text_col: str, arrow_schema):
             for i, html in enumerate(batch.column(text_col).to_pylist()):
                 if html is None:
                     continue
-                rows = parse_nodes(html)
+                rows = parse_nodes(html, keep_tags)
                 for k, kv in zip(keys, key_values):
                     data[k].extend([kv[i]] * len(rows))
                 for no, parent, kind, tag, cls, href, text, anc in rows:
@@ -192,14 +200,16 @@ def _node_batches(keys: list[str], text_col: str, arrow_schema):
     return run
 
 
-def html_nodes(pages: DataFrame, keys: list[str], text_col: str = "html") -> DataFrame:
+def html_nodes(pages: DataFrame, keys: list[str], text_col: str = "html",
+               keep_tags: frozenset | None = None) -> DataFrame:
     """One row per node of every page; ``keys`` are carried onto each node.
 
-    Pages are decoded where they sit (no shuffle); a page with NULL markup
-    yields nothing.
+    Pages are decoded where they sit (small inputs are first spread over the
+    cores); a page with NULL markup yields nothing.  ``keep_tags`` limits the
+    element rows and ancestor lists to the tags the caller's rules read.
     """
     schema = T.StructType([pages.schema[k] for k in keys] + NODE_FIELDS)
-    fn = _node_batches(list(keys), text_col, to_arrow_schema(schema))
+    fn = _node_batches(list(keys), text_col, to_arrow_schema(schema), keep_tags)
     return spread(pages.select(*keys, text_col)).mapInArrow(fn, schema)
 
 
