@@ -39,3 +39,15 @@ def test_distinct_titles(spark, sf001):
             assert r["titles"] == titles
         else:
             assert abs(r["titles"] - titles) <= 0.05 * titles
+
+
+def test_distinct_titles_exact_for_small_counts(spark):
+    rows = [("p", f"Title {i} x") for n in range(1, 151) for i in range(n) if n == 150] + \
+           [(f"s{n}", f"Title {i}") for n in range(1, 120) for i in range(n)]
+    df = spark.createDataFrame(
+        [(src, None, title, src, 1, None) for src, title in rows],
+        "region string, salary_offer int, job_title string, source string, page int, scraped_at timestamp_ntz",
+    )
+    got = {r["source"]: r["titles"] for r in approx_distinct_titles(df).collect()}
+    assert got["p"] == 150
+    assert all(got[f"s{n}"] == n for n in range(1, 120))
