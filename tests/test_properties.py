@@ -92,3 +92,34 @@ def test_funnel_check_sees_a_global_window(spark):
 
     df = spark.range(10).withColumn("r", F.rank().over(Window.orderBy("id")))
     assert _funnels_rows(_plan(df))
+
+
+keyed_rows = st.lists(st.tuples(st.sampled_from("abcdef"), st.integers(0, 9)), min_size=0, max_size=8,
+                      unique_by=lambda r: r[0])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(target=keyed_rows, batch=keyed_rows)
+def test_keyed_upsert_is_idempotent(spark, target, batch):
+    from wagelens.plans.publish import table_upsert
+
+    schema = "k string, v int"
+    t = spark.createDataFrame(target, schema)
+    b = spark.createDataFrame(batch, schema)
+    once = table_upsert(t, b, ["k"])
+    twice = table_upsert(once, b, ["k"])
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    expected = dict(target)
+    expected.update(dict(batch))
+    assert dict(map(tuple, once.collect())) == expected
+
+
+def test_page_rules_run_no_python_besides_the_decoder(spark):
+    from wagelens.operators.extract import offers_by_anchor, offers_by_card, page_nodes
+
+    pages = spark.createDataFrame([(1, "card", "<div class='job'><p>40 000 Kč</p></div>")],
+                                  "page_id long, layout string, html string")
+    nodes = page_nodes(pages, ["page_id", "layout"])
+    for extractor in (offers_by_anchor, offers_by_card):
+        plan = _plan(extractor(nodes))
+        assert "ArrowEval" not in plan and "BatchEvalPython" not in plan
