@@ -99,22 +99,28 @@ def normalize_table(cells: DataFrame, keys: Sequence[str] = FILE) -> DataFrame:
     return coerce_key_value(drop_sparse_lead_row(drop_empty(cells, keys), keys), keys)
 
 
-def normalize_rejections(cells: DataFrame, keys: Sequence[str] = FILE) -> DataFrame:
-    """Files that clean to nothing, with the step that emptied them."""
+def normalize_rejections(cells: DataFrame, keys: Sequence[str] = FILE,
+                         trimmed: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
+    """Files that clean to nothing, with the step that emptied them.
+
+    ``trimmed`` (cells after the empty and sparse-row steps) and ``rows``
+    (the label-value rows) may be passed in when the caller already has them.
+    """
     k = list(keys)
-    files = cells.select(*k).distinct()
-    non_empty = drop_empty(cells, k)
-    trimmed = drop_sparse_lead_row(non_empty, k)
-    has_cells = non_empty.select(*k).distinct().withColumn("_cells", F.lit(True))
+    if trimmed is None:
+        trimmed = drop_sparse_lead_row(drop_empty(cells, k), k)
+    if rows is None:
+        rows = coerce_key_value(trimmed, k)
+    per_file = cells.groupBy(*k).agg(F.max(_filled()).alias("_cells"))
     has_two = label_value_columns(trimmed, k).select(*k).withColumn("_two", F.lit(True))
-    has_rows = coerce_key_value(trimmed, k).select(*k).distinct().withColumn("_rows", F.lit(True))
+    has_rows = rows.select(*k).distinct().withColumn("_rows", F.lit(True))
     reason = (
-        F.when(F.col("_cells").isNull(), F.lit("every cell is empty"))
+        F.when(~F.col("_cells"), F.lit("every cell is empty"))
         .when(F.col("_two").isNull(), F.lit("fewer than two non-empty columns"))
         .otherwise(F.lit("no row with a label and a plain number"))
     )
     return (
-        files.join(has_cells, k, "left").join(has_two, k, "left").join(has_rows, k, "left")
+        per_file.join(has_two, k, "left").join(has_rows, k, "left")
         .where(F.col("_rows").isNull())
         .select(*k, reason.alias("reason"))
     )
