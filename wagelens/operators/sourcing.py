@@ -85,7 +85,7 @@ class SourceChoice:
                  landed_files: DataFrame, sheet_cells: DataFrame):
         self.releases = stat_releases
         self.candidates = dataset_candidates(stat_releases, url_templates)
-        landing = latest_landings(landed_files)
+        landing = latest_landings(landed_files, urls=self.candidates)
         c = self.candidates.join(landing, "url", "left").withColumn(
             "_ok", F.coalesce(F.col("http_status") == 200, F.lit(False))
         )

@@ -90,17 +90,39 @@ def csv_body_cells(bodies: DataFrame, keys: list[str]) -> DataFrame:
     return spread(bodies.select(*keys, "content")).mapInArrow(fn, schema)
 
 
-def latest_landings(landed_files: DataFrame) -> DataFrame:
-    """Each url's latest landing: ``url, http_status, content``."""
-    return landed_files.groupBy("url").agg(
-        F.max_by(F.struct("http_status", "content"), "fetched_at").alias("_l")
-    ).select("url", "_l.http_status", "_l.content")
+def latest_landings(landed_files: DataFrame, urls: DataFrame | None = None,
+                    successful_only: bool = False, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Each url's latest landing: ``url, http_status, content``.
+
+    The latest fetch time per url is found without the bodies; bodies are
+    then joined back, so they are scanned once and never shuffled when the
+    set of latest landings is small enough to broadcast (checked by count).
+    ``urls`` limits the result to those urls; ``successful_only`` considers
+    only status-200 landings with a body.
+    """
+    files = landed_files
+    if successful_only:
+        files = files.where((F.col("http_status") == 200) & F.col("content").isNotNull())
+    keys = files.select("url", "fetched_at")
+    if urls is not None:
+        keys = keys.join(urls.select("url").distinct(), "url", "left_semi")
+    latest = keys.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    tied = (
+        keys.groupBy("url", "fetched_at").count().where(F.col("count") > 1)
+        .join(latest, ["url", "fetched_at"], "left_semi").limit(1).count()
+    )
+    if latest.count() <= max_broadcast_rows:
+        latest = F.broadcast(latest)
+    out = files.join(latest, ["url", "fetched_at"], "left_semi")
+    if tied:
+        # Two landings of one url at the same time: keep one of them.
+        out = out.dropDuplicates(["url"])
+    return out.select("url", "http_status", "content")
 
 
 def landed_csv_cells(landed_files: DataFrame) -> DataFrame:
     """Cells of every url's latest successful CSV landing (``file`` = url)."""
-    ok = landed_files.where((F.col("http_status") == 200) & F.col("content").isNotNull())
-    bodies = ok.groupBy("url").agg(F.max_by("content", "fetched_at").alias("content"))
+    bodies = latest_landings(landed_files, successful_only=True)
     return csv_body_cells(bodies.withColumnRenamed("url", "file"), ["file"])
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wagelens.sources.csv_files import CELL_FIELDS
+from wagelens.sources.csv_files import CELL_FIELDS, latest_landings
 from wagelens.sources.html_nodes import spread
 from wagelens.sources.tables import Tables
 
@@ -141,8 +141,7 @@ def workbook_body_cells(bodies: DataFrame, keys: list[str], header_row: int = 0)
 
 def excel_scan(landed_files: DataFrame, header_row: int = 0) -> DataFrame:
     """Cells of each url's latest successful workbook landing (``file`` = url)."""
-    ok = landed_files.where((F.col("http_status") == 200) & F.col("content").isNotNull())
-    bodies = ok.groupBy("url").agg(F.max_by("content", "fetched_at").alias("content"))
+    bodies = latest_landings(landed_files, successful_only=True)
     return workbook_body_cells(bodies.withColumnRenamed("url", "file"), ["file"], header_row)
 
 
