@@ -84,7 +84,9 @@ class SourceChoice:
     def __init__(self, stat_releases: DataFrame, url_templates: DataFrame,
                  landed_files: DataFrame, sheet_cells: DataFrame):
         self.releases = stat_releases
-        self.candidates = dataset_candidates(stat_releases, url_templates)
+        # Small (a few per release) and read by several steps; the release
+        # pages behind tier 3 are decoded once.
+        self.candidates = dataset_candidates(stat_releases, url_templates).persist(StorageLevel.MEMORY_AND_DISK)
         landing = latest_landings(landed_files, urls=self.candidates)
         c = self.candidates.join(landing, "url", "left").withColumn(
             "_ok", F.coalesce(F.col("http_status") == 200, F.lit(False))

@@ -91,14 +91,15 @@ def csv_body_cells(bodies: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def latest_landings(landed_files: DataFrame, urls: DataFrame | None = None,
-                    successful_only: bool = False, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                    successful_only: bool = False) -> DataFrame:
     """Each url's latest landing: ``url, http_status, content``.
 
-    The latest fetch time per url is found without the bodies; bodies are
-    then joined back, so they are scanned once and never shuffled when the
-    set of latest landings is small enough to broadcast (checked by count).
-    ``urls`` limits the result to those urls; ``successful_only`` considers
-    only status-200 landings with a body.
+    The latest fetch time per url is found from the url and time columns
+    alone; the bodies are then semi-joined to those keys, so only the latest
+    body of each url ever leaves its scan (adaptive execution broadcasts the
+    key side when its measured size is small).  ``urls`` limits the result to
+    those urls; ``successful_only`` considers only status-200 landings with a
+    body.  Two landings of one url at the same time keep one of them.
     """
     files = landed_files
     if successful_only:
@@ -107,17 +108,11 @@ def latest_landings(landed_files: DataFrame, urls: DataFrame | None = None,
     if urls is not None:
         keys = keys.join(urls.select("url").distinct(), "url", "left_semi")
     latest = keys.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
-    tied = (
-        keys.groupBy("url", "fetched_at").count().where(F.col("count") > 1)
-        .join(latest, ["url", "fetched_at"], "left_semi").limit(1).count()
+    return (
+        files.join(latest, ["url", "fetched_at"], "left_semi")
+        .dropDuplicates(["url"])
+        .select("url", "http_status", "content")
     )
-    if latest.count() <= max_broadcast_rows:
-        latest = F.broadcast(latest)
-    out = files.join(latest, ["url", "fetched_at"], "left_semi")
-    if tied:
-        # Two landings of one url at the same time: keep one of them.
-        out = out.dropDuplicates(["url"])
-    return out.select("url", "http_status", "content")
 
 
 def landed_csv_cells(landed_files: DataFrame) -> DataFrame:
