@@ -150,6 +150,8 @@ def all_official_cells(tables: Tables) -> DataFrame:
 
 
 # -- jobs over the stored tables ------------------------------------------------
+# Each job reads the tables under ``base`` (one Parquet file or folder per
+# table) and applies the operators above; the result is a lazy DataFrame.
 
 def drop_empty_job(spark: SparkSession, base: str) -> DataFrame:
     return drop_empty(Tables(spark, base).sheet_cells)

@@ -212,6 +212,8 @@ class CrawlRun:
 
 
 # -- jobs over the stored tables ------------------------------------------------
+# Each job reads the tables under ``base`` (one Parquet file or folder per
+# table) and applies the operators above; the result is a lazy DataFrame.
 
 def crawl_plan_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)

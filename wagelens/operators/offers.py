@@ -403,6 +403,8 @@ def approx_distinct_titles(listings: DataFrame, lg_config_k: int = 14) -> DataFr
 
 
 # -- jobs over the stored tables ------------------------------------------------
+# Each job reads the tables under ``base`` (one Parquet file or folder per
+# table) and applies the operators above; the result is a lazy DataFrame.
 
 def region_offer_stats_job(spark: SparkSession, base: str) -> DataFrame:
     return region_offer_stats(Tables(spark, base).job_listings)

@@ -298,6 +298,8 @@ UNION ALL {' UNION ALL '.join(_range_sql(c) for c in DECIMAL_LIMITS)}
 
 
 # -- jobs over the stored tables ------------------------------------------------
+# Each job reads the tables under ``base`` (one Parquet file or folder per
+# table) and applies the operators above; the result is a lazy DataFrame.
 
 def national_wage_from(tables: Tables) -> float:
     series = current_release_rows(tables.official_wages, tables.stat_releases, "wages_timeseries")

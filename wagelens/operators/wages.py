@@ -214,6 +214,8 @@ SELECT * FROM t UNION ALL SELECT 'total', SUM(n_rows)::BIGINT FROM t
 
 
 # -- jobs over the stored tables ------------------------------------------------
+# Each job reads the tables under ``base`` (one Parquet file or folder per
+# table) and applies the operators above; the result is a lazy DataFrame.
 
 def _current(spark: SparkSession, base: str, dataset: str) -> DataFrame:
     t = Tables(spark, base)

@@ -83,6 +83,8 @@ def normalized_official_files(spark: SparkSession, tables: Tables, store: TableS
 
 
 # -- jobs over the stored tables ------------------------------------------------
+# Each job reads the tables under ``base`` (one Parquet file or folder per
+# table) and applies the operators above; the result is a lazy DataFrame.
 
 def national_comparison_job(spark: SparkSession, base: str) -> DataFrame:
     return national_comparison(spark, Tables(spark, base), store_for(spark, base))

@@ -142,6 +142,8 @@ def pages_stream_offers(spark: SparkSession, source: str, portals: DataFrame, re
 
 
 # -- jobs over the stored tables ------------------------------------------------
+# Each job reads the tables under ``base`` (one Parquet file or folder per
+# table) and applies the operators above; the result is a lazy DataFrame.
 
 def listings_stream_region_stats_job(spark: SparkSession, base: str) -> DataFrame:
     return listings_stream_region_stats(spark, table_path(base, "job_listings"))
