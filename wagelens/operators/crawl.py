@@ -226,11 +226,11 @@ def landed_page_labels_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def salary_parse_job(spark: SparkSession, base: str) -> DataFrame:
-    return salary_parse(page_nodes(Tables(spark, base).crawl_pages))
+    return salary_parse(page_nodes(Tables(spark, base).crawl_pages, tags=frozenset()))
 
 
 def salary_mentions_job(spark: SparkSession, base: str) -> DataFrame:
-    return salary_mentions(page_nodes(Tables(spark, base).crawl_pages))
+    return salary_mentions(page_nodes(Tables(spark, base).crawl_pages, tags=frozenset()))
 
 
 def offers_by_anchor_job(spark: SparkSession, base: str) -> DataFrame:

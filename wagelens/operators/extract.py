@@ -52,9 +52,12 @@ def is_card(tag: Column, cls: Column, layout: Column) -> Column:
     return tag.isin(*CARD_TAGS) & F.coalesce(pattern_hit, F.lit(False))
 
 
-def page_nodes(pages: DataFrame, keys=("page_id",)) -> DataFrame:
-    """Node table of the pages with non-NULL html, limited to the rules' tags."""
-    return html_nodes(pages.where(F.col("html").isNotNull()), list(keys), "html", RULE_TAGS)
+def page_nodes(pages: DataFrame, keys=("page_id",), tags: frozenset = RULE_TAGS) -> DataFrame:
+    """Node table of the pages with non-NULL html, limited to ``tags`` elements.
+
+    Salary mentions need string nodes only and can pass an empty tag set.
+    """
+    return html_nodes(pages.where(F.col("html").isNotNull()), list(keys), "html", tags)
 
 
 def salary_nodes(nodes: DataFrame) -> DataFrame:
