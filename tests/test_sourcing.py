@@ -105,3 +105,37 @@ def test_candidates_order(spark, sf001):
     for pairs in tiers.values():
         assert len(pairs) == len(set(pairs))
     assert all(r["reader"] == "csv" for r in rows if r["tier"] in (1, 2))
+
+
+def test_data_file_links_rules(spark):
+    import datetime as dt
+
+    from wagelens.operators.sourcing import data_file_links, dataset_candidates
+
+    html = (
+        '<p><a href="/docs/a.xlsx">A</a><a href="https://x.test/b.XLSX">B</a><a>no href</a>'
+        '<a href="/docs/c.csv?version=2">C</a><a href="/docs/d.pdf">D</a><a href="/docs/e.csv">E</a>'
+        '<a href="Http://x.test/f.xls">F</a></p>'
+    )
+    releases = spark.createDataFrame(
+        [(7, "wages_by_region", "t", "u", "123", None, dt.datetime(2026, 1, 1), html)],
+        "release_id long, dataset string, title string, page_url string, code string, csv_url string, "
+        "published_at timestamp_ntz, page_html string",
+    )
+    templates = spark.createDataFrame(
+        [("link_base", 1, "https://base.test"), ("code", 2, "https://d.test/{code}b.csv"),
+         ("code", 1, "https://d.test/{code}a.csv")],
+        "kind string, seq int, template string",
+    )
+    links = [(r["link_no"], r["file_url"], r["reader"]) for r in data_file_links(releases, templates).orderBy("link_no").collect()]
+    assert links == [
+        (1, "https://base.test/docs/a.xlsx", "excel"),
+        (2, "https://x.test/b.XLSX", "excel"),
+        (3, "https://base.test/docs/c.csv?version=2", "excel"),
+        (4, "https://base.test/docs/e.csv", "csv"),
+        (5, "https://base.testHttp://x.test/f.xls", "excel"),
+    ]
+    cands = [(r["tier"], r["seq"], r["url"]) for r in
+             dataset_candidates(releases, templates).orderBy("tier", "seq").collect()]
+    assert cands[:2] == [(2, 1, "https://d.test/123a.csv"), (2, 2, "https://d.test/123b.csv")]
+    assert [c[0] for c in cands] == [2, 2, 3, 3, 3, 3, 3]
