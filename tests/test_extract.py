@@ -108,3 +108,21 @@ def test_hidden_strings_are_searched_but_not_titles(spark):
     html = ('<div class="job"><h2 class="title">Cook<template>Chef</template><ruby>x<rt>y</rt></ruby></h2>'
             '<template><p>45 000 Kč</p></template></div>')
     assert _offers(spark, offers_by_card, html, "card") == [("Cookx", 45000)]
+
+
+def test_crawl_plan_templates(spark):
+    from wagelens.operators.crawl import crawl_plan
+
+    portals = spark.createDataFrame([
+        ("r.test", "anchor", 2, True, "https://r.test/{slug}", "https://r.test/{slug}?p={page}"),
+        ("g.test", "generic", 3, False, "https://g.test/jobs", "https://g.test/jobs?page={page}"),
+        ("z.test", "card", 0, True, "https://z.test/{slug}", "https://z.test/{slug}/{page}"),
+    ], "source string, layout string, max_pages int, regional boolean, first_url string, page_url string")
+    slugs = spark.createDataFrame([("a", "Alfa"), ("b", "Beta")], "slug string, region string")
+    got = sorted((r["source"], r["slug"], r["region"], r["page"], r["url"]) for r in crawl_plan(portals, slugs).collect())
+    assert got == sorted([
+        ("r.test", "a", "Alfa", 1, "https://r.test/a"), ("r.test", "a", "Alfa", 2, "https://r.test/a?p=2"),
+        ("r.test", "b", "Beta", 1, "https://r.test/b"), ("r.test", "b", "Beta", 2, "https://r.test/b?p=2"),
+        ("g.test", None, "Neznamy", 1, "https://g.test/jobs"), ("g.test", None, "Neznamy", 2, "https://g.test/jobs?page=2"),
+        ("g.test", None, "Neznamy", 3, "https://g.test/jobs?page=3"),
+    ], key=lambda r: tuple((v is None, str(v)) for v in r))
