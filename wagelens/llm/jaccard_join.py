@@ -19,15 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wagelens.llm.batches import portions
 from wagelens.llm.components import components
 from wagelens.llm.storage import settle
-from wagelens.llm.token_counts import in_blocks
 
 WORDS = 5  # in a shingle
 PERCENT = 75  # similarity from which texts are linked
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 COMMON = 100_000  # most shared shingles that the orders put last; any list gives the same links
-BLOCK_CHARS = 2_000_000
 FILTER_BITS = 24
 
 
@@ -115,7 +114,7 @@ def _described(texts: DataFrame) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for block in in_blocks(batch.column(1).to_pylist(), BLOCK_CHARS) for s in shingle_sets(block)]
+            sets = [s for part in portions([batch], 1) for s in shingle_sets(part.column(1).to_pylist())]
             nodes = pa.array([_digest(s) if len(s) else None for s in sets], pa.int64())
             sizes = pa.array([len(s) for s in sets], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), nodes, sizes, pa.nulls(len(sets), pa.int64())], names=names)
@@ -129,21 +128,34 @@ def _described(texts: DataFrame) -> DataFrame:
 
 
 def _postings(texts: DataFrame, common: np.ndarray) -> DataFrame:
-    """(shingle, node) for the prefix of every set under the first order."""
+    """(shingle, node, size of its set) for the prefix of every set under the first order."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
-            for block in in_blocks(batch.column(0).to_pylist(), BLOCK_CHARS):
-                new = {_digest(s): s for s in shingle_sets(block) if len(s)}
-                firsts = {node: prefix(s, ORDERS[0], common) for node, s in new.items() if node not in seen}
-                seen = seen | firsts.keys() if len(seen) < 500_000 else set(firsts)  # exact copies in one task post once
-                if firsts:
-                    nodes = np.repeat(np.fromiter(firsts, np.int64, len(firsts)), [len(f) for f in firsts.values()])
-                    shingles = np.concatenate(list(firsts.values())).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(nodes)], names=["shingle", "node"])
+        for batch in portions(batches, 0):
+            new = {_digest(s): s for s in shingle_sets(batch.column(0).to_pylist()) if len(s)}
+            firsts = {node: prefix(s, ORDERS[0], common) for node, s in new.items() if node not in seen}
+            seen = seen | firsts.keys() if len(seen) < 500_000 else set(firsts)  # exact copies in one task post once
+            if firsts:
+                repeats = [len(f) for f in firsts.values()]
+                columns = (np.repeat(np.array(c), repeats) for c in ([*firsts], [len(new[n]) for n in firsts]))
+                shingles = np.concatenate(list(firsts.values())).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(shingles), *map(pa.array, columns)], names=["shingle", "node", "n"])
+
+    return texts.select("text").mapInArrow(post, "shingle long, node long, n long")
+
 
-    return texts.select("text").mapInArrow(post, "shingle long, node long")
+def _strong(pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) that occur often enough, once for each prefix shingle they share.
+
+    Of two sets, the one whose prefix ends first has all its shared prefix shingles in the other's prefix too, so
+    they have at most `shared` shingles in common and those behind that prefix; links need 3/7 of both sizes.
+    Sets of too different sizes cannot be linked at all.
+    """
+    behind = F.greatest(*(F.ceil(F.col(n) * PERCENT / 100) - 1 for n in ("a_n", "b_n")))
+    enough = (F.col("shared") + behind) * (100 + PERCENT) >= PERCENT * (F.col("a_n") + F.col("b_n"))
+    alike = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * PERCENT
+    return pairs.where(alike).groupBy("a", "b", "a_n", "b_n").agg(F.count("*").alias("shared")).where(enough).select("a", "b")
 
 
 def _sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -155,22 +167,23 @@ def _sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     bitmap[words.column(0).to_numpy()] = words.column(1).to_numpy()
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in in_blocks(batch.column(0).to_pylist(), BLOCK_CHARS):
-                found = {}
-                for shingles in shingle_sets(block):
-                    node = _digest(shingles)
-                    at = node & ((1 << FILTER_BITS) - 1)
-                    if len(shingles) and int(bitmap[at >> 6]) >> (at & 63) & 1:
-                        found[node] = shingles.tobytes()
-                yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], names=["node", "shingles"])
+        for batch in portions(batches, 0):
+            found = {}
+            for shingles in shingle_sets(batch.column(0).to_pylist()):
+                node = _digest(shingles)
+                at = node & ((1 << FILTER_BITS) - 1)
+                if len(shingles) and int(bitmap[at >> 6]) >> (at & 63) & 1:
+                    found[node] = shingles.tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], names=["node", "shingles"])
 
     held = texts.select("text").mapInArrow(collect, "node long, shingles binary")
     return settle(held.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, common: np.ndarray) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, common: np.ndarray) -> DataFrame:
     """The pairs (a, b) of nodes whose sets are similar."""
+    pairs = settle(pairs)
+    sets = _sets(texts, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,23 +208,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     common = np.sort(often.column(0).to_numpy().view(np.uint64))
 
     group = Window.partitionBy("shingle")
-    shared = _postings(texts, common).withColumns({"hub": F.min("node").over(group), "top": F.max("node").over(group)})
-    shared = settle(shared.where("hub < top").select("shingle", "node", "hub"))
-    sets = _sets(texts, shared.select("node").distinct())
+    hub = F.min(F.struct("node", "n")).over(group)
+    shared = _postings(texts, common).withColumns({"hub": hub, "top": F.max("node").over(group)})
+    shared = settle(shared.where("hub.node < top").select("shingle", "node", "n", "hub"))
 
-    first = shared.where("node > hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = _verified(first, sets, common)
+    first = shared.where("node > hub.node").selectExpr("hub.node a", "node b", "hub.n a_n", "n b_n")
+    links = _verified(_strong(first), texts, common)
     grouped = components(links)
 
     placed = shared.join(grouped.withColumnRenamed("id", "node"), "node", "left")
-    placed = placed.select("shingle", "node", "hub", F.coalesce("component", "node").alias("part"))
+    placed = placed.select("shingle", "node", "n", F.coalesce("component", "node").alias("part"))
     open_groups = placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"))
     mixed = settle(placed.join(open_groups.where("low < high"), "shingle", "left_semi"))
     left, right = mixed.alias("l"), mixed.alias("r")
     apart = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.part") < F.col("r.part")))
-    apart = apart.where("l.node <> r.hub and r.node <> l.hub")  # those were compared above
-    rest = apart.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct()
-    more = _verified(rest, sets, common)
+    rest = apart.selectExpr("l.node a", "r.node b", "l.n a_n", "r.n b_n")
+    more = _verified(_strong(rest), texts, common)
 
     joined = components(links.union(more)) if not more.isEmpty() else grouped
     located = described.where("shingle is null").join(joined.withColumnRenamed("id", "node"), "node", "left")
