@@ -22,14 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelens.llm.batches import portions
 from wagelens.llm.byte_bpe import encoder, read_spec, vocabulary
-from wagelens.llm.token_counts import in_blocks
 
 WINDOW = 16  # characters the rolling hash looks back
 CHUNK_MASK = 511  # a cut every 512 characters on average
 SHORTEST = 64  # cuts closer to the last one are skipped
-BLOCK_CHARS = 4_000_000
-TABLE_CHARS = 32_000_000  # chunk text a task keeps before it starts its table anew
+TABLE_CHARS = 8_000_000  # chunk text a task keeps before it starts its table anew
 
 FIRST_BORDER = re.compile(r"\S(?=[ \n])")
 LAST_BORDER = re.compile(r"[\s\S]*\S(?=[ \n])")
@@ -107,12 +106,10 @@ def encode(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id"
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = ChunkEncoder(spec)
-        for batch in batches:
-            at = 0
-            for texts in in_blocks(batch.column(1).to_pylist(), BLOCK_CHARS):
-                ids = [chunks.encode(text, cuts) for text, cuts in zip(texts, chunk_cuts(texts), strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(ids)), pa.array(ids, pa.binary())], names=[id_col, "ids"])
-                at += len(ids)
+        for batch in portions(batches, 1):
+            texts = batch.column(1).to_pylist()
+            ids = [chunks.encode(text, cuts) for text, cuts in zip(texts, chunk_cuts(texts), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=[id_col, "ids"])
 
     source = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     near = source.repartitionByRange(_smallest_line(F.col("text")), F.xxhash64(F.col(id_col)))
@@ -123,12 +120,12 @@ def encode(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id"
 
 def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Add `text`, decoded from the column `ids`; special tokens are written out, broken UTF-8 becomes U+FFFD."""
-    spec = read_spec(tokenizer)
+    spec, ids_at = read_spec(tokenizer), encoded.columns.index("ids")
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_bytes = encoder(spec).decode_bytes
-        for batch in batches:
-            texts = [to_bytes(array("I", ids)).decode("utf-8", "replace") for ids in batch.column("ids").fill_null(b"").to_pylist()]
+        for batch in portions(batches, ids_at):
+            texts = [to_bytes(array("I", ids)).decode("utf-8", "replace") for ids in batch.column(ids_at).fill_null(b"").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
 
     return encoded.mapInArrow(decode_batches, encoded.select("*", F.lit("").alias("text")).schema)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelens.llm.token_counts import in_blocks
+from wagelens.llm.batches import portions
 
 Q = 8
 REGION = 96  # characters; shorter items are one region
@@ -25,7 +25,6 @@ EDIT_RATE = 0.06
 SHORTEST = 24  # items below this length are too short to tell a leak from chance
 BITS = 22
 BENCHMARK_CHARS = 4_000_000  # benchmark text searched for at a time, which bounds what each task holds
-BLOCK_CHARS = 2_000_000
 LEAKS = "array<struct<item_id: long, start: long, edits: int>>"
 
 
@@ -165,9 +164,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") ->
 
         def search(batches: Iterator[pa.RecordBatch], texts: list = texts) -> Iterator[pa.RecordBatch]:
             regions = Regions.cut(texts)
-            for batch in batches:
-                known = batch.column(text_at).fill_null("").to_pylist()
-                new = [leaks for block in in_blocks(known, BLOCK_CHARS) for leaks in _leaks(block, regions)]
+            for batch in portions(batches, text_at):
+                new = _leaks(batch.column(text_at).fill_null("").to_pylist(), regions)
                 both = [[*(a or []), *b] for a, b in zip(batch.column(len(keep)).to_pylist(), new, strict=True)]
                 yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(both, kind)], names=batch.schema.names)
 

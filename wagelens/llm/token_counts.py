@@ -22,12 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelens.llm.batches import portions
 from wagelens.llm.byte_bpe import read_spec, vocabulary
 
 LETTER, NUMBER, OTHER, SPACE, BLANK, END = range(6)
 CHUNK = 512  # bytes that one lane of the transducer reads
-BLOCK_CHARS = 4_000_000  # characters classified at a time; a longer text makes its own block
-MAX_STATES = 200_000  # a fuller table is compiled anew, between blocks
+MAX_STATES = 200_000  # a fuller table is compiled anew, between portions of text
 NEVER = 1 << 30
 
 
@@ -239,19 +239,6 @@ def count_tokens(texts: list[str], spec: str, classes: bytes) -> np.ndarray:
     return extra
 
 
-def in_blocks(texts: list[str], most: int) -> Iterator[list[str]]:
-    """Consecutive texts of about `most` characters together, never a part of one."""
-    block, size = [], 0
-    for text in texts:
-        if block and size + len(text) > most:
-            yield block
-            block, size = [], 0
-        block.append(text)
-        size += len(text) + 1
-    if block:
-        yield block
-
-
 def token_counts(docs: DataFrame, tokenizer: str | None = None, limit: int = 512, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Exact number of tokens of every text under a byte-level BPE vocabulary.
 
@@ -263,10 +250,9 @@ def token_counts(docs: DataFrame, tokenizer: str | None = None, limit: int = 512
     classes = character_classes(spec)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 1):
             text = batch.column(1).fill_null("")
-            counts = [count_tokens(block, spec, classes) for block in in_blocks(text.to_pylist(), BLOCK_CHARS)]
-            tokens = pa.array(np.concatenate(counts) if counts else np.zeros(0, np.int64))
+            tokens = pa.array(count_tokens(text.to_pylist(), spec, classes))
             yield pa.RecordBatch.from_arrays([batch.column(0), pc.binary_length(text).cast(pa.int64()), tokens], names=names)
 
     source = docs.select(F.col(id_col), F.col(text_col))
