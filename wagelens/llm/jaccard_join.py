@@ -6,13 +6,14 @@ share prefix shingles under other orders before the sets themselves are compared
 that many documents share last, so that popular passages rarely meet in a prefix.
 
 Groups of copies are never expanded into all their pairs.  Equal sets are one node.  Nodes that share a prefix
-shingle are first linked to the smallest of them only; most near copies are connected after that.  What is left
+shingle are first compared with a few of them only; almost all near copies are connected after that.  What is left
 to compare are pairs with a common prefix shingle whose nodes are still in different groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,9 @@ from wagelens.llm.storage import settle
 WORDS = 5  # in a shingle
 PERCENT = 75  # similarity from which texts are linked
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
-COMMON = 100_000  # most shared shingles that the orders put last; any list gives the same links
+COMMON = 100_000  # most shared shingles, which the orders put last by frequency; any list gives the same links
 FILTER_BITS = 24
+HUBS = 4  # nodes that all others with a common prefix shingle are compared with first
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -83,19 +85,28 @@ def _digest(shingles: np.ndarray) -> int:
     return xxh3_64_intdigest(shingles.tobytes()) >> 1
 
 
-def prefix(shingles: np.ndarray, order: int, common: np.ndarray) -> np.ndarray:
-    """The shingles of a set that come first under an order, as many as a similar set cannot all lack."""
+@dataclass(frozen=True)
+class Common:
+    """Shared shingles in hash order, with the binary logarithm of how many documents hold each."""
+
+    shingles: np.ndarray
+    levels: np.ndarray
+
+    def level(self, shingles: np.ndarray) -> np.ndarray:
+        if not len(self.shingles):
+            return np.zeros(len(shingles), np.uint64)
+        at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
+        return np.where(self.shingles[at] == shingles, self.levels[at], 0).astype(np.uint64)
+
+
+def prefix(shingles: np.ndarray, order: int, common: Common) -> np.ndarray:
+    """The shingles of a set that come first under an order, in order, as many as a similar set cannot all lack."""
     size = len(shingles) - (PERCENT * len(shingles) + 99) // 100 + 1
-    if size >= len(shingles):
-        return shingles
-    ranks = _mix(shingles * np.uint64(order)) >> np.uint64(1)
-    if len(common):
-        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-        ranks = ranks | ((common[at] == shingles).astype(np.uint64) << np.uint64(63))
-    return shingles[np.argpartition(ranks, size - 1)[:size]]
+    ranks = _mix(shingles * np.uint64(order)) >> np.uint64(6) | common.level(shingles) << np.uint64(58)
+    return shingles[np.argsort(ranks)[:size]]
 
 
-def similar(one: np.ndarray, two: np.ndarray, common: np.ndarray) -> bool:
+def similar(one: np.ndarray, two: np.ndarray, common: Common) -> bool:
     """Whether two sets are linked: first by their prefixes under every further order, then in full."""
     if 100 * min(len(one), len(two)) < PERCENT * max(len(one), len(two)):
         return False
@@ -127,8 +138,12 @@ def _described(texts: DataFrame) -> DataFrame:
     return settle(texts.mapInArrow(describe, "id long, node long, n long, shingle long"))
 
 
-def _postings(texts: DataFrame, common: np.ndarray) -> DataFrame:
-    """(shingle, node, size of its set) for the prefix of every set under the first order."""
+def _postings(texts: DataFrame, common: Common) -> DataFrame:
+    """(shingle, node, size n of its set, early) for the prefix of every set under the first order.
+
+    Sets of equal size can lack even fewer of each other's shingles: `early` marks so many, a seventh of the set.  Of
+    two linked sets of any sizes, the first common shingle is early in the smaller one.
+    """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -138,11 +153,13 @@ def _postings(texts: DataFrame, common: np.ndarray) -> DataFrame:
             seen = seen | firsts.keys() if len(seen) < 500_000 else set(firsts)  # exact copies in one task post once
             if firsts:
                 repeats = [len(f) for f in firsts.values()]
-                columns = (np.repeat(np.array(c), repeats) for c in ([*firsts], [len(new[n]) for n in firsts]))
+                sizes = np.repeat([len(new[n]) for n in firsts], repeats)
+                early = np.concatenate([np.arange(n) for n in repeats]) <= sizes - np.ceil(2 * PERCENT * sizes / (100 + PERCENT) - 1e-9)
+                columns = np.repeat(np.array([*firsts]), repeats), sizes, early
                 shingles = np.concatenate(list(firsts.values())).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(shingles), *map(pa.array, columns)], names=["shingle", "node", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(shingles), *map(pa.array, columns)], names=["shingle", "node", "n", "early"])
 
-    return texts.select("text").mapInArrow(post, "shingle long, node long, n long")
+    return texts.select("text").mapInArrow(post, "shingle long, node long, n long, early boolean")
 
 
 def _strong(pairs: DataFrame) -> DataFrame:
@@ -180,7 +197,7 @@ def _sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     return settle(held.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, common: np.ndarray) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, common: Common) -> DataFrame:
     """The pairs (a, b) of nodes whose sets are similar."""
     pairs = settle(pairs)
     sets = _sets(texts, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
@@ -204,26 +221,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     described = _described(texts)
     counts = described.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n"))
-    often = counts.orderBy(F.desc("n"), "shingle").limit(COMMON).select("shingle").toArrow()
-    common = np.sort(often.column(0).to_numpy().view(np.uint64))
+    often = counts.orderBy(F.desc("n"), "shingle").limit(COMMON).toPandas()
+    order = np.argsort(often["shingle"].to_numpy().view(np.uint64))
+    common = Common(often["shingle"].to_numpy().view(np.uint64)[order], np.log2(often["n"].to_numpy(float)[order]).astype(np.uint8))
 
     group = Window.partitionBy("shingle")
-    hub = F.min(F.struct("node", "n")).over(group)
-    shared = _postings(texts, common).withColumns({"hub": hub, "top": F.max("node").over(group)})
-    shared = settle(shared.where("hub.node < top").select("shingle", "node", "n", "hub"))
-
-    first = shared.where("node > hub.node").selectExpr("hub.node a", "node b", "hub.n a_n", "n b_n")
+    shared = _postings(texts, common).withColumns({"low": F.min("node").over(group), "top": F.max("node").over(group)})
+    shared = settle(shared.where("low < top").select("shingle", "node", "n", "early"))
+
+    # The text that others were copied from shares most of its prefix; others are drawn by hash.
+    central = F.count("*").over(Window.partitionBy("node")) / F.col("n")
+    hubs = [F.max(F.struct("central", "node", "n")).over(group), *(F.max(F.struct(F.xxhash64("node", F.lit(k)), "node", "n")).over(group) for k in range(1, HUBS))]
+    each = "explode(array_distinct(transform(hubs, h -> struct(h.node, h.n)))) hub"
+    first = shared.withColumn("central", central).withColumn("hubs", F.array(*(F.struct(h["node"].alias("node"), h["n"].alias("n")) for h in hubs))).selectExpr("node", "n", each)
+    first = first.where("node <> hub.node").selectExpr("hub.node a", "node b", "hub.n a_n", "n b_n")
     links = _verified(_strong(first), texts, common)
     grouped = components(links)
 
     placed = shared.join(grouped.withColumnRenamed("id", "node"), "node", "left")
-    placed = placed.select("shingle", "node", "n", F.coalesce("component", "node").alias("part"))
+    placed = placed.select("shingle", "node", "n", "early", F.coalesce("component", "node").alias("part"))
     open_groups = placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"))
     mixed = settle(placed.join(open_groups.where("low < high"), "shingle", "left_semi"))
     left, right = mixed.alias("l"), mixed.alias("r")
-    apart = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.part") < F.col("r.part")))
-    rest = apart.selectExpr("l.node a", "r.node b", "l.n a_n", "r.n b_n")
-    more = _verified(_strong(rest), texts, common)
+    alike = f"l.early and l.n <= r.n and 100 * l.n >= {PERCENT} * r.n and (l.n < r.n or r.early and l.node < r.node)"
+    apart = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.part") != F.col("r.part")) & F.expr(alike))
+    more = _verified(apart.selectExpr("l.node a", "r.node b").distinct(), texts, common)
 
     joined = components(links.union(more)) if not more.isEmpty() else grouped
     located = described.where("shingle is null").join(joined.withColumnRenamed("id", "node"), "node", "left")
