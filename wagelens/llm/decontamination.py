@@ -154,12 +154,12 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") ->
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    portions = -(-chars // BENCHMARK_CHARS) or 1
+    turns = -(-chars // BENCHMARK_CHARS) or 1
     keep = [c for c in docs.columns if c != "leaks"]
     out = docs.select(*keep, F.array().cast(LEAKS).alias("leaks"))
     text_at, kind = keep.index(text_col), pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("edits", pa.int32())]))
-    for portion in range(portions):
-        mine = items.where(F.pmod(F.xxhash64("item_id"), F.lit(portions)) == portion)
+    for turn in range(turns):
+        mine = items.where(F.pmod(F.xxhash64("item_id"), F.lit(turns)) == turn)
         texts = sorted(map(tuple, mine.collect()))
 
         def search(batches: Iterator[pa.RecordBatch], texts: list = texts) -> Iterator[pa.RecordBatch]:
