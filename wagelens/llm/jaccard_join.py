@@ -29,6 +29,7 @@ PERCENT = 75  # similarity from which texts are linked
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 COMMON = 100_000  # most shared shingles, which the orders put last by frequency; any list gives the same links
 FILTER_BITS = 24
+COUNTED = 8_000_000  # bytes of text among which a task looks for shared shingles
 HUBS = 4  # nodes that all others with a common prefix shingle are compared with first
 
 
@@ -124,7 +125,7 @@ def _described(texts: DataFrame) -> DataFrame:
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 1, COUNTED):
             sets = [s for part in portions([batch], 1) for s in shingle_sets(part.column(1).to_pylist())]
             nodes = pa.array([_digest(s) if len(s) else None for s in sets], pa.int64())
             sizes = pa.array([len(s) for s in sets], pa.int64())
@@ -150,7 +151,7 @@ def _postings(texts: DataFrame, common: Common) -> DataFrame:
         for batch in portions(batches, 0):
             new = {_digest(s): s for s in shingle_sets(batch.column(0).to_pylist()) if len(s)}
             firsts = {node: prefix(s, ORDERS[0], common) for node, s in new.items() if node not in seen}
-            seen = seen | firsts.keys() if len(seen) < 500_000 else set(firsts)  # exact copies in one task post once
+            seen = seen | firsts.keys() if len(seen) < 100_000 else set(firsts)  # exact copies in one task post once
             if firsts:
                 repeats = [len(f) for f in firsts.values()]
                 sizes = np.repeat([len(new[n]) for n in firsts], repeats)

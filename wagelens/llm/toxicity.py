@@ -64,7 +64,7 @@ class CharacterModel:
     def restore(self, shown: str) -> str:
         """The likeliest word behind a lower-case string of letters, signs and fillers."""
         if shown not in self.restored:
-            if len(self.restored) > 200_000:
+            if len(self.restored) > 50_000:
                 self.restored.clear()
             paths = {"^^": (0.0, "")}
             for sign in shown:
@@ -124,7 +124,7 @@ class ToxicityModel:
     def evidence(self, text: str | None, label: int | None = None) -> list[float]:
         """A constant, the evidence of all distinct words, that of the clearest, and the number of words."""
         words, known = self.characters.words(text or ""), self.known
-        if len(known) > 500_000:
+        if len(known) > 200_000:
             known.clear()
         known.update((w, self.weight(w)) for w in words if w not in known)
         found = [known[w] if label is None else self.weight(w, label) for w in words if known[w]]
