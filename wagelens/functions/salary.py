@@ -37,5 +37,6 @@ def parse_salary(text, low: int = MIN_SALARY, high: int = MAX_SALARY) -> Column:
     """The salary read from the text as INT, or NULL when it does not parse."""
     run = F.regexp_extract(_col(text), NUMBER_PATTERN, 1)
     digits = F.regexp_replace(F.regexp_replace(run, r"[ \x{A0}]", ""), rf"(?U){WS}+$", "")
+    digits = F.regexp_replace(digits, "^0+(?=[0-9])", "")
     value = F.when(digits.rlike("^[0-9]{1,18}$"), digits.cast("long"))
     return F.when(value.between(low, high), value.cast("int"))

@@ -388,6 +388,7 @@ def approx_salary_quantiles(listings: DataFrame, accuracy: int = 10000) -> DataF
 def approx_distinct_titles(listings: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Rows and an HLL estimate of distinct exact titles per portal.
 
+    Titles are counted behind a sign of their own, since sketches skip empty text.
     The sketch keeps small cardinalities as exact coupon lists and switches
     to a fixed-size HLL array for large ones (relative error about
     ``1.04 / sqrt(2**lg_config_k)``).
@@ -397,7 +398,7 @@ def approx_distinct_titles(listings: DataFrame, lg_config_k: int = 14) -> DataFr
         .groupBy("source")
         .agg(
             F.count(F.lit(1)).alias("offers"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("job_title", lg_config_k)).cast("long").alias("titles"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "job_title"), lg_config_k)).cast("long").alias("titles"),
         )
     )
 

@@ -105,7 +105,7 @@ class SourceChoice:
             "_usable", F.lit(True)
         )
         records = self.cells.where(F.col("reader") == "csv").select(F.col("file").alias("url")).distinct().withColumn("_records", F.lit(True))
-        body_chars = F.length(F.regexp_replace(F.decode(F.col("content"), "UTF-8"), r"^\x{FEFF}", ""))
+        body_chars = F.length(F.regexp_replace(F.col("content").cast("string"), r"^\x{FEFF}", ""))
         scored = (
             c.join(usable, ["reader", "url"], "left")
             .join(records, "url", "left")

@@ -86,6 +86,8 @@ def publish_comparison_upsert(published: DataFrame, comparison: DataFrame, run_t
                               store: TableStore) -> DataFrame:
     """Validate the batch, then write the upserted table as a new version."""
     validate_comparison(comparison)
+    current = store.read("published_comparison")  # what was published last, if anything, keeps its ids and creation times
+    published = published if current is None else current
     return store.write(upsert_comparison(published, comparison, run_time), "published_comparison", version_key(run_time))
 
 

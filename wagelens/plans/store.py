@@ -1,10 +1,11 @@
 """Versioned table storage under one root folder.
 
 Every write goes to a new version folder ``<root>/<table>/v=<version>``;
-readers take the greatest committed version (one holding ``_SUCCESS``).  A
-table being read is therefore never overwritten, a stopped job leaves the
-previous version current, and rerunning a job with the same version key
-finds its committed output and does not write it twice.
+readers take the version committed last (the newest ``_SUCCESS``).  A table
+being read is therefore never overwritten, a stopped job leaves the previous
+version current, and rerunning a job with the same version key on the same
+input files finds its committed output and does not write it twice.  Changed
+input files make a new version.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ def version_key(ts: dt.datetime) -> str:
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, inputs: str = ""):
+        """``inputs`` identifies the state of the input files and becomes part of every version's name."""
         self.spark = spark
+        self.inputs = f"-{inputs}" if inputs else ""
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
@@ -40,12 +43,13 @@ class TableStore:
         return self._fs(p).exists(self._path(p))
 
     def version_path(self, table: str, version: str) -> str:
-        return f"{self.root}/{table}/v={version}"
+        return f"{self.root}/{table}/v={version}{self.inputs}"
 
     def committed(self, table: str, version: str) -> bool:
         return self.exists(self.version_path(table, version) + "/_SUCCESS")
 
     def versions(self, table: str) -> list[str]:
+        """Committed versions, the last committed at the end."""
         base = f"{self.root}/{table}"
         if not self.exists(base):
             return []
@@ -53,9 +57,10 @@ class TableStore:
         out = []
         for st in fs.listStatus(self._path(base)):
             name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("v=") and fs.exists(self._path(f"{base}/{name}/_SUCCESS")):
-                out.append(name[2:])
-        return sorted(out)
+            done = self._path(f"{base}/{name}/_SUCCESS")
+            if st.isDirectory() and name.startswith("v=") and fs.exists(done):
+                out.append((fs.getFileStatus(done).getModificationTime(), name[2:]))
+        return [name for _, name in sorted(out)]
 
     def current_version(self, table: str) -> str | None:
         v = self.versions(table)
@@ -72,10 +77,10 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def read(self, table: str, version: str | None = None) -> DataFrame | None:
-        v = version or self.current_version(table)
-        if v is None:
-            return None
-        return self.spark.read.parquet(self.version_path(table, v))
+        if version is not None:
+            return self.spark.read.parquet(self.version_path(table, version))
+        current = self.current_version(table)
+        return None if current is None else self.spark.read.parquet(f"{self.root}/{table}/v={current}")
 
 
 def store_for(spark: SparkSession, base: str) -> TableStore:
@@ -88,5 +93,11 @@ def store_for(spark: SparkSession, base: str) -> TableStore:
 
     from wagelens.session import output_dir
 
-    key = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-    return TableStore(spark, f"{output_dir(spark)}/{key}")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    state = []
+    while files.hasNext():
+        f = files.next()
+        state.append(f"{f.getPath().toUri().getPath()} {f.getLen()} {f.getModificationTime()}")
+    key, inputs = (hashlib.sha1(text.encode()).hexdigest()[:12] for text in (base.rstrip("/"), "\n".join(sorted(state))))
+    return TableStore(spark, f"{output_dir(spark)}/{key}", inputs)

@@ -42,6 +42,7 @@ def body_cells(content: bytes) -> list[tuple]:
     header makes the whole body unreadable (no rows); shorter records are
     padded with NULL cells.
     """
+    csv.field_size_limit(max(csv.field_size_limit(), len(content) + 1))  # an unclosed quote makes one long field
     header = None
     records = []
     for rec in csv.reader(io.StringIO(decode_body(content), newline="")):

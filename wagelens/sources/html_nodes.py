@@ -144,6 +144,13 @@ class _NodeBuilder(HTMLParser):
         self._flush()
         self._emit(DECL, text=data)
 
+    def parse_marked_section(self, i, report=1):
+        """Marked sections of unknown kinds read as comments, up to the next ``>``."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def unknown_decl(self, data):
         self._flush()
         if data.startswith("CDATA["):
@@ -154,7 +161,7 @@ class _NodeBuilder(HTMLParser):
 
 
 def parse_nodes(html: str, keep_tags: frozenset | None = None) -> list[tuple]:
-    """Node rows of one page (no page key); malformed input keeps what parsed.
+    """Node rows of one page (no page key); malformed markup is read leniently to its end.
 
     The first row is the page itself (node 0, kind ``page``).  With
     ``keep_tags``, element rows and ancestor entries are limited to those
@@ -163,11 +170,8 @@ def parse_nodes(html: str, keep_tags: frozenset | None = None) -> list[tuple]:
     """
     b = _NodeBuilder(keep_tags)
     b.rows.append((0, None, PAGE, None, None, None, None, []))
-    try:
-        b.feed(html)
-        b.close()
-    except Exception:
-        pass
+    b.feed(html)
+    b.close()
     b._flush()
     return b.rows
 

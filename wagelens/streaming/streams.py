@@ -32,12 +32,14 @@ from wagelens.session import checkpoint_dir
 from wagelens.sources.tables import Tables, table_path
 
 
-def read_stream(spark: SparkSession, source: str, schema, max_files: int) -> DataFrame:
-    """A Parquet file stream over a folder, or over one file of a folder."""
+def read_stream(spark: SparkSession, source: str, schema, max_files: int | None) -> DataFrame:
+    """A Parquet file stream over a folder, or over one file of a folder; ``max_files`` limits each batch."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(source)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if fs.exists(path) and fs.getFileStatus(path).isFile():
         return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
     return reader.parquet(source)
@@ -89,14 +91,14 @@ def daily_offers(listings: DataFrame) -> DataFrame:
     )
 
 
-def listings_stream_region_stats(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
+def listings_stream_region_stats(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     stream = read_stream(spark, source, JOB_LISTINGS, max_files)
     root = _run_root(spark, "listings_region_stats", source)
     out = _run_complete_mode(region_stats_stream(stream), TableStore(spark, root), "region_stats", f"{root}/progress")
     return out if out is not None else region_offer_stats(spark.createDataFrame([], JOB_LISTINGS))
 
 
-def daily_offers_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
+def daily_offers_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     stream = read_stream(spark, source, JOB_LISTINGS, max_files)
     root = _run_root(spark, "daily_offers", source)
     out = _run_complete_mode(daily_offers(stream), TableStore(spark, root), "daily_offers", f"{root}/progress")
@@ -107,7 +109,7 @@ PAGE_OFFER_COLUMNS = ["page_id", "region", "salary_offer", "job_title", "source"
 
 
 def pages_stream_offers(spark: SparkSession, source: str, portals: DataFrame, region_slugs: DataFrame,
-                        max_files: int = 1) -> DataFrame:
+                        max_files: int | None = None) -> DataFrame:
     """Offers of kept pages, extracted from pages as they land."""
     root = _run_root(spark, "pages_stream_offers", source)
     store = TableStore(spark, root)
