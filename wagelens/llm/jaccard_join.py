@@ -227,11 +227,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     common = Common(often["shingle"].to_numpy().view(np.uint64)[order], np.log2(often["n"].to_numpy(float)[order]).astype(np.uint8))
 
     group = Window.partitionBy("shingle")
-    shared = _postings(texts, common).withColumns({"low": F.min("node").over(group), "top": F.max("node").over(group)})
-    shared = settle(shared.where("low < top").select("shingle", "node", "n", "early"))
-
-    # The text that others were copied from shares most of its prefix; others are drawn by hash.
-    central = F.count("*").over(Window.partitionBy("node")) / F.col("n")
+    by_size = group.orderBy("n", "node")
+    posted = _postings(texts, common).withColumns({"before": F.lag("node").over(by_size), "copies": F.count("*").over(Window.partitionBy("shingle", "n", "node"))})
+    posted = posted.where("before is null or before <> node").withColumns({"less": F.lag("n").over(by_size), "more": F.lead("n").over(by_size)})
+    # Only shingles that a set of similar size also has can lead to a link.
+    near = f"100 * less >= {PERCENT} * n or 100 * n >= {PERCENT} * more"
+    shared = settle(posted.where(near).select("shingle", "node", "n", "early", "copies"))
+
+    # The text that others were copied from shares most of its prefix, with exact copies too; others are drawn by hash.
+    central = F.sum("copies").over(Window.partitionBy("node")) / F.col("n")
     hubs = [F.max(F.struct("central", "node", "n")).over(group), *(F.max(F.struct(F.xxhash64("node", F.lit(k)), "node", "n")).over(group) for k in range(1, HUBS))]
     each = "explode(array_distinct(transform(hubs, h -> struct(h.node, h.n)))) hub"
     first = shared.withColumn("central", central).withColumn("hubs", F.array(*(F.struct(h["node"].alias("node"), h["n"].alias("n")) for h in hubs))).selectExpr("node", "n", each)
