@@ -107,13 +107,17 @@ def prefix(shingles: np.ndarray, order: int, common: Common) -> np.ndarray:
     return shingles[np.argsort(ranks)[:size]]
 
 
+def promising(one: np.ndarray, two: np.ndarray, one_size: int, two_size: int) -> bool:
+    """Whether sets of these sizes can be linked, given their prefixes under one order (see `_strong`)."""
+    shared = len(np.intersect1d(one, two, assume_unique=True))
+    most = shared + max(one_size - len(one), two_size - len(two))
+    return shared > 0 and (100 + PERCENT) * most >= PERCENT * (one_size + two_size)
+
+
 def similar(one: np.ndarray, two: np.ndarray, common: Common) -> bool:
-    """Whether two sets are linked: first by their prefixes under every further order, then in full."""
-    if 100 * min(len(one), len(two)) < PERCENT * max(len(one), len(two)):
+    """Whether two sets are linked: first by their prefixes under the last order, then in full."""
+    if not promising(prefix(one, ORDERS[2], common), prefix(two, ORDERS[2], common), len(one), len(two)):
         return False
-    for order in ORDERS[1:]:
-        if not np.isin(prefix(one, order, common), prefix(two, order, common)).any():
-            return False
     both = len(one) + len(two) - len(np.union1d(one, two))
     return 100 * both >= PERCENT * (len(one) + len(two) - both)
 
@@ -176,8 +180,8 @@ def _strong(pairs: DataFrame) -> DataFrame:
     return pairs.where(alike).groupBy("a", "b", "a_n", "b_n").agg(F.count("*").alias("shared")).where(enough).select("a", "b")
 
 
-def _sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The whole sets of some nodes.  A bitmap of fixed size keeps most others from being shuffled."""
+def _sets(texts: DataFrame, nodes: DataFrame, common: Common) -> DataFrame:
+    """The whole sets of some nodes, and their prefixes under the second order.  A bitmap of fixed size keeps most others from being shuffled."""
     slot = F.pmod("node", F.lit(1 << FILTER_BITS))
     bits = nodes.select(F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(node, {1 << FILTER_BITS}) & 63 as int))").alias("bit"))
     words = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
@@ -191,24 +195,36 @@ def _sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
                 node = _digest(shingles)
                 at = node & ((1 << FILTER_BITS) - 1)
                 if len(shingles) and int(bitmap[at >> 6]) >> (at & 63) & 1:
-                    found[node] = shingles.tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], names=["node", "shingles"])
+                    found[node] = shingles
+            firsts = [prefix(s, ORDERS[1], common).tobytes() for s in found.values()]
+            columns = [pa.array(firsts, pa.binary()), pa.array([s.tobytes() for s in found.values()], pa.binary())]
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), *columns], names=["node", "first", "shingles"])
 
-    held = texts.select("text").mapInArrow(collect, "node long, shingles binary")
+    held = texts.select("text").mapInArrow(collect, "node long, first binary, shingles binary")
     return settle(held.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, common: Common) -> DataFrame:
     """The pairs (a, b) of nodes whose sets are similar."""
     pairs = settle(pairs)
-    sets = _sets(texts, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
+    sets = _sets(texts, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), common)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, two = ([np.frombuffer(s, np.uint64) for s in batch.column(k).to_pylist()] for k in (2, 3))
             yield batch.filter(pa.array([similar(x, y, common) for x, y in zip(one, two, strict=True)], pa.bool_())).select(["a", "b"])
 
-    both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b").select("a", "b", "one", "two")
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two = ([np.frombuffer(s, np.uint64) for s in batch.column(k).to_pylist()] for k in (2, 3))
+            sizes = (batch.column(k).to_pylist() for k in (4, 5))
+            yield batch.filter(pa.array(list(map(promising, one, two, *sizes)), pa.bool_())).select(["a", "b"])
+
+    firsts = sets.select("node", "first", (F.octet_length("shingles") / 8).cast("long").alias("n"))
+    met = pairs.join(firsts.toDF("a", "one", "a_n"), "a").join(firsts.toDF("b", "two", "b_n"), "b")
+    pairs = met.select("a", "b", "one", "two", "a_n", "b_n").mapInArrow(narrow, "a long, b long")
+    whole = sets.select("node", "shingles")
+    both = pairs.join(whole.toDF("a", "one"), "a").join(whole.toDF("b", "two"), "b").select("a", "b", "one", "two")
     return settle(both.mapInArrow(compare, "a long, b long"))
 
 
