@@ -168,46 +168,43 @@ def _postings(texts: DataFrame, common: Common) -> DataFrame:
 
 
 def _strong(pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) that occur often enough, once for each prefix shingle they share.
+    """The pairs (a, b) of sets that share enough prefix shingles to be linked.
 
     Of two sets, the one whose prefix ends first has all its shared prefix shingles in the other's prefix too, so
     they have at most `shared` shingles in common and those behind that prefix; links need 3/7 of both sizes.
-    Sets of too different sizes cannot be linked at all.
     """
     behind = F.greatest(*(F.ceil(F.col(n) * PERCENT / 100) - 1 for n in ("a_n", "b_n")))
-    enough = (F.col("shared") + behind) * (100 + PERCENT) >= PERCENT * (F.col("a_n") + F.col("b_n"))
-    alike = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * PERCENT
-    return pairs.where(alike).groupBy("a", "b", "a_n", "b_n").agg(F.count("*").alias("shared")).where(enough).select("a", "b")
+    return pairs.where((F.col("shared") + behind) * (100 + PERCENT) >= PERCENT * (F.col("a_n") + F.col("b_n"))).select("a", "b")
 
 
 def _sets(texts: DataFrame, nodes: DataFrame, common: Common) -> DataFrame:
-    """The whole sets of some nodes, and their prefixes under the second order.  A bitmap of fixed size keeps most others from being shuffled."""
-    slot = F.pmod("node", F.lit(1 << FILTER_BITS))
-    bits = nodes.select(F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(node, {1 << FILTER_BITS}) & 63 as int))").alias("bit"))
+    """The whole sets of some nodes, each with the id of a text that has it, and their prefixes under the second order.
+
+    A bitmap of fixed size over the ids spares most other texts; the join removes the rest.
+    """
+    slot = f"pmod(id, {1 << FILTER_BITS})"
+    bits = nodes.selectExpr(f"shiftright({slot}, 6) word", f"shiftleft(1L, cast({slot} & 63 as int)) bit")
     words = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     bitmap = np.zeros(1 << FILTER_BITS - 6, np.int64)
     bitmap[words.column(0).to_numpy()] = words.column(1).to_numpy()
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, 0):
-            found = {}
-            for shingles in shingle_sets(batch.column(0).to_pylist()):
-                node = _digest(shingles)
-                at = node & ((1 << FILTER_BITS) - 1)
-                if len(shingles) and int(bitmap[at >> 6]) >> (at & 63) & 1:
-                    found[node] = shingles
+        for batch in portions(batches, 1):
+            at = batch.column(0).to_numpy() & ((1 << FILTER_BITS) - 1)
+            wanted = batch.filter(pa.array(bitmap[at >> 6] >> (at & 63) & 1 == 1))
+            found = {_digest(s): s for s in shingle_sets(wanted.column(1).to_pylist()) if len(s)}
             firsts = [prefix(s, ORDERS[1], common).tobytes() for s in found.values()]
             columns = [pa.array(firsts, pa.binary()), pa.array([s.tobytes() for s in found.values()], pa.binary())]
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), *columns], names=["node", "first", "shingles"])
 
-    held = texts.select("text").mapInArrow(collect, "node long, first binary, shingles binary")
+    held = texts.select("id", "text").mapInArrow(collect, "node long, first binary, shingles binary")
     return settle(held.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, common: Common) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are similar."""
+def _verified(pairs: DataFrame, texts: DataFrame, owners: DataFrame, common: Common) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets are similar; `owners` has the id of one text for each node."""
     pairs = settle(pairs)
-    sets = _sets(texts, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), common)
+    sets = _sets(texts, owners.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi"), common)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,10 +230,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Returns the id, `n_shingles` and `component_id`, the smallest id of the group, one row per input row.
     A text with fewer words is one shingle; null texts and texts without words have none and are alone.
-    Rows with a null id are alone, too.  Other columns are not read.
+    Rows with a null id are alone, too, and link no others.  Other columns are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     described = _described(texts)
+    texts = texts.where("id is not null")
+    owners = described.where("node is not null and id is not null").groupBy("node").agg(F.min("id").alias("id"))
     counts = described.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n"))
     often = counts.orderBy(F.desc("n"), "shingle").limit(COMMON).toPandas()
     order = np.argsort(often["shingle"].to_numpy().view(np.uint64))
@@ -255,8 +254,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     hubs = [F.max(F.struct("central", "node", "n")).over(group), *(F.max(F.struct(F.xxhash64("node", F.lit(k)), "node", "n")).over(group) for k in range(1, HUBS))]
     each = "explode(array_distinct(transform(hubs, h -> struct(h.node, h.n)))) hub"
     first = shared.withColumn("central", central).withColumn("hubs", F.array(*(F.struct(h["node"].alias("node"), h["n"].alias("n")) for h in hubs))).selectExpr("node", "n", each)
-    first = first.where("node <> hub.node").selectExpr("hub.node a", "node b", "hub.n a_n", "n b_n")
-    links = _verified(_strong(first), texts, common)
+    first = first.where(f"node <> hub.node and 100 * least(n, hub.n) >= {PERCENT} * greatest(n, hub.n)")
+    first = first.groupBy(F.expr("hub.node a"), F.expr("node b"), F.expr("hub.n a_n"), F.expr("n b_n")).agg(F.count("*").alias("shared"))
+    links = _verified(_strong(first), texts, owners, common)
     grouped = components(links)
 
     placed = shared.join(grouped.withColumnRenamed("id", "node"), "node", "left")
@@ -266,7 +266,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     left, right = mixed.alias("l"), mixed.alias("r")
     alike = f"l.early and l.n <= r.n and 100 * l.n >= {PERCENT} * r.n and (l.n < r.n or r.early and l.node < r.node)"
     apart = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.part") != F.col("r.part")) & F.expr(alike))
-    more = _verified(apart.selectExpr("l.node a", "r.node b").distinct(), texts, common)
+    apart = apart.selectExpr("l.node a", "r.node b", "l.n a_n", "r.n b_n").distinct()
+    firsts = mixed.groupBy("node").agg(F.collect_list("shingle").alias("shingles"))
+    apart = apart.join(firsts.toDF("a", "one"), "a").join(firsts.toDF("b", "two"), "b").withColumn("shared", F.size(F.array_intersect("one", "two")))
+    more = _verified(_strong(apart), texts, owners, common)
 
     joined = components(links.union(more)) if not more.isEmpty() else grouped
     located = described.where("shingle is null").join(joined.withColumnRenamed("id", "node"), "node", "left")
