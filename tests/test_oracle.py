@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from wagelens.operators import cleaning, crawl, offers, paygap, wages
+from wagelens.operators import cleaning, crawl, offers, paygap, titles, wages
 
 CASES = [
     (offers.region_offer_stats_job, offers.REGION_OFFER_STATS_SQL),
@@ -46,6 +46,9 @@ CASES = [
     (paygap.chart_series_job, paygap.CHART_SERIES_SQL),
     (paygap.constraint_violations_job, paygap.CONSTRAINT_VIOLATIONS_SQL),
     (paygap.title_pay_gap_job, paygap.TITLE_PAY_GAP_SQL),
+    (titles.title_salary_quantiles_job, titles.TITLE_SALARY_QUANTILES_SQL),
+    (titles.salary_outliers_job, titles.SALARY_OUTLIERS_SQL),
+    (titles.like_for_like_pay_job, titles.LIKE_FOR_LIKE_PAY_SQL),
     (cleaning.drop_empty_job, cleaning.DROP_EMPTY_SQL),
     (cleaning.drop_sparse_lead_row_job, cleaning.DROP_SPARSE_LEAD_ROW_SQL),
     (cleaning.coerce_key_value_job, cleaning.COERCE_KEY_VALUE_SQL),

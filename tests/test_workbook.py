@@ -1,9 +1,11 @@
 """Workbook decoding into cells, on a workbook built by the test."""
 
+import datetime as dt
 import io
 import zipfile
 
-from wagelens.sources.workbook import workbook_body_cells, workbook_cells
+from wagelens.schemas import LANDED_FILES
+from wagelens.sources.workbook import excel_scan, workbook_body_cells, workbook_cells, workbook_rejections
 
 WORKBOOK = """<?xml version="1.0"?>
 <workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -24,13 +26,13 @@ SHEET = """<?xml version="1.0"?>
 </sheetData></worksheet>"""
 
 
-def _xlsx() -> bytes:
+def _xlsx(sheet: str = SHEET) -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
         z.writestr("xl/workbook.xml", WORKBOOK)
         z.writestr("xl/_rels/workbook.xml.rels", RELS)
         z.writestr("xl/sharedStrings.xml", SHARED)
-        z.writestr("xl/worksheets/sheet1.xml", SHEET)
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
         z.writestr("xl/worksheets/sheet2.xml", SHEET.replace("Brno", "Other"))
     return buf.getvalue()
 
@@ -54,3 +56,20 @@ def test_decoder_in_tasks(spark):
     )
     rows = workbook_body_cells(bodies, ["file"]).collect()
     assert {r["file"] for r in rows} == {"a.xlsx"} and len(rows) == 4
+
+
+def test_number_as_header_keeps_its_text():
+    sheet = SHEET.replace('<c r="C1" t="s"><v>1</v></c>', '<c r="C1"><v>2026</v></c>')
+    assert workbook_cells(_xlsx(sheet)) == workbook_cells(_xlsx())
+
+
+def test_unreadable_workbooks_are_named(spark):
+    # Damaged on purpose: one body cut short, one with a text number that does not exist.
+    cut, lost = _xlsx()[:300], _xlsx(SHEET.replace('t="s"><v>2</v>', 't="s"><v>99</v>'))
+    bodies = {"good.xlsx": _xlsx(), "cut.xlsx": cut, "lost.xlsx": lost, "none.xlsx": None, "page.xlsx": b"<html>", "a.csv": b"x"}
+    rows = [(url, dt.datetime(2026, 1, 1), 200, body and bytearray(body)) for url, body in bodies.items()]
+    landed = spark.createDataFrame([*rows, ("gone.xlsx", dt.datetime(2026, 1, 1), 404, None)], LANDED_FILES)
+    cells = excel_scan(landed)
+    assert {r.file for r in cells.collect()} == {"good.xlsx"}
+    reasons = {r.file: r.reason for r in workbook_rejections(landed, cells).collect()}
+    assert reasons.keys() == {"cut.xlsx", "lost.xlsx", "none.xlsx", "page.xlsx"} and reasons["none.xlsx"] == "no body"

@@ -100,11 +100,13 @@ def normalize_table(cells: DataFrame, keys: Sequence[str] = FILE) -> DataFrame:
 
 
 def normalize_rejections(cells: DataFrame, keys: Sequence[str] = FILE,
-                         trimmed: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
+                         trimmed: DataFrame | None = None, rows: DataFrame | None = None,
+                         files: DataFrame | None = None) -> DataFrame:
     """Files that clean to nothing, with the step that emptied them.
 
     ``trimmed`` (cells after the empty and sparse-row steps) and ``rows``
     (the label-value rows) may be passed in when the caller already has them.
+    ``files`` lists all files by key, so that those without any cell are reported too.
     """
     k = list(keys)
     if trimmed is None:
@@ -112,10 +114,13 @@ def normalize_rejections(cells: DataFrame, keys: Sequence[str] = FILE,
     if rows is None:
         rows = coerce_key_value(trimmed, k)
     per_file = cells.groupBy(*k).agg(F.max(_filled()).alias("_cells"))
+    if files is not None:
+        per_file = files.select(*k).distinct().join(per_file, k, "left")
     has_two = label_value_columns(trimmed, k).select(*k).withColumn("_two", F.lit(True))
     has_rows = rows.select(*k).distinct().withColumn("_rows", F.lit(True))
     reason = (
-        F.when(~F.col("_cells"), F.lit("every cell is empty"))
+        F.when(F.col("_cells").isNull(), F.lit("no row below the header, or a record longer than it"))
+        .when(~F.col("_cells"), F.lit("every cell is empty"))
         .when(F.col("_two").isNull(), F.lit("fewer than two non-empty columns"))
         .otherwise(F.lit("no row with a label and a plain number"))
     )

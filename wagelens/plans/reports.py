@@ -28,6 +28,7 @@ from wagelens.operators.wages import region_wage_rank
 from wagelens.plans.store import TableStore, store_for, version_key
 from wagelens.sources.csv_files import write_single_csv
 from wagelens.sources.tables import Tables
+from wagelens.sources.workbook import excel_scan, workbook_rejections
 
 log = logging.getLogger("wagelens")
 
@@ -76,12 +77,24 @@ def normalized_official_files(spark: SparkSession, tables: Tables, store: TableS
     cells = all_official_cells(tables).persist(StorageLevel.MEMORY_AND_DISK)
     trimmed = drop_sparse_lead_row(drop_empty(cells)).persist(StorageLevel.MEMORY_AND_DISK)
     rows = coerce_key_value(trimmed)
-    rejected = store.write(normalize_rejections(cells, trimmed=trimmed, rows=rows), "normalize_rejections", _run_version())
-    for r in rejected.collect():
-        log.info("rejected %s: %s", r["file"], r["reason"])
+    bodies = tables.landed_files.where("http_status = 200 and content is not null")
+    files = tables.sheet_cells.select("file").union(bodies.select("url"))
+    rejected = store.write(normalize_rejections(cells, trimmed=trimmed, rows=rows, files=files), "normalize_rejections", _run_version())
+    for r in rejected.groupBy("reason").count().collect():
+        log.info("rejected %d files: %s", r["count"], r["reason"])
     return rows
 
 
+def landed_workbook_cells(spark: SparkSession, tables: Tables, store: TableStore) -> DataFrame:
+    """Decode every landed workbook once, keep its cells as a table and record the files without any."""
+    landed = tables.landed_files.where(F.lower("url").endswith(".xlsx")).union(tables.landed_workbooks)
+    cells = store.write(excel_scan(landed), "workbook_cells", _run_version())
+    decoded_elsewhere = tables.sheet_cells.select(F.col("file").alias("url"))
+    missing = workbook_rejections(landed.join(decoded_elsewhere, "url", "left_anti"), cells)
+    store.write(missing, "workbook_rejections", _run_version())
+    return cells
+
+
 # -- jobs over the stored tables ------------------------------------------------
 # Each job reads the tables under ``base`` (one Parquet file or folder per
 # table) and applies the operators above; the result is a lazy DataFrame.
@@ -100,3 +113,7 @@ def regional_wage_ranking_job(spark: SparkSession, base: str) -> DataFrame:
 
 def normalized_official_files_job(spark: SparkSession, base: str) -> DataFrame:
     return normalized_official_files(spark, Tables(spark, base), store_for(spark, base))
+
+
+def landed_workbook_cells_job(spark: SparkSession, base: str) -> DataFrame:
+    return landed_workbook_cells(spark, Tables(spark, base), store_for(spark, base))

@@ -101,6 +101,7 @@ TABLES = {
     "crawl_pages": CRAWL_PAGES,
     "stat_releases": STAT_RELEASES,
     "landed_files": LANDED_FILES,
+    "landed_workbooks": LANDED_FILES,
     "sheet_cells": SHEET_CELLS,
     "official_wages": OFFICIAL_WAGES,
 }

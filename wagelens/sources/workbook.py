@@ -12,22 +12,25 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wagelens.sources.csv_files import CELL_FIELDS, latest_landings
 from wagelens.sources.html_nodes import spread
-from wagelens.sources.tables import Tables
 
 MAIN_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 ZIP_MAGIC = b"PK\x03\x04"
 
+# What a truncated or damaged workbook raises while it is decoded.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, LookupError, ET.ParseError, StopIteration, ValueError)
+
 _REF = re.compile(r"([A-Z]+)([0-9]+)")
 
 
@@ -49,8 +52,11 @@ def _number_text(v: str) -> str:
         return v
 
 
-def sheet_grid(content: bytes) -> dict[tuple[int, int], str | None]:
-    """``{(row, col): text}`` of the first sheet's present cells (0-based)."""
+def sheet_grid(content: bytes, header_row: int = 0) -> dict[tuple[int, int], str | None]:
+    """``{(row, col): text}`` of the first sheet's present cells (0-based).
+
+    Numbers read as decimals (``45785.0``), but as stored in the header row, where they are names (``2026``).
+    """
     zf = zipfile.ZipFile(io.BytesIO(content))
     names = set(zf.namelist())
     shared: list[str] = []
@@ -84,7 +90,7 @@ def sheet_grid(content: bytes) -> dict[tuple[int, int], str | None]:
             elif kind == "s":
                 text = shared[int(v.text)]
             elif kind == "n":
-                text = _number_text(v.text)
+                text = v.text if row_no == header_row else _number_text(v.text)
             elif kind == "b":
                 text = "True" if v.text == "1" else "False"
             else:
@@ -95,7 +101,7 @@ def sheet_grid(content: bytes) -> dict[tuple[int, int], str | None]:
 
 def workbook_cells(content: bytes, header_row: int = 0) -> list[tuple]:
     """``(row_no, col_no, header, cell)`` below ``header_row`` of the first sheet."""
-    grid = sheet_grid(content)
+    grid = sheet_grid(content, header_row)
     if not grid:
         return []
     width = max(c for _, c in grid) + 1
@@ -121,7 +127,7 @@ def _workbook_batches(keys: list[str], header_row: int, arrow_schema):
                     continue
                 try:
                     rows = workbook_cells(bytes(content), header_row)
-                except (zipfile.BadZipFile, KeyError, ET.ParseError, StopIteration, ValueError):
+                except UNREADABLE:
                     rows = []
                 for k, kv in zip(keys, key_values):
                     data[k].extend([kv[i]] * len(rows))
@@ -145,5 +151,9 @@ def excel_scan(landed_files: DataFrame, header_row: int = 0) -> DataFrame:
     return workbook_body_cells(bodies.withColumnRenamed("url", "file"), ["file"], header_row)
 
 
-def excel_scan_job(spark: SparkSession, base: str) -> DataFrame:
-    return excel_scan(Tables(spark, base).landed_files)
+def workbook_rejections(landed_files: DataFrame, cells: DataFrame) -> DataFrame:
+    """Successfully fetched ``.xlsx`` files without any cell, and why: no body, or one that cannot be read."""
+    fetched = landed_files.where((F.col("http_status") == 200) & F.lower("url").endswith(".xlsx"))
+    files = fetched.groupBy(F.col("url").alias("file")).agg(F.max(F.col("content").isNotNull()).alias("_body"))
+    reason = F.when(F.col("_body"), "not a readable workbook, or no row below its header").otherwise("no body")
+    return files.join(cells.select("file").distinct(), "file", "left_anti").select("file", reason.alias("reason"))
