@@ -52,11 +52,27 @@ def test_leaks_are_found_despite_case_and_edits(spark):
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, leaks string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = {r.doc_id: [leak.item_id for leak in r.leaks] for r in with_leaks(docs, benchmark).collect()}
-    assert found == {0: [], 1: [1], 2: [1], 3: [2], 4: [], 5: [], 6: [], 7: []}
-    assert sorted(r.doc_id for r in clean_documents(docs, benchmark).collect()) == [0, 4, 5, 6, 7]
+    assert found == {0: [], 1: [1], 2: [1], 3: [2], 4: [], 5: [], 6: [], 7: [4]}
+    assert sorted(r.doc_id for r in clean_documents(docs, benchmark).collect()) == [0, 4, 5, 6]
     assert clean_documents(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_parts_of_items_are_found_wherever_they_start(spark):
+    item, around = sentence(80, 5), sentence(9, 6)
+    starts = range(len(item) - 55 + 1)
+    docs = spark.createDataFrame([(k, f"{around} {item[k : k + 55]} {around}") for k in starts], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert clean_documents(docs, benchmark).isEmpty()
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    texts = ["What is  lomi?", "so: what is\tLOMI? yes", "what is lomi", "somewhat is lomi?", "\u6771\u4eac\u306f\u3069\u3053"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "what is lomi?"), (2, "\u4eac\u306f"), (3, " ")], "item_id long, text string")
+    found = {r.doc_id: [tuple(leak) for leak in r.leaks] for r in with_leaks(docs, benchmark).collect()}
+    assert found == {0: [], 1: [(1, 4, 0)], 2: [], 3: [], 4: [(2, 1, 0)]}
+
+
 def test_languages_of_unseen_texts(spark):
     rows = [(k, sentence(40, k, (NORTH, SOUTH)[k % 2]), ("north", "south")[k % 2], "x") for k in range(40)]
     odd = [(90, None, "north", "x"), (91, "", None, "x"), (92, "12 ... 34", "south", "x"), (None, sentence(9, 77), None, "x")]

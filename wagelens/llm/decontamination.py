@@ -1,10 +1,11 @@
 """Finding benchmark passages in training documents, exact or slightly edited.
 
-Benchmark items are cut into overlapping regions.  By the q-gram lemma, a text within `e` edits of a region of
+Benchmark items are cut into overlapping regions: long ones, which may hold more edits, and short ones that start
+every few characters, so that a quote of part of an item holds a whole region wherever it starts.  By the q-gram lemma, a text within `e` edits of a region of
 `m` characters shares at least `m - q + 1 - q * e` of its q-grams, and they lie near one diagonal (document
 position minus region position).  So documents are first searched for stretches holding enough benchmark
 q-grams at all, the shared q-grams there are counted in overlapping diagonal bands, and only bands that reach
-the bound are verified by an alignment within the band.
+the bound are verified by an alignment within the band.  Items too short for that are looked up as they are.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from wagelens.llm.batches import portions
 
 Q = 8
 REGION = 96  # characters; shorter items are one region
+QUOTE, STEP = 48, 8  # length and distance of the short regions: any QUOTE + STEP - 1 characters of an item hold one
 EDIT_RATE = 0.06
-SHORTEST = 24  # items below this length are too short to tell a leak from chance
+SHORTEST = 24  # items below this length must be quoted whole and without edits
+UNSPACED = 0x0E00  # most scripts from here on write no blanks between words
 BITS = 22
-BENCHMARK_CHARS = 4_000_000  # benchmark text searched for at a time, which bounds what each task holds
+BENCHMARK_CHARS = 1_000_000  # benchmark text searched for at a time, which bounds what each task holds
 LEAKS = "array<struct<item_id: long, start: long, edits: int>>"
 
 
@@ -35,14 +38,21 @@ def _points(text: str) -> np.ndarray:
     return points
 
 
-def _hashes(points: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the Q characters from each position on."""
-    h = points.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    for span in (1, 2, 4):
+def _hashes(points: np.ndarray, size: int = Q) -> np.ndarray:
+    """A 64-bit hash of the `size` characters from each position on."""
+    h, done = points.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), 1
+    while done < size:
+        span = min(done, size - done)
         h = h[:-span] * np.uint64(0xC2B2AE3D27D4EB4F) + (h[span:] ^ (h[span:] >> np.uint64(29)))
+        done += span
     return h ^ (h >> np.uint64(32))
 
 
+def _in_word(points: np.ndarray, at: int) -> bool:
+    """Whether the characters before and at a position belong to one word."""
+    return 0 < at < len(points) and all(p < UNSPACED and chr(p).isalnum() for p in points[at - 1 : at + 1].tolist())
+
+
 def edits_within(region: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int] | None:
     """Least edits that turn some part of `text` into `region`, and where that part ends; None if over `most`."""
     whole, wanted = text.tobytes(), region.tobytes()
@@ -71,17 +81,23 @@ class Regions:
     region: np.ndarray  # region of each q-gram
     offset: np.ndarray  # its position there
     present: np.ndarray  # by the low bits of the hash, whether any q-gram has them
+    short: dict[int, dict[bytes, list[int]]]  # by length, the items of each text below SHORTEST
 
     @classmethod
     def cut(cls, benchmark: list[tuple[int, str]]) -> Regions:
-        items, texts = [], []
+        items, texts, short = [], [], {}
         for item, text in benchmark:
             points = _points(text.strip())
-            if len(points) >= SHORTEST:
-                last = max(0, len(points) - REGION)
-                for start in sorted({*range(0, last + 1, REGION // 2), last}):
-                    items.append(item)
-                    texts.append(points[start : start + REGION])
+            if len(points) < SHORTEST:
+                if len(points):
+                    short.setdefault(len(points), {}).setdefault(points.tobytes(), []).append(item)
+                continue
+            for size, step in ((REGION, REGION // 2), (QUOTE, STEP)):
+                last = max(0, len(points) - size)
+                if size == REGION or last:
+                    for start in sorted({*range(0, last + 1, step), last}):
+                        items.append(item)
+                        texts.append(points[start : start + size])
         grams = [_hashes(t) for t in texts] or [np.zeros(0, np.uint64)]
         region = np.repeat(np.arange(len(texts)), [len(g) for g in grams][: len(texts)])
         offset = np.concatenate([np.arange(len(g)) for g in grams])
@@ -89,28 +105,41 @@ class Regions:
         order = np.argsort(flat, kind="stable")
         present = np.zeros(1 << BITS, bool)
         present[(flat & np.uint64((1 << BITS) - 1)).astype(np.int64)] = True
-        return cls(np.array(items, np.int64), texts, flat[order], region[order], offset[order], present)
+        return cls(np.array(items, np.int64), texts, flat[order], region[order], offset[order], present, short)
 
     def bound(self, length: np.ndarray | int) -> np.ndarray:
         """Shared q-grams that a text within the edit budget of a region must have."""
         return np.maximum(1, length - Q + 1 - Q * (np.asarray(length) * EDIT_RATE).astype(int))
 
+    def search_short(self, points: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """(position, item, 0, length) of every short item that stands in a block of texts, not within a longer word."""
+        out = []
+        for size, texts in self.short.items():
+            if len(points) >= size:
+                known = _hashes(np.frombuffer(b"".join(texts), points.dtype), size)[::size]
+                for at in np.flatnonzero(np.isin(_hashes(points, size), known)).tolist():
+                    if not _in_word(points, at) and not _in_word(points, at + size):
+                        out += [(at, item, 0, size) for item in texts.get(points[at : at + size].tobytes(), [])]
+        return out
+
     def search(self, points: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """(position, item, edits, region) of every region found in a block of texts."""
+        """(position, item, edits, length) of every region found in a block of texts."""
         if len(points) < Q or not self.texts:
             return []
         lengths = np.array([len(t) for t in self.texts])
         hashes = _hashes(points)
         shared = self.present[(hashes & np.uint64((1 << BITS) - 1)).astype(np.int64)]
         total = np.r_[0, np.cumsum(shared)]
-        span = int(lengths.max() * (1 + EDIT_RATE)) + 1
-        ahead = np.minimum(np.arange(len(shared)) + span, len(shared))
-        full = np.flatnonzero(total[ahead] - total[:-1] >= self.bound(lengths).min())
-        if not full.size:
-            return []
         cover = np.zeros(len(shared) + 1, np.int32)
-        np.add.at(cover, full, 1)
-        np.add.at(cover, ahead[full], -1)
+        for some in (lengths[lengths > QUOTE], lengths[lengths <= QUOTE]):
+            if some.size:
+                span = int(some.max() * (1 + EDIT_RATE)) + 1
+                ahead = np.minimum(np.arange(len(shared)) + span, len(shared))
+                full = np.flatnonzero(total[ahead] - total[:-1] >= self.bound(some).min())
+                np.add.at(cover, full, 1)
+                np.add.at(cover, ahead[full], -1)
+        if not cover.any():
+            return []
         at = np.flatnonzero(shared & (np.cumsum(cover)[:-1] > 0))
         first, behind = np.searchsorted(self.grams, hashes[at]), np.searchsorted(self.grams, hashes[at], side="right")
         found = behind - first
@@ -129,7 +158,7 @@ class Regions:
                 hit = edits_within(self.texts[r], points[begin : start + 2 * width + lengths[r]], int(lengths[r] * EDIT_RATE))
                 if hit and (r, begin + hit[1]) not in seen:
                     seen.add((r, begin + hit[1]))
-                    out.append((begin + hit[1] - int(lengths[r]), int(self.items[r]), hit[0], r))
+                    out.append((begin + hit[1] - int(lengths[r]), int(self.items[r]), hit[0], int(lengths[r])))
         return out
 
 
@@ -138,8 +167,9 @@ def _leaks(texts: list[str], regions: Regions) -> list[list[dict]]:
     parts = [np.r_[_points(t), 0].astype(np.uint32) for t in texts]
     starts = np.cumsum([0, *map(len, parts)])
     found: list[dict[int, tuple[int, int]]] = [{} for _ in texts]
-    for at, item, edits, _ in regions.search(np.concatenate(parts)):
-        k = int(np.searchsorted(starts, max(at, 0) + REGION // 4, side="right")) - 1
+    points = np.concatenate(parts)
+    for at, item, edits, length in regions.search(points) + regions.search_short(points):
+        k = int(np.searchsorted(starts, at + length // 2, side="right")) - 1
         best = (edits, max(0, at - int(starts[k])))
         found[k][item] = min(best, found[k].get(item, best))
     return [[{"item_id": i, "start": s, "edits": e} for i, (e, s) in sorted(f.items())] for f in found]
@@ -148,8 +178,10 @@ def _leaks(texts: list[str], regions: Regions) -> list[list[dict]]:
 def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """Add `leaks`: the benchmark items that each document quotes, with the place and the edits of the closest quote.
 
-    Case and the kind of white space do not count as edits; places refer to the lower-case text.  Null or short
-    texts and items have no leaks.  Nothing is shuffled: benchmark text is held in each task, in portions of
+    Any 55 characters of an item are found wherever they start, with up to two edits; the whole of an item of 24 to 54
+    characters with up to 6 % edits; a shorter item only as it stands, and not within a longer word.  Case and the
+    kind of white space do not count as edits; places refer to the lower-case text.  Null and blank texts and items
+    have no leaks.  Nothing is shuffled: benchmark text is held in each task, in portions of
     bounded size, with one pass over the documents for each portion.  A column `leaks` is replaced.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna()
