@@ -26,6 +26,16 @@ def test_hosts_are_split_and_judged(spark):
     assert judge(pages.limit(0)).count() == 0
 
 
+def test_rare_words_count_in_large_tables(spark):
+    """The only page with `warez` stands among 55,000 other words, all made up."""
+    words = ["q" + "".join("abcdefghij"[int(d)] for d in f"{k:05d}") for k in range(55_000)]
+    urls = ["http://example.net/" + "-".join(words[k : k + 50]) for k in range(0, len(words), 50)]
+    urls += ["http://casino.net/"] * 1000 + ["http://warez.net/"]
+    pages = spark.createDataFrame([(k, u, "") for k, u in enumerate(urls)], "page_id long, url string, html string")
+    found = judge(pages).groupBy("host", "verdict").count().collect()
+    assert sorted(map(tuple, found)) == [("casino.net", "block", 1000), ("example.net", "allow", 1100), ("warez.net", "block", 1)]
+
+
 def test_top_products_match_brute_force(spark):
     draw = np.random.default_rng(1)
     table = draw.normal(size=(300, 8)).round(2)
