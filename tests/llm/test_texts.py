@@ -44,6 +44,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_only_near_duplicates_are_dropped(spark):
+    one, two, three = (sentence(40, k) for k in (21, 22, 23))
+    rows = [(None, one), (None, three), (1, one), (1, two), (1, two), (2, two), (3, f"{one} end"), (4, None), (4, "")]
+    docs = spark.createDataFrame([(d, t, "x") for d, t in rows], "doc_id long, text string, row string")
+    found = sorted(((r.doc_id, r.text) for r in distinct_documents(docs).collect()), key=str)
+    assert found == sorted([(None, one), (None, three), (1, one), (1, two), (4, None), (4, "")], key=str)
+
+
 def test_leaks_are_found_despite_case_and_edits(spark):
     items = [(1, sentence(25, 1)), (2, sentence(60, 2)), (3, None), (4, "tiny")]
     quote = items[0][1]

@@ -285,6 +285,17 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """Keep one document, that with the smallest id, of each near-duplicate group; of rows with equal ids one stays."""
-    kept = near_duplicates(docs).where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document, that with the smallest id, of each near-duplicate group.
+
+    Rows with equal ids but different texts are documents of their own; of rows that share both, one stays.  Rows
+    with a null id all stay, as nothing tells them apart.
+    """
+    row = F.xxhash64("doc_id", "text")
+    named = docs.where("doc_id is not null")
+    keyed = named.select("doc_id", row.alias("row"), "text")
+    groups = near_duplicates(keyed, "row").select("row", "component_id").distinct()
+    first = F.min(F.struct("doc_id", "row")).alias("first")
+    kept = groups.join(keyed.select("doc_id", "row"), "row").groupBy("component_id").agg(first).select("first.*").distinct()
+    whole = named.select(F.struct(*docs.columns).alias("doc"), "doc_id", row.alias("row"))
+    chosen = whole.join(kept, ["doc_id", "row"], "left_semi").dropDuplicates(["doc_id", "row"])
+    return chosen.select("doc.*").union(docs.where("doc_id is null"))
