@@ -53,6 +53,21 @@ def test_top_products_match_brute_force(spark):
     assert top_products(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_repeated_vectors_take_one_place(spark):
+    draw = np.random.default_rng(2)
+    table = draw.integers(-9, 9, size=(200, 4))
+    ids = np.arange(200) % 160  # 40 ids have two vectors
+    rows = [(int(i), v.astype(float).tolist()) for i, v in zip(ids, table, strict=True)] * 3
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in top_products(vectors, vectors.where("vec_id % 50 = 0")).collect()}
+    scores = table @ table.T * 256**2
+    for query in range(0, 160, 50):
+        most = {i: scores[np.ix_(ids == query, ids == i)].max() for i in range(160) if i != query}
+        best = sorted(most, key=lambda i: (-most[i], i))[:5]
+        assert [found.pop((query, k + 1)) for k in range(5)] == [(i, most[i]) for i in best]
+    assert not found
+
+
 def test_texts_survive_the_template_and_the_mask():
     turns = [(("user", "assistant")[k % 2], text) for k, text in enumerate(TRICKY + TRICKY[::-1])] * 6
     for some in (turns[:5], turns):

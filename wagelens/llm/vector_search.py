@@ -23,10 +23,11 @@ BLOCK = 4096  # vectors or queries compared at a time
 
 
 def integer_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """(id, vector of floor(256 x), squared length); vectors with missing or non-finite parts are left out."""
+    """Distinct (id, vector of floor(256 x), squared length), without vectors that have missing or non-finite parts."""
     x = F.col(vector_col)
     sound = F.col(id_col).isNotNull() & x.isNotNull() & F.forall(x, lambda v: v.isNotNull() & (F.abs(v) < float("inf")))
-    whole = vectors.where(sound).select(F.col(id_col).alias("id"), F.transform(x, lambda v: F.floor(v.cast("double") * 256)).alias("vector"))
+    once = vectors.where(sound).select(id_col, vector_col).distinct()
+    whole = once.select(F.col(id_col).alias("id"), F.transform(x, lambda v: F.floor(v.cast("double") * 256)).alias("vector"))
     return whole.withColumn("length2", F.aggregate("vector", F.lit(0).cast("long"), lambda a, v: a + v * v))
 
 
@@ -49,6 +50,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
 
     Returns `query_id`, `rank` from 1, `vec_id` and `score`; all rows where there are fewer than k.  Components
     become floor(256 x).  Unsound vectors take no part, and shorter ones count as filled up with zeros.
+    Repeated rows count once.  An id with several vectors is still one query and one match: the score of two ids is
+    the greatest product of any of their vectors.
     """
     rows, asked = (settle(integer_vectors(t, id_col, vector_col)) for t in (vectors, queries))
     width, longest, n_queries = (x or 0 for x in rows.agg(F.max(F.size("vector")), F.max("length2"), F.lit(asked.count())).first())
@@ -107,11 +110,12 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
             return pa.table({"query": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.int64())})
         ids, own = data.column("id").to_numpy(), wanted.column("query").to_numpy()
         scores = _products(_matrix(wanted.column("asked").combine_chunks(), width), _matrix(data.column("vector").combine_chunks(), width))
-        best = []
+        best, more = [], k + len(ids) - len(np.unique(ids))  # so many of the greatest products hold k different ids
         for query, row in zip(own, scores, strict=True):
-            edge = np.partition(row, -k - 1)[-k - 1] if len(row) > k + 1 else row.min()
+            edge = np.partition(row, -more - 1)[-more - 1] if len(row) > more + 1 else row.min()
             some = np.flatnonzero((row >= edge) & (ids != query))
-            some = some[np.lexsort((ids[some], -row[some]))[:k]]
+            some = some[np.lexsort((ids[some], -row[some]))]
+            some = some[np.sort(np.unique(ids[some], return_index=True)[1])[:k]] if more > k else some[:k]
             best.append((np.full(len(some), query), ids[some], row[some]))
         return pa.table(dict(zip(("query", "id", "score"), map(np.concatenate, zip(*best, strict=True)), strict=True)))
 
@@ -122,12 +126,15 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
         visits = visits.withColumn("query_part", F.pmod(F.xxhash64("query"), F.lit(max(1, query_parts))).cast("int"))
         return settle(spread.groupBy(*keys).cogroup(visits.groupBy(*keys)).applyInArrow(compare, "query long, id long, score long"))
 
-    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
+    def ranked(found: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
+        return found.groupBy("query", "id").agg(F.max("score").alias("score")).withColumn("rank", place)
+
     asked = asked.select(F.col("id").alias("query"), "vector")
     near = search(asked)
-    kth = near.withColumn("rank", place).where(F.col("rank") == k).select("query", F.col("score").alias("kth"))
+    kth = ranked(near).where(F.col("rank") == k).select("query", F.col("score").alias("kth"))
     others = search(asked.join(kth, "query", "left"))
-    best = near.union(others).withColumn("rank", place).where(F.col("rank") <= k)
+    best = ranked(near.union(others)).where(F.col("rank") <= k)
     return best.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
 
 
