@@ -106,3 +106,9 @@ def test_disguised_insults_are_restored(spark):
         assert model.score(text) < 0.7
     assert score(docs, model).count() == 201 and score(docs.limit(0), model).count() == 0
     assert sorted(r.doc_id for r in civil_documents(docs, labels).dropna(subset=["doc_id"]).collect()) == [k for k in range(200) if k % 4]
+
+
+def test_documents_without_labels_teach_the_letters(spark):
+    docs = spark.createDataFrame([(1, "one two"), (2, "one six"), (3, "Xyq"), (4, "xyq, xyq"), (5, None)], "doc_id long, text string")
+    logs = fit(docs, spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int")).characters.logs
+    assert set(logs) == {"^^o", "^on", "one", "ne$", "^^x", "^xy", "xyq", "yq$"}

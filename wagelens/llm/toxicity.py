@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -38,20 +38,14 @@ STRETCHED = re.compile(r"([^\W\d_])\1\1")
 
 TRAINING_ROWS = 40_000  # labelled rows that the model is fitted on, drawn by a hash of their id
 FEATURES = 50_000  # weighted words and word beginnings kept
-MODEL_WORDS = 50_000  # most frequent words that teach the character model
 BEGINNINGS = (5, 7)
 TOXIC_FROM = 0.7
 
 
 class CharacterModel:
-    """Trigram letter model of a word list, and the Viterbi search that restores a disguised word."""
-
-    def __init__(self, words: Iterable[tuple[str, int]]) -> None:
-        triples: Counter[str] = Counter()
-        for word, n in words:
-            marked = f"^^{word}$"
-            for i in range(len(marked) - 2):
-                triples[marked[i : i + 3]] += 1 + math.log(n)
+    """Trigram letter model, and the Viterbi search that restores a disguised word."""
+
+    def __init__(self, triples: dict[str, float]) -> None:
         pairs: Counter[str] = Counter()
         for triple, n in triples.items():
             pairs[triple[:2]] += n
@@ -96,6 +90,26 @@ class CharacterModel:
         return found
 
 
+def letter_triples(docs: DataFrame, text_col: str = "text") -> dict[str, float]:
+    """How often three letters follow each other in the words of all documents, with `^^` before a word and `$` behind.
+
+    A word that n documents hold counts 1 + log n times; words of a single document do not count.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: Counter[str] = Counter()
+            for text in batch.column(0):
+                found.update(set(WORD.findall((text.as_py() or "").lower())))
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["word", "n"])
+
+    words = docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
+    each = "explode(transform(sequence(1, length(word) + 1), i -> substring(concat('^^', word, '$'), i, 3))) triple"
+    # Whole numbers add up to the same sum in any order.
+    sums = words.selectExpr(each, "cast(round((1 + ln(n)) * 1048576) as long) n").groupBy("triple").agg(F.sum("n").alias("n"))
+    return {r.triple: r.n / 1048576 for r in sums.orderBy("triple").collect()}
+
+
 def features(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in BEGINNINGS if len(word) > n)]
 
@@ -146,7 +160,7 @@ def _logistic(rows: np.ndarray, toxic: np.ndarray) -> list[float]:
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
-    """Fit on at most about TRAINING_ROWS labelled documents, drawn by a hash of their id.
+    """Fit on at most about TRAINING_ROWS labelled documents, drawn by a hash of their id; all documents teach the letters.
 
     Null labels and documents without a text are left out.  Without any labelled text every score is 0.5.
     """
@@ -172,10 +186,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     ratio = F.col("toxic") / (totals[1] + 1) / ((F.col("clean") + 0.5) / (totals[0] + 1))
     telling = sums.where("toxic > 1 and feature <> ''").withColumn("ratio", ratio).where("ratio > 2")
     counts = {r.feature: (r.clean, r.toxic) for r in telling.orderBy(F.desc("ratio"), "feature").limit(FEATURES).collect()}
-    common = sums.where("feature <> '' and not endswith(feature, '*')").select("feature", (F.col("clean") + F.col("toxic")).alias("n"))
-    words = [(r.feature, r.n) for r in common.orderBy(F.desc("n"), "feature").limit(MODEL_WORDS).collect()]
     sums.unpersist()
-    model = ToxicityModel(CharacterModel(words), counts, totals)
+    model = ToxicityModel(CharacterModel(letter_triples(docs, text_col)), counts, totals)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
