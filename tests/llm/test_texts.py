@@ -1,8 +1,11 @@
 import random
 
+import numpy as np
+
 from wagelens.llm.decontamination import clean_documents, with_leaks
 from wagelens.llm.jaccard_join import distinct_documents, near_duplicates
 from wagelens.llm.language import identify, known_language_documents, learn_profiles
+from wagelens.llm.minhash import near_copies, parities
 from wagelens.llm.toxicity import civil_documents, fit, score
 
 NORTH = ("ka", "lo", "mi", "ren", "tu", "sa", "vor", "pel", "dun")
@@ -15,18 +18,17 @@ def sentence(n, seed, syllables=NORTH):
     return " ".join("".join(draw.choice(syllables) for _ in range(draw.randint(1, 4))) for _ in range(n))
 
 
-def brute_groups(rows):
-    """Smallest id reachable over links of at least 0.75, by comparing all pairs."""
+def brute_groups(rows, percent=75):
+    """Smallest id reachable over links of a similarity, by comparing all pairs."""
     sets, group = {}, {}
     for doc, text in rows:
         split = (text or "").lower().split()
         sets[doc] = {tuple(split[k : k + 5]) for k in range(max(1, len(split) - 4))} if split else set()
         group[doc] = doc
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     for _ in rows:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
     return {doc: (len(sets[doc]), group[doc]) for doc, _ in rows}
 
 
@@ -112,3 +114,26 @@ def test_documents_without_labels_teach_the_letters(spark):
     docs = spark.createDataFrame([(1, "one two"), (2, "one six"), (3, "Xyq"), (4, "xyq, xyq"), (5, None)], "doc_id long, text string")
     logs = fit(docs, spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int")).characters.logs
     assert set(logs) == {"^^o", "^on", "one", "ne$", "^^x", "^xy", "xyq", "yq$"}
+
+
+def test_near_copies_match_all_pairs(spark):
+    draw, rows = random.Random(6), [(100, None), (101, ""), (102, " \n"), (103, "One two"), (104, "one  TWO"), (105, "one two three")]
+    for family in range(4):
+        base = sentence(90, family + 50).split()
+        for copy in range(30):  # from exact copies to texts that are only linked through others
+            changed = [f"new{draw.random()}" if draw.random() < 0.001 * copy else w for w in base]
+            rows.append((30 * family + copy + 200, " ".join(changed)))
+    docs = spark.createDataFrame([(d, t, "x") for d, t in rows + [(None, "one two"), (None, None)]], "doc_id long, text string, kept string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(docs).collect()}
+    assert found.pop(None)[1] is None and found == brute_groups(rows, 85)
+    assert all(r.kept == (r.doc_id == r.component_id) for r in near_copies(docs).collect())
+    assert near_copies(docs.limit(0)).count() == 0
+
+
+def test_parities_never_lose_a_link():
+    draw = np.random.default_rng(7)
+    one = draw.integers(0, 1 << 63, 5000, dtype=np.uint64)
+    for kept in (0, 40, 300, 4990):
+        two = np.r_[one[:kept], draw.integers(0, 1 << 63, 60, dtype=np.uint64)]
+        differ = sum((a ^ b).bit_count() for a, b in zip(*(np.array(p).view(np.uint64).tolist() for p in parities([one, two])), strict=True))
+        assert differ <= len(np.setxor1d(one, two))
