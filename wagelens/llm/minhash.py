@@ -1,10 +1,10 @@
 """Near-duplicate texts by MinHash with tensored banding.
 
 A text's signature is two small collections of bands, each band the hash of a few minhashes.  Every pair of a band from
-one collection and a band from the other is the key of one table: 28 bands, made of 84 minhashes, give the keys of 196
-tables, which would otherwise need 1,176.  Texts that share a key are candidates, and only the comparison of their whole
-shingle sets links them.  Two texts of similarity 0.85 share no key with a probability of 1 in 300,000, those of 0.9 with
-1 in 40 million.
+one collection and a band from the other is the key of one table: 20 bands, made of 40 minhashes, give the keys of 100
+tables, which would otherwise need 400.  Texts that share a key are candidates, and only the comparison of their whole
+shingle sets links them.  Two texts of similarity 0.85 share no key with a probability of 1 in 180,000, those of 0.9 with
+1 in 8 million.
 
 Exact copies are one node.  In each table entry, all nodes are compared with a central one; what is left to compare are
 nodes of an entry that these links have not joined.  Before whole sets travel, their parities must agree: 1024 bits, each
@@ -27,8 +27,8 @@ from wagelens.llm.jaccard_join import shingle_sets
 from wagelens.llm.storage import settle
 
 PERCENT = 85  # similarity from which texts are linked
-BANDS = 14  # in each of the two collections
-MINHASHES = 3  # in a band
+BANDS = 10  # in each of the two collections
+MINHASHES = 2  # in a band
 PARITIES = 1024
 FILTER_BITS = 24
 FACTORS = np.random.default_rng(13).integers(1 << 62, 1 << 63, size=2 * BANDS * MINHASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -119,11 +119,15 @@ def _central_pairs(entries: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _other_pairs(entries: DataFrame, nodes: DataFrame) -> DataFrame:
-    """All pairs of nodes that share an entry, are in different groups and can be linked."""
+    """All pairs of nodes that share an entry, are in different groups and can be linked.
+
+    Nodes that share an entry share its first band, too, and have far fewer bands than entries.
+    """
     open_keys = entries.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    mixed = settle(entries.join(open_keys, "key", "left_semi").select("key", "node", "part").join(nodes.select("node", "n", "odd"), "node"))
+    apart = entries.join(open_keys, "key", "left_semi").select("node", "part").distinct()
+    mixed = settle(nodes.join(apart, "node").select("node", "part", "n", "odd", F.posexplode(F.slice("bands", 1, BANDS)).alias("slot", "band")))
     one, two = mixed.alias("l"), mixed.alias("r")
-    return one.join(two, F.expr(f"l.key = r.key and l.part < r.part and {_alike('l', 'r')}")).selectExpr("l.node a", "r.node b").distinct()
+    return one.join(two, F.expr(f"l.slot = r.slot and l.band = r.band and l.part < r.part and {_alike('l', 'r')}")).selectExpr("l.node a", "r.node b").distinct()
 
 
 def _sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
