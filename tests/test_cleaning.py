@@ -74,9 +74,9 @@ def test_csv_body_rules():
 
 def test_named_columns(spark):
     rows = [
-        ("w.xlsx", 0, 0, "Kraj", "Praha"), ("w.xlsx", 0, 1, "2023", "45000"),
-        ("w.xlsx", 1, 0, "Kraj", "Brno"), ("w.xlsx", 1, 1, "2023", None),
-        ("w.xlsx", 0, 2, "2023", "1"),
+        ("w.xlsx", 0, 0, "Kraj", "Praha"), ("w.xlsx", 0, 1, "2026", "45000"),
+        ("w.xlsx", 1, 0, "Kraj", "Brno"), ("w.xlsx", 1, 1, "2026", None),
+        ("w.xlsx", 0, 2, "2026", "1"),
         ("v.xlsx", 0, 0, "Kraj", "Zlín"),
     ]
     cells = spark.createDataFrame(rows, "file string, row_no long, col_no int, header string, cell string")

@@ -7,9 +7,11 @@ import os
 import duckdb
 import pytest
 
-from wagelens.operators import cleaning, crawl, offers, paygap, titles, wages
+from wagelens.operators import cleaning, crawl, history, offers, paygap, titles, wages
 
 CASES = [
+    (history.pay_gap_as_of_job, history.PAY_GAP_AS_OF_SQL),
+    (history.national_wage_series_job, history.NATIONAL_WAGE_SERIES_SQL),
     (offers.region_offer_stats_job, offers.REGION_OFFER_STATS_SQL),
     (offers.region_source_stats_job, offers.REGION_SOURCE_STATS_SQL),
     (offers.source_region_coverage_job, offers.SOURCE_REGION_COVERAGE_SQL),

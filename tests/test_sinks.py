@@ -6,12 +6,14 @@ import os
 from wagelens.plans.store import TableStore
 from wagelens.plans.loads import listings_csv_export
 from wagelens.schemas import JOB_LISTINGS
+from wagelens.sources.csv_files import write_single_csv
 
 # Made-up offers with awkward text: commas, quotes, newlines, spaces, accents, NULL and empty.
 ROWS = [
     ("Praha", 45000, 'Kuchař, "šéf"', "a.cz", 1, dt.datetime(2026, 1, 2, 3, 4, 5, 123456)),
     ("Brno", None, "  two\nlines  ", "b.cz", 2, dt.datetime(2026, 1, 2, 3, 4, 5, 1)),
     (None, 30000, "", None, 3, dt.datetime(2026, 2, 1)),
+    ("Zlín", 30000, "\ue000", "c.cz", 4, dt.datetime(2026, 2, 1)),
     ("Zlín", 30000, None, "c.cz", 4, dt.datetime(2026, 2, 1)),
     ("Zlín", 30000, None, "c.cz", 4, dt.datetime(2026, 2, 1)),
 ]
@@ -44,6 +46,9 @@ def test_store_versions(spark, scratch_dir):
     # A committed version is not written twice.
     store.write(spark.range(7), "t", "002")
     assert store.read("t").count() == 5
+    # Asking for an earlier version makes it current again.
+    assert store.write(spark.range(9), "t", "001").count() == 3
+    assert store.read("t").count() == 3
 
 
 def test_csv_scan_reads_missing_tokens(spark, scratch_dir):
@@ -51,6 +56,19 @@ def test_csv_scan_reads_missing_tokens(spark, scratch_dir):
 
     path = os.path.join(scratch_dir, "in.csv")
     with open(path, "w", encoding="utf-8") as fh:
-        fh.write('region,value\nPraha,1\nNA,2\n"Brno, m.",\nnull,NaN\n')
-    rows = sorted(map(tuple, csv_scan(spark, path).collect()), key=_key)
-    assert (None, 2) in rows and ("Brno, m.", None) in rows and ("Praha", 1) in rows
+        fh.write('region,value,share,day,none\nPraha,1,1.5,2026-01-02,\nNA,2,NA,,NA\n"Brno, m.",,2,null,\nnull,NA,NaN,,\n')
+    found = csv_scan(spark, path)
+    assert [f.dataType.simpleString() for f in found.schema] == ["string", "bigint", "double", "timestamp_ntz", "string"]
+    rows = [tuple(r) for r in found.collect()]
+    assert rows == [("Praha", 1, 1.5, dt.datetime(2026, 1, 2), None), (None, 2, None, None, None), ("Brno, m.", None, 2.0, None, None), (None,) * 5]
+
+
+def test_csv_parts_keep_the_order(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "ordered.csv")
+    write_single_csv(spark.range(1000, numPartitions=7).orderBy("id").withColumnRenamed("id", 'a "b", c'), path)
+    with open(path, encoding="utf-8") as fh:
+        assert fh.read().splitlines() == ['"a ""b"", c"', *map(str, range(1000))]
+    write_single_csv(spark.range(0), path)
+    with open(path, encoding="utf-8") as fh:
+        assert fh.read() == "id\n"
+    assert os.listdir(scratch_dir) in (["ordered.csv"], ["ordered.csv", ".ordered.csv.crc"], [".ordered.csv.crc", "ordered.csv"])

@@ -35,14 +35,16 @@ def _filled() -> F.Column:
 def drop_empty(cells: DataFrame, keys: Sequence[str] = FILE) -> DataFrame:
     """Drop all-empty rows, then all-empty columns of the remaining rows.
 
-    Each test is a window over one row or one column of one file, so the
-    input is read once and never joined back to itself.
+    A row is tested by a window over its own cells.  A column of any length is
+    tested by its file's set of filled columns, which every task adds to and
+    which is as small as the sheet is wide.  A filled cell keeps its row, so the
+    set does not depend on the rows dropped before.
     """
     k = list(keys)
     row_filled = F.max(_filled()).over(Window.partitionBy(*k, "row_no"))
-    col_filled = F.max(_filled()).over(Window.partitionBy(*k, "col_no"))
+    filled = cells.where(_filled()).select(*k, "col_no").distinct()
     kept = cells.withColumn("_r", row_filled).where("_r")
-    return kept.withColumn("_c", col_filled).where("_c").select(*cells.columns)
+    return kept.join(filled, [*k, "col_no"], "left_semi").select(*cells.columns)
 
 
 def drop_sparse_lead_row(cells: DataFrame, keys: Sequence[str] = FILE) -> DataFrame:
@@ -131,7 +133,7 @@ def normalize_rejections(cells: DataFrame, keys: Sequence[str] = FILE,
     )
 
 
-def named_wage_columns(cells: DataFrame, year_header: str = "2023",
+def named_wage_columns(cells: DataFrame, year_header: str = "2026",
                        label_header: str = "Kraj", keys: Sequence[str] = FILE) -> DataFrame:
     """Region and one year's wage read by header name, as text."""
     k = list(keys)
@@ -216,7 +218,7 @@ WHERE region IS NOT NULL
 
 NAMED_WAGE_COLUMNS_SQL = """
 WITH l AS (SELECT file, MIN(col_no) AS lc FROM sheet_cells WHERE header = 'Kraj' GROUP BY file),
-y AS (SELECT file, MIN(col_no) AS yc FROM sheet_cells WHERE header = '2023' GROUP BY file),
+y AS (SELECT file, MIN(col_no) AS yc FROM sheet_cells WHERE header = '2026' GROUP BY file),
 w AS (SELECT c.file, c.row_no, MAX(CASE WHEN c.col_no = l.lc THEN c.cell END) AS region,
              MAX(CASE WHEN c.col_no = y.yc THEN c.cell END) AS avg_wage
       FROM sheet_cells c JOIN l ON c.file = l.file JOIN y ON c.file = y.file GROUP BY c.file, c.row_no)

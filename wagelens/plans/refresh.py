@@ -4,7 +4,9 @@ Steps run in order.  The two ingest steps may fail without stopping the run;
 the previous version of their tables stays in use.  Computing and writing
 the comparison, and publishing, stop the run on failure.  Every write is a
 version keyed by the run's parameters, so a stopped run started again with
-the same parameters skips committed steps and writes no row twice.
+the same parameters skips committed steps and writes no row twice.  It publishes
+the offers that it extracts itself, so its tables lie apart from those of the
+single publishing jobs, which publish the stored offers.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ log = logging.getLogger("wagelens")
 
 def full_refresh(spark: SparkSession, tables: Tables, load_time: dt.datetime, run_time: dt.datetime,
                  store: TableStore | None = None) -> DataFrame:
-    store = store or store_for(spark, tables.base)
+    store = store or store_for(spark, tables.base, "refresh")
     run_version = version_key(run_time)
 
     try:

@@ -4,8 +4,8 @@ Every write goes to a new version folder ``<root>/<table>/v=<version>``;
 readers take the version committed last (the newest ``_SUCCESS``).  A table
 being read is therefore never overwritten, a stopped job leaves the previous
 version current, and rerunning a job with the same version key on the same
-input files finds its committed output and does not write it twice.  Changed
-input files make a new version.
+input files finds its committed output, makes it current again and does not
+write it twice.  Changed input files make a new version.
 """
 
 from __future__ import annotations
@@ -67,15 +67,23 @@ class TableStore:
         return v[-1] if v else None
 
     def write(self, df: DataFrame, table: str, version: str) -> DataFrame:
-        """Commit ``df`` as ``version`` of ``table`` unless already committed."""
+        """Commit ``df`` as ``version`` of ``table`` unless already committed; either way it becomes current."""
         path = self.version_path(table, version)
-        if not self.committed(table, version):
+        if self.committed(table, version):
+            self.make_current(table, version)
+        else:
             # The folder belongs to this version key only: a partial write
             # left by a stopped attempt of the same run is replaced.
             df.write.mode("overwrite").parquet(path)
             log.info("wrote %s version %s", table, version)
         return self.spark.read.parquet(path)
 
+    def make_current(self, table: str, version: str) -> None:
+        """Let readers take a version committed earlier."""
+        if self.current_version(table) != version + self.inputs:
+            done = self.version_path(table, version) + "/_SUCCESS"
+            self._fs(done).create(self._path(done), True).close()  # written anew, it is the newest
+
     def read(self, table: str, version: str | None = None) -> DataFrame | None:
         if version is not None:
             return self.spark.read.parquet(self.version_path(table, version))
@@ -83,11 +91,12 @@ class TableStore:
         return None if current is None else self.spark.read.parquet(f"{self.root}/{table}/v={current}")
 
 
-def store_for(spark: SparkSession, base: str) -> TableStore:
+def store_for(spark: SparkSession, base: str, job: str = "") -> TableStore:
     """The store of jobs reading the tables under ``base``.
 
     Each input folder gets its own store below the session's output folder,
-    so versions of different inputs never mix.
+    so versions of different inputs never mix.  A ``job`` that makes tables of
+    the same names from other rows than the single jobs names a store of its own.
     """
     import hashlib
 
@@ -100,4 +109,4 @@ def store_for(spark: SparkSession, base: str) -> TableStore:
         f = files.next()
         state.append(f"{f.getPath().toUri().getPath()} {f.getLen()} {f.getModificationTime()}")
     key, inputs = (hashlib.sha1(text.encode()).hexdigest()[:12] for text in (base.rstrip("/"), "\n".join(sorted(state))))
-    return TableStore(spark, f"{output_dir(spark)}/{key}", inputs)
+    return TableStore(spark, f"{output_dir(spark)}/{key}{job and '-'}{job}", inputs)

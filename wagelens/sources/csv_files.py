@@ -144,71 +144,84 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
+def _csv_field(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"' if set(name) & set(',"\r\n') else name
+
+
 def write_single_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as one headed CSV file at ``path``, replacing it.
 
-    Rows are written by one task into a staging folder made for this call,
-    then the single part file is renamed onto ``path``; the staging folder is
-    removed afterwards.
+    Many tasks format the rows, each into a part file in a staging folder made
+    for this call; the parts' bytes are then appended to one headed file in
+    their order, so an ordered table stays ordered.  The finished file is
+    renamed onto ``path`` and the staging folder removed.
     """
     spark = df.sparkSession
     staging = f"{path}._staging-{uuid.uuid4().hex}"
-    df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(staging)
+    df.write.options(**CSV_OPTIONS | {"header": "false"}).csv(f"{staging}/parts")
     _, target, jvm = _hadoop_fs(spark, path)
-    sfs, spath, _ = _hadoop_fs(spark, staging)
-    parts = [s.getPath() for s in sfs.listStatus(spath) if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
+    fs, folder, _ = _hadoop_fs(spark, staging)
+    statuses = fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/parts"))
+    parts = sorted((s.getPath() for s in statuses if s.getPath().getName().startswith("part-")), key=lambda p: p.getName())
+    whole = jvm.org.apache.hadoop.fs.Path(f"{staging}/whole.csv")
+    out = fs.create(whole)
+    try:
+        out.write(bytearray((",".join(map(_csv_field, df.columns)) + "\n").encode()))
+        for part in parts:
+            lines = fs.open(part)
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(lines, out, 1 << 20, False)
+            finally:
+                lines.close()
+    finally:
+        out.close()
     # Rename with OVERWRITE replaces an earlier export in one step.
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
     opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     fc.mkdir(target.getParent(), jvm.org.apache.hadoop.fs.permission.FsPermission.getDirDefault(), True)
-    fc.rename(parts[0], target, opts)
-    sfs.delete(spath, True)
+    fc.rename(whole, target, opts)
+    fs.delete(folder, True)
     return path
 
 
-def write_csv_parts(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a folder of headed CSV part files in parallel."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return path
-
+# Texts read as missing in headed CSV files besides the empty field.
+MISSING_TOKENS = ("NA", "NaN", "null")
 
-# Marks quoted empty fields while reading, so they come back as empty text
-# while unquoted empty fields come back as NULL.
-_EMPTY_MARK = "\ue000"
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, one_line_rows: bool = False) -> DataFrame:
+    """Read a CSV written by this module back with a fixed schema.
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV written by this module back with a fixed schema."""
-    raw = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
+    Quoted empty fields come back as empty text, unquoted ones as NULL: the
+    reader marks the former with a text of this call's own.  ``one_line_rows``
+    lets many tasks read one file, if no field holds a line break.
+    """
+    mark = f"empty-{uuid.uuid4().hex}"
+    options = CSV_OPTIONS | {"emptyValue": mark, "multiLine": str(not one_line_rows).lower()}
+    raw = spark.read.schema(schema).options(**options).csv(path)
     cols = [
-        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        F.when(F.col(f.name) == mark, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name)
         for f in schema.fields
     ]
     return raw.select(*cols)
 
 
-# Texts read as missing in headed CSV files besides the empty field.
-MISSING_TOKENS = ("NA", "NaN", "null")
-
-
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read headed CSV files, typed by ``schema`` or by inference.
+def csv_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV files, typed by what their columns hold.
 
-    Quoted fields may span lines and double their quotes; ``NA``, ``NaN``
-    and ``null`` read as missing in text columns, and the empty field as
-    missing everywhere.
+    Quoted fields may span lines and double their quotes; ``NA``, ``NaN``,
+    ``null`` and the empty field read as missing.  A column whose other texts are
+    all whole numbers, numbers or times gets that type, so a missing value
+    never turns numbers into text.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    df = reader.csv(path)
-    cols = [
-        F.when(F.col(f.name).isin(*MISSING_TOKENS), F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else F.col(f.name)
-        for f in df.schema.fields
-    ]
-    return df.select(*cols)
+    df = spark.read.options(**CSV_OPTIONS).csv(path)
+    df = df.select(*(F.when(~F.col(f"`{c}`").isin(*MISSING_TOKENS), F.col(f"`{c}`")).alias(c) for c in df.columns))
+    kinds = ("long", "double", "timestamp_ntz")
+    misfits = df.agg(*(F.count_if(F.col(f"`{c}`").isNotNull() & F.col(f"`{c}`").try_cast(k).isNull()) for c in df.columns for k in kinds), *(F.count(f"`{c}`") for c in df.columns)).first()
+    typed = []
+    for i, c in enumerate(df.columns):
+        fits = [k for k, n in zip(kinds, misfits[i * len(kinds):], strict=False) if n == 0 and misfits[len(df.columns) * len(kinds) + i]]
+        typed.append(F.col(f"`{c}`").cast(fits[0] if fits else "string").alias(c))
+    return df.select(*typed)
