@@ -126,3 +126,21 @@ def test_crawl_plan_templates(spark):
         ("g.test", None, "Neznamy", 1, "https://g.test/jobs"), ("g.test", None, "Neznamy", 2, "https://g.test/jobs?page=2"),
         ("g.test", None, "Neznamy", 3, "https://g.test/jobs?page=3"),
     ], key=lambda r: tuple((v is None, str(v)) for v in r))
+
+
+def test_nested_cards_and_titles(spark):
+    html = ('<div class="job"><div class="job"><h3 class="title"></h3><p>30 000 Kč</p></div><a class="name">Late</a></div>'
+            '<div class="job">no salary</div><p>40 000 Kč</p>')
+    assert sorted(_offers(spark, offers_by_card, html, "card"), key=str) == [(None, 30000), (None, 30000)]
+    assert _offers(spark, offers_by_card, "<p>40 000 Kč</p><h2 class='title'>x</h2><p>50 000 Kč</p>", "card") == [(None, 40000), (None, 50000)]
+
+
+def test_unclosed_tags_cost_no_more_than_closed_ones():
+    """Twice as many open elements give twice as many values, not four times."""
+    def size(n):
+        rows = parse_nodes('<div class="job"><a class="title">Cook <b>45 000 Kč' * n)
+        return sum(len(str(v)) for row in rows for v in row)
+
+    assert size(4000) < 2.2 * size(2000)
+    outer = parse_nodes('<div class="job"><a class="title">Cook <b>45 000 Kč' * 100)[1]
+    assert outer[7] == 500 and outer[6] == ("Cook45 000 Kč" * 20)[:200]

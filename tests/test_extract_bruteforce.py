@@ -26,6 +26,17 @@ def _salary(text):
     return None
 
 
+def _with_elements_above(nodes):
+    """Each node with the elements that hold it, outermost first, found through the parents."""
+    by_no = {n[0]: n for n in nodes}
+    for n in nodes:
+        above, parent = [], n[1]
+        while parent:
+            above.insert(0, (parent, *by_no[parent][3:6]))
+            parent = by_no[parent][1]
+        yield *n[:7], above
+
+
 def _visible_pieces(nodes):
     for no, parent, kind, tag, cls, href, text, anc in nodes:
         if kind in ("text", "cdata") and text.strip():
@@ -33,7 +44,7 @@ def _visible_pieces(nodes):
 
 
 def _py_anchor(html):
-    nodes = parse_nodes(html)
+    nodes = list(_with_elements_above(parse_nodes(html)))
     is_link = lambda tag, href: tag == "a" and href is not None and "/nabidka/" in href
     pieces = {}
     for no, piece, anc in _visible_pieces(nodes):
@@ -55,7 +66,7 @@ def _py_anchor(html):
 
 
 def _py_card(html, layout):
-    nodes = parse_nodes(html)
+    nodes = list(_with_elements_above(parse_nodes(html)))
     pattern = "offer|job|listing" if layout == "generic" else "offer|job|listing|search"
     is_card = lambda tag, cls: tag in ("article", "div") and cls is not None and re.search(pattern, cls, re.I)
     is_title = lambda tag, cls: tag in ("h2", "h3", "a") and cls is not None and re.search("title|name|position", cls, re.I)

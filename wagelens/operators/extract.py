@@ -12,18 +12,19 @@ rules below are Spark filters and aggregations over it:
   ``div`` whose class names an offer), with its first title element and
   first parsing salary; a page without cards gives its bare salaries.
 
-Every grouping is keyed by ``page_id`` plus a node number, so work spreads
-over tasks by page and no page's nodes are ever paired with each other.
+The nodes inside an element are numbered from its own number to its ``end_no``, so
+the first salary or title inside a card is the next one after it, if that still
+lies within the card.  One ordered pass over each page finds them all: no page's
+nodes are ever paired with each other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelens.functions.salary import mentions_salary, parse_salary
-from wagelens.functions.text import strip_ws
-from wagelens.sources.html_nodes import ELEMENT, STRING_KINDS, VISIBLE_TEXT_KINDS, html_nodes
+from wagelens.sources.html_nodes import ELEMENT, STRING_KINDS, html_nodes
 
 # Marker of an offer link's href on anchor-layout portals.
 OFFER_LINK_MARK = "/nabidka/"
@@ -57,7 +58,7 @@ def page_nodes(pages: DataFrame, keys=("page_id",), tags: frozenset = RULE_TAGS)
 
     Salary mentions need string nodes only and can pass an empty tag set.
     """
-    return html_nodes(pages.where(F.col("html").isNotNull()), list(keys), "html", tags)
+    return html_nodes(pages.where(F.col("html").isNotNull()), list(keys), "html", tags, frozenset(TITLE_TAGS))
 
 
 def salary_nodes(nodes: DataFrame) -> DataFrame:
@@ -79,39 +80,14 @@ def salary_mentions(nodes: DataFrame) -> DataFrame:
     )
 
 
-def element_titles(nodes: DataFrame, target) -> DataFrame:
-    """``page_id, el_no, title`` for elements matching ``target(tag, cls, href)``.
-
-    A title is the element's visible text pieces, each stripped, empty ones
-    dropped, joined without separator in document order.  Elements without
-    any non-empty piece get no row.
-    """
-    inside = F.filter("ancestors", lambda a: target(a["tag"], a["cls"], a["href"]))
-    pieces = (
-        nodes.where(F.col("kind").isin(*VISIBLE_TEXT_KINDS))
-        .select("page_id", "node_no", strip_ws("text").alias("piece"), F.explode(inside).alias("_el"))
-        .where(F.col("piece") != "")
-    )
-    ordered = F.array_sort(F.collect_list(F.struct("node_no", "piece")))
-    return pieces.groupBy("page_id", F.col("_el.no").alias("el_no")).agg(
-        F.array_join(F.transform(ordered, lambda p: p["piece"]), "").alias("title")
-    )
-
-
 def _cut_title(c: Column) -> Column:
     return F.substring(c, 1, TITLE_MAX_CHARS)
 
 
 def offers_by_anchor(nodes: DataFrame) -> DataFrame:
     """``page_id, salary_offer, job_title`` from anchor-layout page nodes."""
-    links = nodes.where(
-        (F.col("kind") == ELEMENT) & is_offer_link(F.col("tag"), F.col("cls"), F.col("href"))
-    ).select("page_id", F.col("node_no").alias("el_no"), "parent_no")
-    parent_titles = (
-        links.join(element_titles(nodes, is_offer_link), ["page_id", "el_no"])
-        .groupBy("page_id", "parent_no")
-        .agg(F.max_by("title", "el_no").alias("title"))
-    )
+    links = nodes.where((F.col("kind") == ELEMENT) & is_offer_link(F.col("tag"), F.col("cls"), F.col("href")) & F.col("text").isNotNull())
+    parent_titles = links.groupBy("page_id", "parent_no").agg(F.max_by("text", "node_no").alias("title"))
     salaries = salary_nodes(nodes).where(F.col("salary_offer").isNotNull())
     return salaries.join(parent_titles, ["page_id", "parent_no"], "left").select(
         "page_id", "salary_offer", _cut_title(F.col("title")).alias("job_title")
@@ -123,32 +99,27 @@ def offers_by_card(nodes: DataFrame) -> DataFrame:
 
     ``nodes`` carries the page's ``layout``, which picks the card pattern.
     """
-    def cards_above() -> Column:
-        return F.explode(F.filter("ancestors", lambda a: is_card(a["tag"], a["cls"], F.col("layout"))))
-
-    salaries = salary_nodes(nodes).where(F.col("salary_offer").isNotNull())
-    card_salary = (
-        salaries.select("page_id", "node_no", "salary_offer", cards_above().alias("_c"))
-        .groupBy("page_id", F.col("_c.no").alias("card_no"))
-        .agg(F.min_by("salary_offer", "node_no").alias("salary_offer"))
-    )
-    first_title = (
-        nodes.where((F.col("kind") == ELEMENT) & is_title_element(F.col("tag"), F.col("cls"), F.col("href")))
-        .select("page_id", "node_no", cards_above().alias("_c"))
-        .groupBy("page_id", F.col("_c.no").alias("card_no"))
-        .agg(F.min("node_no").alias("el_no"))
-    )
-    titled = card_salary.join(first_title, ["page_id", "card_no"], "left").join(
-        element_titles(nodes, is_title_element), ["page_id", "el_no"], "left"
-    )
-    card_offers = titled.select("page_id", "salary_offer", _cut_title(F.col("title")).alias("job_title"))
-    card_pages = nodes.where(
-        (F.col("kind") == ELEMENT) & is_card(F.col("tag"), F.col("cls"), F.col("layout"))
-    ).select("page_id").distinct()
-    bare = salaries.join(card_pages, "page_id", "left_anti").select(
-        "page_id", "salary_offer", F.lit(None).cast("string").alias("job_title")
+    element = F.col("kind") == ELEMENT
+    salary = F.when(F.col("kind").isin(*STRING_KINDS) & mentions_salary("text"), parse_salary("text"))
+    told = nodes.select(
+        "page_id", "node_no", "end_no", salary.alias("salary"),
+        (element & is_card(F.col("tag"), F.col("cls"), F.col("layout"))).alias("card"),
+        F.when(element & is_title_element(F.col("tag"), F.col("cls"), F.col("href")), F.struct("node_no", "text")).alias("title"),
+    ).where("salary is not null or card or title is not null")
+    page = Window.partitionBy("page_id")
+    after = page.orderBy(F.desc("node_no")).rowsBetween(Window.unboundedPreceding, -1)
+    met = told.select(
+        "page_id", "end_no", "salary", "card",
+        F.max("card").over(page).alias("has_cards"),
+        F.last(F.when(F.col("salary").isNotNull(), F.struct("node_no", "salary")), ignorenulls=True).over(after).alias("s"),
+        F.last("title", ignorenulls=True).over(after).alias("t"),
     )
-    return card_offers.unionByName(bare)
+    inside = F.col("card") & (F.col("s.node_no") <= F.col("end_no"))
+    title = F.when(F.col("card") & (F.col("t.node_no") <= F.col("end_no")), F.col("t.text"))
+    return met.where(inside | ~F.col("has_cards")).select(
+        "page_id", F.when(F.col("card"), F.col("s.salary")).otherwise(F.col("salary")).alias("salary_offer"),
+        _cut_title(title).alias("job_title"),
+    ).where("salary_offer is not null")
 
 
 def page_offers(nodes: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def data_file_links(stat_releases: DataFrame, url_templates: DataFrame) -> DataF
     """Spreadsheet and CSV links on each release page, absolute, with a reader."""
     base = url_templates.where(F.col("kind") == "link_base").agg(F.min_by("template", "seq")).scalar()
     nodes = html_nodes(stat_releases.select("release_id", "page_html"), ["release_id"], "page_html",
-                       frozenset({"a"}))
+                       frozenset({"a"}), frozenset())
     href = F.lower(F.col("href"))
     links = nodes.where(
         (F.col("kind") == ELEMENT) & (F.col("tag") == "a") & F.col("href").isNotNull()

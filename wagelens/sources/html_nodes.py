@@ -1,17 +1,19 @@
 """Decoding landed HTML into a node table.
 
 Each page becomes rows of ``(node_no, parent_no, kind, tag, cls, href, text,
-ancestors)`` in document order.  The decoder is the standard library's
+end_no)`` in document order.  The decoder is the standard library's
 lenient HTML parser with the tree rules of common scraping tools: void
 elements never open a level, an end tag closes back to its nearest open
 match (and is ignored when nothing matches), unclosed tags stay open until
 an enclosing end tag or the end of the page.  Character references are
 decoded; runs of character data between markup are merged into one node.
 
-``ancestors`` lists the open elements above a node, outermost first, each as
-``(no, tag, cls, href)``, so a rule such as "inside an offer card" is a
-filter over that array and needs no self-join.  All matching rules live in
-Spark; this module only turns text into rows.
+Numbers count all nodes of the page, so the nodes inside an element are exactly
+those numbered from ``node_no + 1`` to its ``end_no``: a rule such as "inside an
+offer card" compares numbers, and a page's rows grow with its markup however
+deeply its elements are nested.  An element's ``text`` is the start of its
+visible text.  All matching rules live in Spark; this module only turns text
+into rows.
 """
 
 from __future__ import annotations
@@ -35,12 +37,8 @@ VOID_ELEMENTS = frozenset({
 # nodes (a salary search sees them) but never count towards a title.
 HIDDEN_TEXT_ELEMENTS = frozenset({"script", "style", "template", "rt", "rp"})
 
-ANCESTOR = T.StructType([
-    T.StructField("no", T.IntegerType()),
-    T.StructField("tag", T.StringType()),
-    T.StructField("cls", T.StringType()),
-    T.StructField("href", T.StringType()),
-])
+# Characters of an element's visible text that are kept.
+TEXT_CHARS = 200
 
 NODE_FIELDS = [
     T.StructField("node_no", T.IntegerType()),
@@ -50,7 +48,7 @@ NODE_FIELDS = [
     T.StructField("cls", T.StringType()),
     T.StructField("href", T.StringType()),
     T.StructField("text", T.StringType()),
-    T.StructField("ancestors", T.ArrayType(ANCESTOR)),
+    T.StructField("end_no", T.IntegerType()),
 ]
 
 # Node kinds.  Every kind except ``element`` is a string node; only ``text``
@@ -65,26 +63,47 @@ STRING_KINDS = (TEXT, COMMENT, RAW, CDATA, DECL)
 
 
 class _NodeBuilder(HTMLParser):
-    def __init__(self, keep_tags: frozenset | None = None):
+    def __init__(self, keep_tags: frozenset | None = None, text_tags: frozenset | None = None):
         super().__init__(convert_charrefs=True)
         self.keep_tags = keep_tags
-        self.rows: list[tuple] = []
-        self.stack: list[tuple] = []  # open elements as ANCESTOR tuples
+        self.text_tags = text_tags
+        self.rows: list[list] = []
+        self.stack: list[tuple] = []  # open elements: number, tag, row if kept, visible pieces before it
+        self.pieces: list[str] = []  # the page's visible text
         self.open_counts: Counter = Counter()
         self.hidden_open = 0
         self.buf: list[str] = []
         self.next_no = 1
 
-    def _emit(self, kind, tag=None, cls=None, href=None, text=None) -> int:
+    def _emit(self, kind, tag=None, cls=None, href=None, text=None) -> list | None:
         no = self.next_no
         self.next_no += 1
+        if kind in VISIBLE_TEXT_KINDS:
+            self.pieces.append(text.strip())
         if kind == ELEMENT and self.keep_tags is not None and tag not in self.keep_tags:
-            return no
-        parent = self.stack[-1][0] if self.stack else 0
-        keep = self.keep_tags
-        anc = list(self.stack) if keep is None else [a for a in self.stack if a[1] in keep]
-        self.rows.append((no, parent, kind, tag, cls, href, text, anc))
-        return no
+            return None
+        row = [no, self.stack[-1][0] if self.stack else 0, kind, tag, cls, href, text, no]
+        self.rows.append(row)
+        return row
+
+    def _close(self) -> str:
+        """Close the innermost open element; its tag."""
+        _, tag, row, before = self.stack.pop()
+        self.open_counts[tag] -= 1
+        if tag in HIDDEN_TEXT_ELEMENTS:
+            self.hidden_open -= 1
+        if row is not None:
+            row[7] = self.next_no - 1
+            if self.text_tags is None or tag in self.text_tags:
+                start = "".join(self.pieces[before : before + TEXT_CHARS])  # no piece is empty
+                row[6] = start[:TEXT_CHARS] or None
+        return tag
+
+    def close(self):
+        super().close()
+        self._flush()
+        while self.stack:
+            self._close()
 
     def _flush(self):
         if self.buf:
@@ -98,10 +117,11 @@ class _NodeBuilder(HTMLParser):
         a = {}
         for k, v in attrs:
             a[k] = "" if v is None else v
-        no = self._emit(ELEMENT, tag, a.get("class"), a.get("href"))
+        no = self.next_no
+        row = self._emit(ELEMENT, tag, a.get("class"), a.get("href"))
         if tag in VOID_ELEMENTS and not self_closing:
             return
-        self.stack.append((no, tag, a.get("class"), a.get("href")))
+        self.stack.append((no, tag, row, len(self.pieces)))
         self.open_counts[tag] += 1
         if tag in HIDDEN_TEXT_ELEMENTS:
             self.hidden_open += 1
@@ -110,13 +130,8 @@ class _NodeBuilder(HTMLParser):
         self._flush()
         if self.open_counts[tag] <= 0:
             return
-        while self.stack:
-            _, t, _, _ = self.stack.pop()
-            self.open_counts[t] -= 1
-            if t in HIDDEN_TEXT_ELEMENTS:
-                self.hidden_open -= 1
-            if t == tag:
-                break
+        while self._close() != tag:
+            pass
 
     def handle_starttag(self, tag, attrs):
         self._start(tag, attrs, False)
@@ -160,23 +175,20 @@ class _NodeBuilder(HTMLParser):
             self._emit(DECL, text=data)
 
 
-def parse_nodes(html: str, keep_tags: frozenset | None = None) -> list[tuple]:
+def parse_nodes(html: str, keep_tags: frozenset | None = None, text_tags: frozenset | None = None) -> list[list]:
     """Node rows of one page (no page key); malformed markup is read leniently to its end.
 
     The first row is the page itself (node 0, kind ``page``).  With
-    ``keep_tags``, element rows and ancestor entries are limited to those
-    tags; node numbers and every node's parent number stay those of the full
-    tree.
+    ``keep_tags``, element rows are limited to those tags, and with
+    ``text_tags`` their text to these; numbers stay those of the full tree.
     """
-    b = _NodeBuilder(keep_tags)
-    b.rows.append((0, None, PAGE, None, None, None, None, []))
+    b = _NodeBuilder(keep_tags, text_tags)
     b.feed(html)
     b.close()
-    b._flush()
-    return b.rows
+    return [[0, None, PAGE, None, None, None, None, b.next_no - 1], *b.rows]
 
 
-def _node_batches(keys: list[str], text_col: str, arrow_schema, keep_tags):
+def _node_batches(keys: list[str], text_col: str, arrow_schema, keep_tags, text_tags):
     import pyarrow as pa
 
     def run(batches):
@@ -188,32 +200,26 @@ def _node_batches(keys: list[str], text_col: str, arrow_schema, keep_tags):
             for i, html in enumerate(batch.column(text_col).to_pylist()):
                 if html is None:
                     continue
-                rows = parse_nodes(html, keep_tags)
+                rows = parse_nodes(html, keep_tags, text_tags)
                 for k, kv in zip(keys, key_values):
                     data[k].extend([kv[i]] * len(rows))
-                for no, parent, kind, tag, cls, href, text, anc in rows:
-                    data["node_no"].append(no)
-                    data["parent_no"].append(parent)
-                    data["kind"].append(kind)
-                    data["tag"].append(tag)
-                    data["cls"].append(cls)
-                    data["href"].append(href)
-                    data["text"].append(text)
-                    data["ancestors"].append(anc)
+                for f, values in zip(NODE_FIELDS, zip(*rows, strict=True), strict=True):
+                    data[f.name].extend(values)
             yield pa.RecordBatch.from_pydict(data, schema=arrow_schema)
     return run
 
 
 def html_nodes(pages: DataFrame, keys: list[str], text_col: str = "html",
-               keep_tags: frozenset | None = None) -> DataFrame:
+               keep_tags: frozenset | None = None, text_tags: frozenset | None = None) -> DataFrame:
     """One row per node of every page; ``keys`` are carried onto each node.
 
     Pages are decoded where they sit (small inputs are first spread over the
     cores); a page with NULL markup yields nothing.  ``keep_tags`` limits the
-    element rows and ancestor lists to the tags the caller's rules read.
+    element rows, and ``text_tags`` those with text, to the tags the caller's
+    rules read.
     """
     schema = T.StructType([pages.schema[k] for k in keys] + NODE_FIELDS)
-    fn = _node_batches(list(keys), text_col, to_arrow_schema(schema), keep_tags)
+    fn = _node_batches(list(keys), text_col, to_arrow_schema(schema), keep_tags, text_tags)
     return spread(pages.select(*keys, text_col)).mapInArrow(fn, schema)
 
 
