@@ -2,14 +2,18 @@
 
 
 from wagelens.operators.cleaning import (
+    cleaning_losses,
+    cleaning_losses_job,
     coerce_key_value,
     drop_empty,
     drop_sparse_lead_row,
     named_wage_columns,
     normalize_rejections,
     normalize_table,
+    normalize_table_job,
 )
 from wagelens.sources.csv_files import body_cells, csv_body_cells
+from wagelens.sources.tables import Tables
 
 RAW = """blank,name,wage,note
 ,,,
@@ -82,3 +86,25 @@ def test_named_columns(spark):
     cells = spark.createDataFrame(rows, "file string, row_no long, col_no int, header string, cell string")
     got = [(r["file"], r["region"], r["avg_wage"]) for r in named_wage_columns(cells).collect()]
     assert got == [("w.xlsx", "Praha", "45000")]
+
+
+def test_every_dropped_row_has_a_reason(spark):
+    """Values are spelled in ways made up for the test."""
+    values = ["45000", " 4.5e4 ", "45 000", "45\u00a0000", "45,5", "1,000,5", "-", "NaN", None, ""]
+    rows = [("a", k, c, "h", v) for k, value in enumerate(values) for c, v in ((1, f"r{k}"), (2, value), (3, "x"))]
+    rows += [("a", 90, 1, "h", None), ("a", 90, 2, "h", "1"), ("a", 91, 2, "h", None), ("a", 91, 3, "h", "x")]
+    rows += [("b", 0, 0, "h", "one column"), ("c", 0, 0, "h", "x"), ("c", 0, 1, "h", "45 000")]
+    cells = spark.createDataFrame(rows, "file string, row_no long, col_no int, header string, cell string")
+    assert {r.file: tuple(r)[1:] for r in cleaning_losses(cells).collect()} == {"a": (12, 2, 2, 1, 7, 3), "c": (1, 0, 0, 0, 1, 1)}
+
+
+def test_losses_add_up_for_every_file(spark, sf001):
+    kept = {r["file"]: r["count"] for r in normalize_table_job(spark, sf001).groupBy("file").count().collect()}
+    losses = cleaning_losses_job(spark, sf001).collect()
+    assert all(r.total_rows == r.kept + r.no_label + r.no_value + r.not_numeric and r.respelled <= r.not_numeric for r in losses)
+    assert {r.file: r.kept for r in losses if r.kept} == kept
+
+
+def test_no_task_holds_a_whole_column(spark, sf001):
+    plan = drop_empty(Tables(spark, sf001).sheet_cells)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1 and "row_no" in plan.split("Window [")[1].split("\n")[0]

@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wagelens.functions.text import WS
 from wagelens.sources.csv_files import landed_csv_cells
 from wagelens.sources.tables import Tables
 
@@ -79,10 +80,10 @@ def label_value_columns(cells: DataFrame, keys: Sequence[str] = FILE) -> DataFra
     )
 
 
-def coerce_key_value(cells: DataFrame, keys: Sequence[str] = FILE) -> DataFrame:
-    """Label-value rows: first column as label, second as a plain number."""
+def label_value_texts(cells: DataFrame, keys: Sequence[str] = FILE) -> DataFrame:
+    """Every row's cells of the label and the value column as text, ``region`` and ``_v``."""
     k = list(keys)
-    wide = (
+    return (
         cells.join(label_value_columns(cells, k), k)
         .groupBy(*k, "row_no")
         .agg(
@@ -90,6 +91,12 @@ def coerce_key_value(cells: DataFrame, keys: Sequence[str] = FILE) -> DataFrame:
             F.max(F.when(F.col("col_no") == F.col("_c2"), F.col("cell"))).alias("_v"),
         )
     )
+
+
+def coerce_key_value(cells: DataFrame, keys: Sequence[str] = FILE) -> DataFrame:
+    """Label-value rows: first column as label, second as a plain number."""
+    k = list(keys)
+    wide = label_value_texts(cells, k)
     number = F.regexp_replace(F.col("_v"), r"^\s+|\s+$", "").cast("double")
     return wide.where(F.col("region").isNotNull() & F.col("_v").rlike(NUMBER_PATTERN)).select(
         *k, "row_no", "region", number.alias("value")
@@ -133,6 +140,27 @@ def normalize_rejections(cells: DataFrame, keys: Sequence[str] = FILE,
     )
 
 
+def cleaning_losses(trimmed: DataFrame, keys: Sequence[str] = FILE) -> DataFrame:
+    """Per file, the rows that coercion to label and value drops, each under one reason.
+
+    ``trimmed`` are cells after the empty and sparse-row steps.  ``total_rows`` is always the sum of ``kept``,
+    ``no_label``, ``no_value`` and ``not_numeric``.  ``respelled`` counts those of the last that only a number's
+    spelling costs: without white space and with a single comma as the decimal point they are plain numbers.
+    """
+    k = list(keys)
+    text = F.col("_v")
+    spelled = F.regexp_replace(text, rf"(?U){WS}", "")
+    point = F.when(F.length(spelled) - F.length(F.replace(spelled, F.lit(","))) == 1, F.replace(spelled, F.lit(","), F.lit("."))).otherwise(spelled)
+    labelled = F.col("region").isNotNull()
+    fate = (
+        F.when(~labelled, "no_label").when(text.isNull(), "no_value").when(text.rlike(NUMBER_PATTERN), "kept").otherwise("not_numeric")
+    )
+    rows = label_value_texts(trimmed, k).select(*k, fate.alias("fate"), point.rlike(NUMBER_PATTERN).alias("plain"))
+    counts = [F.count_if(F.col("fate") == name).alias(name) for name in ("kept", "no_label", "no_value", "not_numeric")]
+    respelled = F.count_if((F.col("fate") == "not_numeric") & F.col("plain")).alias("respelled")
+    return rows.groupBy(*k).agg(F.count("*").alias("total_rows"), *counts, respelled)
+
+
 def named_wage_columns(cells: DataFrame, year_header: str = "2026",
                        label_header: str = "Kraj", keys: Sequence[str] = FILE) -> DataFrame:
     """Region and one year's wage read by header name, as text."""
@@ -178,6 +206,11 @@ def normalize_table_job(spark: SparkSession, base: str) -> DataFrame:
     return normalize_table(cells)
 
 
+def cleaning_losses_job(spark: SparkSession, base: str) -> DataFrame:
+    cells = all_official_cells(Tables(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)
+    return cleaning_losses(drop_sparse_lead_row(drop_empty(cells)))
+
+
 def named_wage_columns_job(spark: SparkSession, base: str) -> DataFrame:
     return named_wage_columns(Tables(spark, base).sheet_cells)
 

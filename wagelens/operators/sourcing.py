@@ -88,31 +88,30 @@ class SourceChoice:
         # pages behind tier 3 are decoded once.
         self.candidates = dataset_candidates(stat_releases, url_templates).persist(StorageLevel.MEMORY_AND_DISK)
         landing = latest_landings(landed_files, urls=self.candidates)
-        c = self.candidates.join(landing, "url", "left").withColumn(
+        # Joins only carry the length of each body; the bodies themselves go straight to the decoder.
+        body_chars = F.length(F.regexp_replace(F.col("content").cast("string"), r"^\x{FEFF}", "")).alias("_chars")
+        c = self.candidates.join(landing.select("url", "http_status", body_chars), "url", "left").withColumn(
             "_ok", F.coalesce(F.col("http_status") == 200, F.lit(False))
         )
-        csv_files = (
-            c.where(F.col("_ok") & (F.col("reader") == "csv") & F.col("content").isNotNull())
-            .select(F.col("url").alias("file"), "content")
-            .dropDuplicates(["file"])
-        )
+        csv_urls = c.where(F.col("_ok") & (F.col("reader") == "csv") & F.col("_chars").isNotNull()).select("url")
+        csv_files = landing.join(csv_urls, "url", "left_semi").select(F.col("url").alias("file"), "content")
         self.csv_cells = csv_body_cells(csv_files, ["file"]).withColumn("reader", F.lit("csv"))
         excel_files = c.where(F.col("_ok") & (F.col("reader") == "excel")).select(F.col("url").alias("file")).distinct()
         excel_cells = sheet_cells.join(excel_files, "file", "left_semi").withColumn("reader", F.lit("excel"))
+        self.files = csv_files.select(F.lit("csv").alias("reader"), "file").union(excel_files.select(F.lit("excel"), "file"))
         self.cells = self.csv_cells.unionByName(excel_cells).persist(StorageLevel.MEMORY_AND_DISK)
         self.cleaned = normalize_table(self.cells, CELL_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
         usable = self.cleaned.select(F.col("reader"), F.col("file").alias("url")).distinct().withColumn(
             "_usable", F.lit(True)
         )
         records = self.cells.where(F.col("reader") == "csv").select(F.col("file").alias("url")).distinct().withColumn("_records", F.lit(True))
-        body_chars = F.length(F.regexp_replace(F.col("content").cast("string"), r"^\x{FEFF}", ""))
         scored = (
             c.join(usable, ["reader", "url"], "left")
             .join(records, "url", "left")
             .withColumn("_usable", F.col("_ok") & F.coalesce("_usable", F.lit(False)))
             .withColumn(
                 "_plausible",
-                F.col("_ok") & F.coalesce(body_chars > MIN_TIER2_CHARS, F.lit(False))
+                F.col("_ok") & F.coalesce(F.col("_chars") > MIN_TIER2_CHARS, F.lit(False))
                 & F.coalesce("_records", F.lit(False)),
             )
         )
