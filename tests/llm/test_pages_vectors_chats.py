@@ -40,13 +40,15 @@ def test_top_products_match_brute_force(spark):
     draw = np.random.default_rng(1)
     table = draw.normal(size=(300, 8)).round(2)
     table[100:160] = table[7]  # ties
-    rows = [(k, v.tolist(), "x") for k, v in enumerate(table)] + [(900, None, "x"), (950, [1.0, None], "x"), (1000, [float("nan")] * 8, "x")]
+    rows = [(k, v.tolist(), "x") for k, v in enumerate(table)] + [(900, None, "x"), (950, [1.0, None], "x"), (960, [2e7] + [0.0] * 7, "x"), (1000, [float("nan")] * 8, "x")]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, score string")
     found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in top_products(vectors, vectors.where("vec_id % 50 = 0")).collect()}
     whole = np.floor(table.astype(np.float32).astype(float) * 256).astype(int)
+    whole = np.r_[whole, [[2 * 10**7 * 256] + [0] * 7]]  # a finite component counts, however large
+    names = np.r_[np.arange(300), 960]
     for query in range(0, 300, 50):
-        scores = whole @ whole[query]
-        best = [i for i in np.lexsort((np.arange(300), -scores)) if i != query][:5]
+        scores = dict(zip(names.tolist(), (whole @ whole[query]).tolist(), strict=True))
+        best = sorted(scores.keys() - {query}, key=lambda i: (-scores[i], i))[:5]
         assert [found.pop((query, k + 1)) for k in range(5)] == [(i, scores[i]) for i in best]
     assert not found
     assert top_products(vectors.limit(3), vectors.limit(1)).count() == 2
@@ -81,6 +83,19 @@ def test_a_template_that_rewrites_history_is_detected():
     assert turn_spans([("user", "a"), ("assistant", "b")], numbered)[1] is None
 
 
+def test_long_conversations_are_treated_like_short_ones():
+    """Templates and turns are made up for the test."""
+    turns = [(("user", "assistant")[k % 2], f"text {k * k}") for k in range(240)]
+    numbered = lambda turns: "".join(f"{k}. {role}: {text};" for k, (role, text) in enumerate(turns))
+    counted = lambda turns: f"{len(turns) // 100}|{marked_turns(turns)}"  # changes its beginning at the 100th turn only
+    said = [text for role, text in turns if role == "assistant"]
+    for template, appends in ((numbered, False), (marked_turns, False), (marked_turns, True)):
+        whole, spans = text_spans(turns, "assistant", template, appends)
+        assert [whole[a:b] for a, b in spans] == said
+    assert turn_spans(turns, counted)[1] is None and turn_spans(turns[:99], counted)[1] is not None
+    assert turn_spans(turns, numbered, appends=True)[1] is None  # wrongly declared
+
+
 def test_conversations_are_ordered_and_null_texts_empty(spark):
     rows = [(1, 1, "assistant", "yes", "x"), (1, 0, "user", None, "x"), (2, 0, None, "alone", "x"), (None, 0, "assistant", "lost", "x")]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, formatted string")

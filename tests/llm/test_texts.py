@@ -5,7 +5,8 @@ import numpy as np
 from wagelens.llm.decontamination import clean_documents, with_leaks
 from wagelens.llm.jaccard_join import distinct_documents, near_duplicates
 from wagelens.llm.language import identify, known_language_documents, learn_profiles
-from wagelens.llm.minhash import near_copies, parities
+from wagelens.llm.minhash import near_copies
+from wagelens.llm.parities import parities
 from wagelens.llm.toxicity import civil_documents, fit, score
 
 NORTH = ("ka", "lo", "mi", "ren", "tu", "sa", "vor", "pel", "dun")

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 Turns = list[tuple[str, str]]
 Template = Callable[[Turns], str]
-WHOLE_PREFIXES = 64  # turns up to which each prefix is rendered whole
 
 START, STOP = "<|im_start|>", "<|im_end|>"
 ESCAPED = re.compile(r"\\(.)", re.DOTALL)
@@ -44,39 +43,37 @@ def read_marked_turns(formatted: str) -> Turns:
     return [(unescape(role), unescape(text)) for role, _, text in parts]
 
 
-def turn_spans(turns: Turns, template: Template) -> tuple[str, list[tuple[int, int]] | None]:
+def turn_spans(turns: Turns, template: Template, appends: bool = False) -> tuple[str, list[tuple[int, int]] | None]:
     """The formatted conversation and where each turn stands in it; no spans if the template rewrites history.
 
-    Beyond WHOLE_PREFIXES turns a turn's share is what it adds to its predecessor alone; the sum of all shares
-    must then equal the whole output, else every prefix is rendered whole.
+    Every prefix is rendered whole, which takes time by the square of the number of turns.  For a template declared
+    to write each turn whatever came before its predecessor (`appends`), a turn's share is what it adds to that one; if
+    the shares do not make up the whole output, the declaration is wrong and there are no spans.
     """
-    whole = template(turns)
-    if len(turns) > WHOLE_PREFIXES:
-        ends, at = [len(template(turns[:1]))], 0
-        shares = [template(turns[:1])]
-        for before, turn in zip(turns, turns[1:], strict=False):
-            one = template([before])
-            both = template([before, turn])
-            shares.append(both[len(one) :] if both.startswith(one) else "")
-            ends.append(ends[-1] + len(shares[-1]))
-        if "".join(shares) == whole:
-            return whole, list(zip([at, *ends], ends, strict=False))
-    spans, known = [], template([])
+    whole, spans = template(turns), []
+    known = "" if appends else template([])
     for n in range(1, len(turns) + 1):
-        now = template(turns[:n])
-        if not now.startswith(known):
+        if appends and n > 1:
+            before, now = template(turns[n - 2 : n - 1]), template(turns[n - 2 : n])
+        else:
+            before, now = known, template(turns[:n])
+        if not now.startswith(before):
+            return whole, None
+        begin = spans[-1][1] if spans else len(known)
+        spans.append((begin, begin + len(now) - len(before)))
+        if appends and whole[slice(*spans[-1])] != now[len(before) :]:
             return whole, None
-        spans.append((len(known), len(now)))
         known = now
-    return whole, spans
+    return whole, spans if not spans or spans[-1][1] == len(whole) else None
 
 
-def text_spans(turns: Turns, role: str, template: Template) -> tuple[str, list[tuple[int, int]] | None]:
+def text_spans(turns: Turns, role: str, template: Template, appends: bool = False) -> tuple[str, list[tuple[int, int]] | None]:
     """The formatted conversation and where the texts of one role stand in it, without the template's own signs.
 
-    What the template puts around a text shows when two texts without a common first and last letter are tried.
+    What the template puts around a text shows when two texts without a common first and last letter are tried in its
+    place.
     """
-    whole, spans = turn_spans(turns, template)
+    whole, spans = turn_spans(turns, template, appends)
     if spans is None:
         return whole, None
     frame: tuple[str, str] | None = None
@@ -86,19 +83,20 @@ def text_spans(turns: Turns, role: str, template: Template) -> tuple[str, list[t
             continue
         share = whole[begin:end]
         if frame is None or not (share.startswith(frame[0]) and share.endswith(frame[1])):
-            before = turns[:n][-WHOLE_PREFIXES:]
-            known = len(template(before))
+            before = turns[max(0, n - 1) : n] if appends else turns[:n]
+            known = len(template(before)) if before or not appends else 0
             tried = [template([*before, (role, probe)])[known:] for probe in ("a", "b")]
             frame = commonprefix(tried), commonprefix([t[::-1] for t in tried])[::-1]
         out.append((begin + len(frame[0]), end - len(frame[1])))
     return whole, out
 
 
-def format_conversations(turns: DataFrame, template: Template = marked_turns, learn_role: str = "assistant") -> DataFrame:
+def format_conversations(turns: DataFrame, template: Template = marked_turns, learn_role: str = "assistant", appends: bool = False) -> DataFrame:
     """One row per conversation: `formatted`, and `loss_spans` (start, end), the characters to learn from.
 
     Turns are taken by `turn`, equal ones by role and text; null roles and texts are empty, and null ids make one
-    conversation.  `loss_spans` is null where the template rewrites history.  Other columns are not read.
+    conversation.  `loss_spans` is null where the template rewrites history.  `appends` spares work on very long
+    conversations (see `turn_spans`).  Other columns are not read.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     whole = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
@@ -106,7 +104,7 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns, le
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [text_spans([(t["role"], t["text"]) for t in c], learn_role, template) for c in batch.column(1).to_pylist()]
+            found = [text_spans([(t["role"], t["text"]) for t in c], learn_role, template, appends) for c in batch.column(1).to_pylist()]
             spans = [s and [{"start": a, "end": b} for a, b in s] if s is not None else None for _, s in found]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([f for f, _ in found], pa.string()), pa.array(spans, kind)], names=["conv_id", "formatted", "loss_spans"])
 

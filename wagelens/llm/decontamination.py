@@ -28,6 +28,7 @@ SHORTEST = 24  # items below this length must be quoted whole and without edits
 UNSPACED = 0x0E00  # most scripts from here on write no blanks between words
 BITS = 22
 BENCHMARK_CHARS = 1_000_000  # benchmark text searched for at a time, which bounds what each task holds
+SEARCHED = 250_000  # bytes of documents searched at a time
 LEAKS = "array<struct<item_id: long, start: long, edits: int>>"
 
 
@@ -196,7 +197,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") ->
 
         def search(batches: Iterator[pa.RecordBatch], texts: list = texts) -> Iterator[pa.RecordBatch]:
             regions = Regions.cut(texts)
-            for batch in portions(batches, text_at):
+            for batch in portions(batches, text_at, SEARCHED):
                 new = _leaks(batch.column(text_at).fill_null("").to_pylist(), regions)
                 both = [[*(a or []), *b] for a, b in zip(batch.column(len(keep)).to_pylist(), new, strict=True)]
                 yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(both, kind)], names=batch.schema.names)

@@ -7,7 +7,8 @@ that many documents share last, so that popular passages rarely meet in a prefix
 
 Groups of copies are never expanded into all their pairs.  Equal sets are one node.  Nodes that share a prefix
 shingle are first compared with a few of them only; almost all near copies are connected after that.  What is left
-to compare are pairs with a common prefix shingle whose nodes are still in different groups.
+to compare are pairs with a common prefix shingle whose nodes are still in different groups, and whose parities (see
+`parities`) do not rule a link out.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from wagelens.llm.batches import portions
 from wagelens.llm.components import components
+from wagelens.llm.parities import alike, parities
 from wagelens.llm.storage import settle
 
 WORDS = 5  # in a shingle
@@ -29,6 +31,7 @@ PERCENT = 75  # similarity from which texts are linked
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 COMMON = 100_000  # most shared shingles, which the orders put last by frequency; any list gives the same links
 FILTER_BITS = 24
+COMPARED = 4_000_000  # bytes of sets unpacked at a time
 COUNTED = 8_000_000  # bytes of text among which a task looks for shared shingles
 HUBS = 4  # nodes that all others with a common prefix shingle are compared with first
 
@@ -123,7 +126,7 @@ def similar(one: np.ndarray, two: np.ndarray, common: Common) -> bool:
 
 
 def _described(texts: DataFrame) -> DataFrame:
-    """One row per text (id, node, n), and rows without a node for shingles frequent within a block of texts.
+    """One row per text (id, node, n, odd), and rows without a node for shingles frequent within a block of texts.
 
     A node is the identity of a set, so exact copies share it; texts without words have none.
     """
@@ -133,14 +136,16 @@ def _described(texts: DataFrame) -> DataFrame:
             sets = [s for part in portions([batch], 1) for s in shingle_sets(part.column(1).to_pylist())]
             nodes = pa.array([_digest(s) if len(s) else None for s in sets], pa.int64())
             sizes = pa.array([len(s) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), nodes, sizes, pa.nulls(len(sets), pa.int64())], names=names)
+            bits = iter(parities([s for s in sets if len(s)]))
+            odd = pa.array([next(bits) if len(s) else None for s in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), nodes, sizes, pa.nulls(len(sets), pa.int64()), odd], names=names)
             if sets:
                 found, counts = np.unique(np.concatenate(sets), return_counts=True)
                 found, counts = found[counts > 3].view(np.int64), counts[counts > 3]
-                yield pa.RecordBatch.from_arrays([pa.nulls(len(found), pa.int64()), pa.nulls(len(found), pa.int64()), pa.array(counts), pa.array(found)], names=names)
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(found), pa.int64()), pa.nulls(len(found), pa.int64()), pa.array(counts), pa.array(found), pa.nulls(len(found), pa.list_(pa.int64()))], names=names)
 
-    names = ["id", "node", "n", "shingle"]
-    return settle(texts.mapInArrow(describe, "id long, node long, n long, shingle long"))
+    names = ["id", "node", "n", "shingle", "odd"]
+    return settle(texts.mapInArrow(describe, "id long, node long, n long, shingle long, odd array<long>"))
 
 
 def _postings(texts: DataFrame, common: Common) -> DataFrame:
@@ -207,12 +212,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, owners: DataFrame, common: Com
     sets = _sets(texts, owners.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi"), common)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 2, COMPARED):
             one, two = ([np.frombuffer(s, np.uint64) for s in batch.column(k).to_pylist()] for k in (2, 3))
             yield batch.filter(pa.array([similar(x, y, common) for x, y in zip(one, two, strict=True)], pa.bool_())).select(["a", "b"])
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 2, COMPARED):
             one, two = ([np.frombuffer(s, np.uint64) for s in batch.column(k).to_pylist()] for k in (2, 3))
             sizes = (batch.column(k).to_pylist() for k in (4, 5))
             yield batch.filter(pa.array(list(map(promising, one, two, *sizes)), pa.bool_())).select(["a", "b"])
@@ -235,7 +240,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     described = _described(texts)
     texts = texts.where("id is not null")
-    owners = described.where("node is not null and id is not null").groupBy("node").agg(F.min("id").alias("id"))
+    owners = described.where("node is not null and id is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("odd").alias("odd"))
     counts = described.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n"))
     often = counts.orderBy(F.desc("n"), "shingle").limit(COMMON).toPandas()
     order = np.argsort(often["shingle"].to_numpy().view(np.uint64))
@@ -262,10 +267,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = shared.join(grouped.withColumnRenamed("id", "node"), "node", "left")
     placed = placed.select("shingle", "node", "n", "early", F.coalesce("component", "node").alias("part"))
     open_groups = placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    mixed = settle(placed.join(open_groups.where("low < high"), "shingle", "left_semi"))
+    mixed = settle(placed.join(open_groups.where("low < high"), "shingle", "left_semi").join(owners.select("node", "odd"), "node"))
     left, right = mixed.alias("l"), mixed.alias("r")
-    alike = f"l.early and l.n <= r.n and 100 * l.n >= {PERCENT} * r.n and (l.n < r.n or r.early and l.node < r.node)"
-    apart = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.part") != F.col("r.part")) & F.expr(alike))
+    linkable = f"l.early and l.n <= r.n and 100 * l.n >= {PERCENT} * r.n and (l.n < r.n or r.early and l.node < r.node) and {alike('l', 'r', PERCENT)}"
+    apart = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.part") != F.col("r.part")) & F.expr(linkable))
     apart = apart.selectExpr("l.node a", "r.node b", "l.n a_n", "r.n b_n").distinct()
     firsts = mixed.groupBy("node").agg(F.collect_list("shingle").alias("shingles"))
     apart = apart.join(firsts.toDF("a", "one"), "a").join(firsts.toDF("b", "two"), "b").withColumn("shared", F.size(F.array_intersect("one", "two")))

@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from wagelens.llm.batches import portions
 from wagelens.llm.components import components
 from wagelens.llm.jaccard_join import shingle_sets
+from wagelens.llm.parities import alike, parities
 from wagelens.llm.storage import settle
 
 PERCENT = 85  # similarity from which texts are linked
 BANDS = 10  # in each of the two collections
 MINHASHES = 2  # in a band
-PARITIES = 1024
 FILTER_BITS = 24
+COMPARED = 4_000_000  # bytes of sets unpacked at a time
 FACTORS = np.random.default_rng(13).integers(1 << 62, 1 << 63, size=2 * BANDS * MINHASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -53,24 +54,6 @@ def bands(sets: list[np.ndarray]) -> np.ndarray:
     return joined.view(np.int64)
 
 
-def parities(sets: list[np.ndarray]) -> list[list[int]]:
-    """For each set the bits on which an odd number of its shingles fall."""
-    found = []
-    for begin in range(0, len(sets), 1000):
-        some = sets[begin : begin + 1000]
-        at = np.concatenate(some) % np.uint64(PARITIES) + np.repeat(np.arange(len(some), dtype=np.uint64) * np.uint64(PARITIES), list(map(len, some)))
-        odd = np.bincount(at.astype(np.int64), minlength=PARITIES * len(some)) & 1
-        found += np.packbits(odd.astype(np.uint8).reshape(len(some), PARITIES), axis=1).view(np.int64).tolist()
-    return found
-
-
-def _alike(a: str, b: str) -> str:
-    """Whether two nodes, each with its `n` and `odd` bits, can be linked."""
-    differ = " + ".join(f"bit_count({a}.odd[{k}] ^ {b}.odd[{k}])" for k in range(PARITIES // 64))
-    sizes = f"100 * least({a}.n, {b}.n) >= {PERCENT} * greatest({a}.n, {b}.n)"
-    return f"{sizes} and {100 + PERCENT} * ({differ}) <= {100 - PERCENT} * ({a}.n + {b}.n)"
-
-
 def _described(texts: DataFrame) -> DataFrame:
     """(id, node, n, bands, odd) of every text; without words, all but id and n are null."""
 
@@ -115,7 +98,7 @@ def _central_pairs(entries: DataFrame, nodes: DataFrame) -> DataFrame:
     open_entries = entries.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), central).where("low < high")
     met = entries.join(open_entries, "key").where("part <> hub.part").groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b")).agg(F.count("*").alias("shared"))
     one, two = (nodes.select(F.col("node").alias(c), F.struct("n", "odd").alias(f"of_{c}")) for c in "ab")
-    return met.join(one, "a").join(two, "b").where(_alike("of_a", "of_b")).select("a", "b", "shared")
+    return met.join(one, "a").join(two, "b").where(alike("of_a", "of_b", PERCENT)).select("a", "b", "shared")
 
 
 def _other_pairs(entries: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -127,7 +110,7 @@ def _other_pairs(entries: DataFrame, nodes: DataFrame) -> DataFrame:
     apart = entries.join(open_keys, "key", "left_semi").select("node", "part").distinct()
     mixed = settle(nodes.join(apart, "node").select("node", "part", "n", "odd", F.posexplode(F.slice("bands", 1, BANDS)).alias("slot", "band")))
     one, two = mixed.alias("l"), mixed.alias("r")
-    return one.join(two, F.expr(f"l.slot = r.slot and l.band = r.band and l.part < r.part and {_alike('l', 'r')}")).selectExpr("l.node a", "r.node b").distinct()
+    return one.join(two, F.expr(f"l.slot = r.slot and l.band = r.band and l.part < r.part and {alike('l', 'r', PERCENT)}")).selectExpr("l.node a", "r.node b").distinct()
 
 
 def _sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -157,7 +140,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame:
     sets = settle(_sets(texts, nodes.select("node", "id").join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 2, COMPARED):
             one, two = ([np.frombuffer(s, np.uint64) for s in batch.column(k).to_pylist()] for k in (2, 3))
             either = [len(np.union1d(x, y)) for x, y in zip(one, two, strict=True)]
             linked = [100 * (len(x) + len(y) - u) >= PERCENT * u for x, y, u in zip(one, two, either, strict=True)]

@@ -92,7 +92,9 @@ def write_training_order(docs: DataFrame, folder: str, key: int = 0, tokenizer:
     """Write the shards to `folder`/shards and return where each sequence went.
 
     Columns: `place` in the training order, `shard`, `offset` in bytes, `doc_ids` and `crc` (CRC-32 of the record's
-    ids).  A record is the sequence's ids and a closing newline byte.  The same documents and key give the same order.
+    ids).  A record is the sequence's ids and a closing newline byte.  The key alone decides
+    where the n-th sequence goes; sequences are cut within scan tasks, so the same files, read in the same splits, give
+    the same shards.
     """
     spark = docs.sparkSession
     sequences(docs, tokenizer, length).write.option("compression", "zstd").parquet(f"{folder}/sequences")

@@ -28,7 +28,7 @@ def integer_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFra
     sound = F.col(id_col).isNotNull() & x.isNotNull() & F.forall(x, lambda v: v.isNotNull() & (F.abs(v) < float("inf")))
     once = vectors.where(sound).select(id_col, vector_col).distinct()
     whole = once.select(F.col(id_col).alias("id"), F.transform(x, lambda v: F.floor(v.cast("double") * 256)).alias("vector"))
-    return whole.withColumn("length2", F.aggregate("vector", F.lit(0).cast("long"), lambda a, v: a + v * v))
+    return whole.withColumn("length2", F.aggregate("vector", F.lit(0.0), lambda a, v: a + v.cast("double") * v))
 
 
 def _matrix(column: pa.ListArray, width: int) -> np.ndarray:
