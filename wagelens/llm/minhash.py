@@ -82,35 +82,33 @@ def _entries(nodes: DataFrame) -> DataFrame:
     return settle(kept.select(F.explode(keys).alias("key"), "node", "copies"))
 
 
-def _joined(entries: DataFrame, links: DataFrame | None) -> DataFrame:
-    """The entries with the group that each node is in so far, `part`."""
-    if links is None:
-        return entries.withColumn("part", F.col("node"))
-    return entries.join(components(links).withColumnRenamed("id", "node"), "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
+def _ordered(pairs: DataFrame, one: str, two: str) -> DataFrame:
+    """Distinct pairs with the smaller node as `a`."""
+    return pairs.select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).distinct()
 
 
 def _central_pairs(entries: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of a node and the central one of a shared entry, of different groups, with the number of entries.
+    """Pairs (a, b) of a node and the central one of a shared entry that can be linked.
 
     The text that others were made from tends to have most exact copies.
     """
-    central = F.max(F.struct("copies", "node", "part")).alias("hub")
-    open_entries = entries.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), central).where("low < high")
-    met = entries.join(open_entries, "key").where("part <> hub.part").groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b")).agg(F.count("*").alias("shared"))
+    central = entries.groupBy("key").agg(F.max(F.struct("copies", "node")).alias("hub"))
+    met = _ordered(entries.join(central, "key").where("node <> hub.node"), "node", "hub.node")
     one, two = (nodes.select(F.col("node").alias(c), F.struct("n", "odd").alias(f"of_{c}")) for c in "ab")
-    return met.join(one, "a").join(two, "b").where(alike("of_a", "of_b", PERCENT)).select("a", "b", "shared")
+    return met.join(one, "a").join(two, "b").where(alike("of_a", "of_b", PERCENT)).select("a", "b")
 
 
-def _other_pairs(entries: DataFrame, nodes: DataFrame) -> DataFrame:
+def _other_pairs(entries: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
     """All pairs of nodes that share an entry, are in different groups and can be linked.
 
     Nodes that share an entry share its first band, too, and have far fewer bands than entries.
     """
+    entries = entries.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn("part", F.coalesce("component", "node"))
     open_keys = entries.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     apart = entries.join(open_keys, "key", "left_semi").select("node", "part").distinct()
     mixed = settle(nodes.join(apart, "node").select("node", "part", "n", "odd", F.posexplode(F.slice("bands", 1, BANDS)).alias("slot", "band")))
     one, two = mixed.alias("l"), mixed.alias("r")
-    return one.join(two, F.expr(f"l.slot = r.slot and l.band = r.band and l.part < r.part and {alike('l', 'r', PERCENT)}")).selectExpr("l.node a", "r.node b").distinct()
+    return one.join(two, F.expr(f"l.slot = r.slot and l.band = r.band and l.part < r.part and {alike('l', 'r', PERCENT)}")).transform(_ordered, "l.node", "r.node")
 
 
 def _sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -164,17 +162,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     nodes = settle(named.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("n", "bands", "odd"))))
     entries = _entries(nodes)
 
-    central = settle(_central_pairs(_joined(entries, None), nodes))
-    done = settle(central.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
-    links = _linked(done, texts, nodes)
-    for remaining in (_central_pairs, _other_pairs):
-        pairs = settle(remaining(_joined(entries, links), nodes).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        compared = done.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        pairs = settle(pairs.join(compared, ["a", "b"], "left_anti"))
-        if not pairs.isEmpty():
-            links, done = links.union(_linked(pairs, texts, nodes)), compared.union(pairs)
-
-    located = described.join(components(links).withColumnRenamed("id", "node"), "node", "left").withColumn("part", F.coalesce("component", "node"))
+    compared = settle(_central_pairs(entries, nodes))
+    links = _linked(compared, texts, nodes)
+    groups = settle(components(links))
+    others = settle(_other_pairs(entries, nodes, groups).join(compared, ["a", "b"], "left_anti"))
+    if not others.isEmpty():
+        groups = settle(components(links.union(_linked(others, texts, nodes))))
+
+    located = described.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn("part", F.coalesce("component", "node"))
     smallest = located.where("part is not null and id is not null").groupBy("part").agg(F.min("id").alias("smallest"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("smallest", "id"))
     found = located.join(smallest, "part", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"))
