@@ -26,6 +26,16 @@ def test_hosts_are_split_and_judged(spark):
     assert judge(pages.limit(0)).count() == 0
 
 
+def test_joined_names_are_split_although_pages_use_them(spark):
+    """Names and texts are made up for the test."""
+    names = ["freecasino", "casinobonus", "freespam", "gardenbonus", "freegarden", "alphabet"]
+    urls = [f"http://{name}.example/{k}" for name in names for k in range(20)] + [f"http://casino.example/{k}" for k in range(20)]
+    text = "<p>a free garden and a bonus for all who learn the alphabet</p>"
+    pages = spark.createDataFrame([(k, u, text) for k, u in enumerate(urls)], "page_id long, url string, html string")
+    found = {(r.host.partition(".")[0], r.verdict) for r in judge(pages).collect()}
+    assert found == {*((n, "block") for n in ("freecasino", "casinobonus", "freespam", "casino")), *((n, "allow") for n in names[3:])}
+
+
 def test_rare_words_count_in_large_tables(spark):
     """The only page with `warez` stands among 55,000 other words, all made up."""
     words = ["q" + "".join("abcdefghij"[int(d)] for d in f"{k:05d}") for k in range(55_000)]

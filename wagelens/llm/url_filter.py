@@ -1,7 +1,7 @@
 """Allowing or blocking web pages by their address.
 
 Explicit rules come first.  For all other addresses, host names are split into words (`freebetsnow` into
-free, bets, now) by a Viterbi search under the word frequencies of the pages, and a multinomial naive Bayes
+free, bets, now) by a Viterbi search under the word frequencies of the pages' text, and a multinomial naive Bayes
 model scores the words of host and path.  It is taught by the addresses that hold a word of a short list,
 and learns from all pages which further words keep such company.
 
@@ -91,19 +91,18 @@ class Segmenter:
 
 
 def page_words(pages: DataFrame) -> DataFrame:
-    """How often each word stands in the pages' text and addresses."""
+    """How often each word stands in the pages' text; names in addresses don't count, as they may be run together."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tags = re.compile(r"<[^>]*>")
         for batch in batches:
             found: Counter[str] = Counter()
-            for url, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for html in batch.column(0).to_pylist():
                 found.update(LETTERS.findall(tags.sub(" ", html or "").lower()))
-                found.update(LETTERS.findall((url or "").lower()))
             kept = {w: n for w, n in found.items() if 1 < len(w) <= LONGEST}
             yield pa.RecordBatch.from_arrays([pa.array(kept.keys(), pa.string()), pa.array(kept.values(), pa.int64())], names=["word", "n"])
 
-    return pages.select("url", "html").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return pages.select("html").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _parts(url: str | None) -> set[str]:
