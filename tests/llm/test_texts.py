@@ -1,8 +1,9 @@
 import random
+import time
 
 import numpy as np
 
-from wagelens.llm.decontamination import clean_documents, with_leaks
+from wagelens.llm.decontamination import Regions, _leaks, clean_documents, with_leaks
 from wagelens.llm.jaccard_join import distinct_documents, near_duplicates
 from wagelens.llm.language import identify, known_language_documents, learn_profiles
 from wagelens.llm.minhash import near_copies
@@ -84,6 +85,28 @@ def test_short_items_are_found_as_whole_words(spark):
     assert found == {0: [], 1: [(1, 4, 0)], 2: [], 3: [], 4: [(2, 1, 0)]}
 
 
+def test_lines_to_fill_in_are_no_quotes():
+    """Exam questions with blank lines, made up for the test."""
+    lines = ("_" * 16, "_" * 200, "____ " * 20)
+    items = [(k, f"{sentence(15, k)} {lines[k % 3]} {sentence(15, 1000 + k)}") for k in range(300)] + [(900, "_ " * 40)]
+    regions = Regions.cut(items)
+    texts = ["_" * 1_000_000, "____ " * 50_000, sentence(40, 5000), items[7][1], items[8][1], f"so: {'_ ' * 40}", items[9][1]]
+    began = time.monotonic()
+    found = [[leak["item_id"] for leak in leaks] for text in texts for leaks in _leaks([text], regions)]
+    assert found == [[], [], [], [7], [8], [900], [9]]
+    assert time.monotonic() - began < 20
+
+
+def test_stages_keep_columns_named_like_their_own(spark):
+    names = ("score", "predicted", "lang_pred", "leaks", "column 1")
+    rows = [(k, sentence(40, k), "north", *(f"{name} {k}" for name in names)) for k in range(6)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", *names])
+    labels = spark.createDataFrame([(0, 0)], "doc_id long, toxic int")
+    benchmark = spark.createDataFrame([(1, sentence(30, 99))], "item_id long, text string")
+    for kept in (known_language_documents(docs), civil_documents(docs, labels), clean_documents(docs, benchmark)):
+        assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == rows
+
+
 def test_languages_of_unseen_texts(spark):
     rows = [(k, sentence(40, k, (NORTH, SOUTH)[k % 2]), ("north", "south")[k % 2], "x") for k in range(40)]
     odd = [(90, None, "north", "x"), (91, "", None, "x"), (92, "12 ... 34", "south", "x"), (None, sentence(9, 77), None, "x")]

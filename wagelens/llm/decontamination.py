@@ -5,7 +5,9 @@ every few characters, so that a quote of part of an item holds a whole region wh
 `m` characters shares at least `m - q + 1 - q * e` of its q-grams, and they lie near one diagonal (document
 position minus region position).  So documents are first searched for stretches holding enough benchmark
 q-grams at all, the shared q-grams there are counted in overlapping diagonal bands, and only bands that reach
-the bound are verified by an alignment within the band.  Items too short for that are looked up as they are.
+the bound are verified by an alignment within the band.  Q-grams that a region repeats, as in a line of underscores
+to fill in, are left out on both sides, and its bound is lowered by their number.  Items too short or too repetitive
+for all that are looked up as they are.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelens.llm.batches import portions
+from wagelens.llm.batches import numbered, portions
 
 Q = 8
 REGION = 96  # characters; shorter items are one region
@@ -72,6 +74,11 @@ def edits_within(region: np.ndarray, text: np.ndarray, most: int) -> tuple[int,
     return int(row.min()), int(row.argmin())
 
 
+def least_shared(length: np.ndarray) -> np.ndarray:
+    """Q-grams that a text within the edit budget shares with a region of a length."""
+    return np.maximum(1, length - Q + 1 - Q * (length * EDIT_RATE).astype(int))
+
+
 @dataclass
 class Regions:
     """Benchmark regions and the positions of their q-grams, sorted by hash."""
@@ -82,16 +89,16 @@ class Regions:
     region: np.ndarray  # region of each q-gram
     offset: np.ndarray  # its position there
     present: np.ndarray  # by the low bits of the hash, whether any q-gram has them
-    short: dict[int, dict[bytes, list[int]]]  # by length, the items of each text below SHORTEST
+    lengths: np.ndarray
+    needed: np.ndarray  # q-grams that a text within the edit budget shares with each region; 0: not searched for
+    short: dict[int, dict[bytes, list[int]]]  # by length, the items of each text that is looked up as it is
 
     @classmethod
     def cut(cls, benchmark: list[tuple[int, str]]) -> Regions:
         items, texts, short = [], [], {}
-        for item, text in benchmark:
-            points = _points(text.strip())
+        whole = [(item, _points(text.strip())) for item, text in benchmark]
+        for item, points in whole:
             if len(points) < SHORTEST:
-                if len(points):
-                    short.setdefault(len(points), {}).setdefault(points.tobytes(), []).append(item)
                 continue
             for size, step in ((REGION, REGION // 2), (QUOTE, STEP)):
                 last = max(0, len(points) - size)
@@ -104,13 +111,22 @@ class Regions:
         offset = np.concatenate([np.arange(len(g)) for g in grams])
         flat = np.concatenate(grams)
         order = np.argsort(flat, kind="stable")
+        flat, region, offset = flat[order], region[order], offset[order]
+        again = (flat[1:] == flat[:-1]) & (region[1:] == region[:-1])
+        repeated = (np.r_[False, again] | np.r_[again, False])[: len(flat)]
+        lengths = np.array([len(t) for t in texts], np.int64)
+        usual = least_shared(lengths)
+        needed = usual - np.bincount(region[repeated], minlength=len(texts))
+        needed[2 * needed < usual] = 0
+        kept = ~repeated & (needed[region] > 0)
+        flat, region, offset = flat[kept], region[kept], offset[kept]
+        searched = {items[r] for r in np.flatnonzero(needed).tolist()}
+        for item, points in whole:
+            if len(points) and item not in searched:
+                short.setdefault(len(points), {}).setdefault(points.tobytes(), []).append(item)
         present = np.zeros(1 << BITS, bool)
         present[(flat & np.uint64((1 << BITS) - 1)).astype(np.int64)] = True
-        return cls(np.array(items, np.int64), texts, flat[order], region[order], offset[order], present, short)
-
-    def bound(self, length: np.ndarray | int) -> np.ndarray:
-        """Shared q-grams that a text within the edit budget of a region must have."""
-        return np.maximum(1, length - Q + 1 - Q * (np.asarray(length) * EDIT_RATE).astype(int))
+        return cls(np.array(items, np.int64), texts, flat, region, offset, present, lengths, needed, short)
 
     def search_short(self, points: np.ndarray) -> list[tuple[int, int, int, int]]:
         """(position, item, 0, length) of every short item that stands in a block of texts, not within a longer word."""
@@ -127,16 +143,17 @@ class Regions:
         """(position, item, edits, length) of every region found in a block of texts."""
         if len(points) < Q or not self.texts:
             return []
-        lengths = np.array([len(t) for t in self.texts])
+        lengths = self.lengths
         hashes = _hashes(points)
         shared = self.present[(hashes & np.uint64((1 << BITS) - 1)).astype(np.int64)]
         total = np.r_[0, np.cumsum(shared)]
         cover = np.zeros(len(shared) + 1, np.int32)
-        for some in (lengths[lengths > QUOTE], lengths[lengths <= QUOTE]):
-            if some.size:
-                span = int(some.max() * (1 + EDIT_RATE)) + 1
+        for some in (lengths > QUOTE, lengths <= QUOTE):
+            some &= self.needed > 0
+            if some.any():
+                span = int(lengths[some].max() * (1 + EDIT_RATE)) + 1
                 ahead = np.minimum(np.arange(len(shared)) + span, len(shared))
-                full = np.flatnonzero(total[ahead] - total[:-1] >= self.bound(some).min())
+                full = np.flatnonzero(total[ahead] - total[:-1] >= self.needed[some].min())
                 np.add.at(cover, full, 1)
                 np.add.at(cover, ahead[full], -1)
         if not cover.any():
@@ -153,7 +170,7 @@ class Regions:
         for shift in (0, width // 2):  # overlapping bands: any run of diagonals within the budget lies in one whole
             key = region * (1 << 40) + (diagonal + shift) // width
             keys, counts = np.unique(key, return_counts=True)
-            for k in keys[counts >= self.bound(lengths[keys >> 40])].tolist():
+            for k in keys[counts >= self.needed[keys >> 40]].tolist():
                 r, start = k >> 40, (k & ((1 << 40) - 1)) * width - shift - REGION
                 begin = max(0, start - width)
                 hit = edits_within(self.texts[r], points[begin : start + 2 * width + lengths[r]], int(lengths[r] * EDIT_RATE))
@@ -180,7 +197,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") ->
     """Add `leaks`: the benchmark items that each document quotes, with the place and the edits of the closest quote.
 
     Any 55 characters of an item are found wherever they start, with up to two edits; the whole of an item of 24 to 54
-    characters with up to 6 % edits; a shorter item only as it stands, and not within a longer word.  Case and the
+    characters with up to 6 % edits; a shorter item only as it stands, and not within a longer word.  Stretches that
+    mostly repeat themselves, such as long lines of underscores, are no quotes unless they are the whole item.  Case and the
     kind of white space do not count as edits; places refer to the lower-case text.  Null and blank texts and items
     have no leaks.  Nothing is shuffled: benchmark text is held in each task, in portions of
     bounded size, with one pass over the documents for each portion.  A column `leaks` is replaced.
@@ -214,4 +232,5 @@ def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Keep the documents that quote no benchmark item."""
-    return with_leaks(docs, benchmark).where(F.size("leaks") == 0).select(*docs.columns)
+    rows, text = numbered(docs, "text")
+    return with_leaks(rows, benchmark, text).where(F.size("leaks") == 0).select(*rows.columns).toDF(*docs.columns)

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wagelens.llm.batches import numbered
+
 UNKNOWN = "und"
 PROFILE = 400  # n-grams in a profile
 GRAM_BITS = 21  # a code point
@@ -122,5 +124,6 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def known_language_documents(docs: DataFrame) -> DataFrame:
     """Keep the documents that read as one of the languages the `lang` column of all of them teaches."""
-    found = identify(docs, learn_profiles(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_SCORE)).select(*docs.columns)
+    rows, text = numbered(docs, "text")
+    found = identify(rows, learn_profiles(docs), text).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_SCORE))
+    return found.select(*rows.columns).toDF(*docs.columns)

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelens.llm.batches import numbered
+
 #: Letters that a sign is used for.
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
@@ -37,7 +39,6 @@ GAP = re.compile(r"[ .\-_*]")
 STRETCHED = re.compile(r"([^\W\d_])\1\1")
 
 TRAINING_ROWS = 40_000  # labelled rows that the model is fitted on, drawn by a hash of their id
-FEATURES = 50_000  # weighted words and word beginnings kept
 BEGINNINGS = (5, 7)
 TOXIC_FROM = 0.7
 
@@ -185,7 +186,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     totals = next(((r.clean, r.toxic) for r in sums.where("feature = ''").collect()), (0, 0))
     ratio = F.col("toxic") / (totals[1] + 1) / ((F.col("clean") + 0.5) / (totals[0] + 1))
     telling = sums.where("toxic > 1 and feature <> ''").withColumn("ratio", ratio).where("ratio > 2")
-    counts = {r.feature: (r.clean, r.toxic) for r in telling.orderBy(F.desc("ratio"), "feature").limit(FEATURES).collect()}
+    counts = {r.feature: (r.clean, r.toxic) for r in telling.orderBy("feature").collect()}
     sums.unpersist()
     model = ToxicityModel(CharacterModel(letter_triples(docs, text_col)), counts, totals)
 
@@ -230,4 +231,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def civil_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Keep the documents that are not predicted toxic."""
-    return score(docs, fit(docs, labels)).where("predicted = 0").select(*docs.columns)
+    rows, text = numbered(docs, "text")
+    return score(rows, fit(docs, labels), text).where("predicted = 0").select(*rows.columns).toDF(*docs.columns)
