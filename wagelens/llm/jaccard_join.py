@@ -3,7 +3,8 @@
 If two sets are similar enough, then under *any* order of all shingles their prefixes (the first quarter of
 each set) share a shingle.  Prefixes under a first order find candidates; a candidate pair must then also
 share prefix shingles under other orders before the sets themselves are compared.  All orders put shingles
-that many documents share last, so that popular passages rarely meet in a prefix.
+that many documents share last, so that popular passages rarely meet in a prefix.  How many share each is estimated
+from a table of fixed size, in which all shingles of all documents are counted by some bits of their hash.
 
 Groups of copies are never expanded into all their pairs.  Equal sets are one node.  Nodes that share a prefix
 shingle are first compared with a few of them only; almost all near copies are connected after that.  What is left
@@ -29,7 +30,7 @@ from wagelens.llm.storage import settle
 WORDS = 5  # in a shingle
 PERCENT = 75  # similarity from which texts are linked
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
-COMMON = 100_000  # most shared shingles, which the orders put last by frequency; any list gives the same links
+CELL_BITS, RANGES = 22, 256  # size of the table of frequencies, and the parts it is summed in; any gives the same links
 FILTER_BITS = 24
 COMPARED = 4_000_000  # bytes of sets unpacked at a time
 COUNTED = 8_000_000  # bytes of text among which a task looks for shared shingles
@@ -89,24 +90,24 @@ def _digest(shingles: np.ndarray) -> int:
     return xxh3_64_intdigest(shingles.tobytes()) >> 1
 
 
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64((1 << CELL_BITS) - 1)).astype(np.int64)
+
+
 @dataclass(frozen=True)
 class Common:
-    """Shared shingles in hash order, with the binary logarithm of how many documents hold each."""
+    """For each cell, eight times the binary logarithm of how often documents hold one of its shingles."""
 
-    shingles: np.ndarray
     levels: np.ndarray
 
     def level(self, shingles: np.ndarray) -> np.ndarray:
-        if not len(self.shingles):
-            return np.zeros(len(shingles), np.uint64)
-        at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
-        return np.where(self.shingles[at] == shingles, self.levels[at], 0).astype(np.uint64)
+        return self.levels[_cells(shingles)].astype(np.uint64)
 
 
 def prefix(shingles: np.ndarray, order: int, common: Common) -> np.ndarray:
     """The shingles of a set that come first under an order, in order, as many as a similar set cannot all lack."""
     size = len(shingles) - (PERCENT * len(shingles) + 99) // 100 + 1
-    ranks = _mix(shingles * np.uint64(order)) >> np.uint64(6) | common.level(shingles) << np.uint64(58)
+    ranks = _mix(shingles * np.uint64(order)) >> np.uint64(8) | common.level(shingles) << np.uint64(56)
     return shingles[np.argsort(ranks)[:size]]
 
 
@@ -126,26 +127,50 @@ def similar(one: np.ndarray, two: np.ndarray, common: Common) -> bool:
 
 
 def _described(texts: DataFrame) -> DataFrame:
-    """One row per text (id, node, n, odd), and rows without a node for shingles frequent within a block of texts.
+    """One row per text (id, node, n, odd), and each task's table of frequencies in packed parts (n is their number).
 
     A node is the identity of a set, so exact copies share it; texts without words have none.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(1 << CELL_BITS, np.uint32)
         for batch in portions(batches, 1, COUNTED):
             sets = [s for part in portions([batch], 1) for s in shingle_sets(part.column(1).to_pylist())]
-            nodes = pa.array([_digest(s) if len(s) else None for s in sets], pa.int64())
+            nodes = [_digest(s) if len(s) else None for s in sets]
             sizes = pa.array([len(s) for s in sets], pa.int64())
             bits = iter(parities([s for s in sets if len(s)]))
             odd = pa.array([next(bits) if len(s) else None for s in sets], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), nodes, sizes, pa.nulls(len(sets), pa.int64()), odd], names=names)
-            if sets:
-                found, counts = np.unique(np.concatenate(sets), return_counts=True)
-                found, counts = found[counts > 3].view(np.int64), counts[counts > 3]
-                yield pa.RecordBatch.from_arrays([pa.nulls(len(found), pa.int64()), pa.nulls(len(found), pa.int64()), pa.array(counts), pa.array(found), pa.nulls(len(found), pa.list_(pa.int64()))], names=names)
-
-    names = ["id", "node", "n", "shingle", "odd"]
-    return settle(texts.mapInArrow(describe, "id long, node long, n long, shingle long, odd array<long>"))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), sizes, odd, pa.nulls(len(sets), pa.binary())], names=names)
+            different = [*dict(zip(nodes, sets, strict=True)).values()]  # exact copies count once
+            if different:
+                held += np.bincount(_cells(np.concatenate(different)), minlength=len(held)).astype(np.uint32)
+        if held.any():
+            # The same byte of all numbers side by side packs best.
+            parts = [pa.compress(p.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True) for p in held.reshape(RANGES, -1)]
+            none = (pa.nulls(RANGES, kind) for kind in (pa.int64(), pa.int64(), pa.list_(pa.int64())))
+            yield pa.RecordBatch.from_arrays([next(none), next(none), pa.array(range(RANGES), pa.int64()), next(none), pa.array(parts, pa.binary())], names=names)
+
+    names = ["id", "node", "n", "odd", "held"]
+    return settle(texts.mapInArrow(describe, "id long, node long, n long, odd array<long>, held binary"))
+
+
+def _frequencies(described: DataFrame) -> Common:
+    """The sum of all tasks' tables, which is of fixed size."""
+    size = (1 << CELL_BITS) // RANGES
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, held in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                planes = np.frombuffer(pa.decompress(held, 4 * size, "zstd", asbytes=True), np.uint8).reshape(4, -1)
+                sums[part] = sums.get(part, 0) + np.ascontiguousarray(planes.T).view(np.uint32)[:, 0].astype(np.int64)
+        levels = [np.minimum(8 * np.log2(1 + n), 255).astype(np.uint8).tobytes() for n in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.int64()), pa.array(levels, pa.binary())], names=["part", "levels"])
+
+    levels = np.zeros((RANGES, size), np.uint8)
+    for row in described.where("held is not null").select("n", "held").repartition("n").mapInArrow(add, "part long, levels binary").collect():
+        levels[row.part] = np.frombuffer(row.levels, np.uint8)
+    return Common(levels.ravel())
 
 
 def _postings(texts: DataFrame, common: Common) -> DataFrame:
@@ -241,10 +266,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     described = _described(texts)
     texts = texts.where("id is not null")
     owners = described.where("node is not null and id is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("odd").alias("odd"))
-    counts = described.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n"))
-    often = counts.orderBy(F.desc("n"), "shingle").limit(COMMON).toPandas()
-    order = np.argsort(often["shingle"].to_numpy().view(np.uint64))
-    common = Common(often["shingle"].to_numpy().view(np.uint64)[order], np.log2(often["n"].to_numpy(float)[order]).astype(np.uint8))
+    common = _frequencies(described)
 
     group = Window.partitionBy("shingle")
     by_size = group.orderBy("n", "node")
@@ -277,7 +299,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     more = _verified(_strong(apart), texts, owners, common)
 
     joined = components(links.union(more)) if not more.isEmpty() else grouped
-    located = described.where("shingle is null").join(joined.withColumnRenamed("id", "node"), "node", "left")
+    located = described.where("held is null").drop("held").join(joined.withColumnRenamed("id", "node"), "node", "left")
     located = located.withColumn("part", F.coalesce("component", "node"))
     smallest = located.where("part is not null and id is not null").groupBy("part").agg(F.min("id").alias("smallest"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("smallest", "id"))
