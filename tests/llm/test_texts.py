@@ -134,6 +134,20 @@ def test_disguised_insults_are_restored(spark):
     assert sorted(r.doc_id for r in civil_documents(docs, labels).dropna(subset=["doc_id"]).collect()) == [k for k in range(200) if k % 4]
 
 
+def test_several_words_of_one_family_tell_more_than_one(spark):
+    """The rude word, its many endings and the documents are made up for the test."""
+
+    def text(k, rude):
+        return f"{sentence(40, k)} {' '.join('grobu' + ''.join(random.Random(100 * k + i).choices(NORTH, k=3)) for i in range(rude))}"
+
+    rows = [(k, text(k, 4 if k % 5 == 0 else k % 2)) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(400)], "doc_id long, toxic int")
+    model = fit(docs, labels)
+    found = [[model.score(text(k, rude)) >= 0.7 for k in range(1000, 1050)] for rude in (0, 1, 4)]
+    assert not any(found[0] + found[1]) and sum(found[2]) >= 45
+
+
 def test_documents_without_labels_teach_the_letters(spark):
     docs = spark.createDataFrame([(1, "one two"), (2, "one six"), (3, "Xyq"), (4, "xyq, xyq"), (5, None)], "doc_id long, text string")
     logs = fit(docs, spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int")).characters.logs

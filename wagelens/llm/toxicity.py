@@ -3,7 +3,8 @@
 Writers hide insults with look-alike signs (1d10t), spaces or dots between letters, and repeated letters.
 Such a spelling is read as a noisy channel: every sign could stand for several letters or for nothing, and a
 Viterbi search finds the restored word that a character model of the corpus finds most likely.  The restored
-text is scored by words and word beginnings that the labels mark as toxic.
+text is scored by words and word beginnings that the labels mark as toxic, and by families: several different words
+of one text with the same beginning, which tell more than one such word that stands there by chance.
 """
 
 from __future__ import annotations
@@ -40,7 +41,10 @@ STRETCHED = re.compile(r"([^\W\d_])\1\1")
 
 TRAINING_ROWS = 40_000  # labelled rows that the model is fitted on, drawn by a hash of their id
 BEGINNINGS = (5, 7)
+FAMILIES, SEVERAL = (3, 4, 5, 7), 4  # letters that words of a family share; larger families all count as this size
 TOXIC_FROM = 0.7
+EVIDENCE = 6  # numbers that a text is judged by
+NOTHING = (0.0, [])  # what most words tell
 
 
 class CharacterModel:
@@ -115,6 +119,15 @@ def features(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in BEGINNINGS if len(word) > n)]
 
 
+def beginnings(word: str) -> list[str]:
+    return [word[:n] for n in FAMILIES if len(word) > n]
+
+
+def families(held: Counter[str]) -> list[str]:
+    """Marks of the beginnings that several words share: `abc*2` and `abc*3` if three do."""
+    return [f"{begin}*{size}" for begin, n in held.items() for size in range(2, min(n, SEVERAL) + 1)]
+
+
 @dataclass
 class ToxicityModel:
     """`counts`: for each telling word or beginning, the clean and toxic training documents that hold it."""
@@ -122,28 +135,39 @@ class ToxicityModel:
     characters: CharacterModel
     counts: dict[str, tuple[int, int]]
     totals: tuple[int, int]
-    slopes: list[float] = field(default_factory=lambda: [0.0] * 4)
-    known: dict[str, float] = field(default_factory=dict)
+    slopes: list[float] = field(default_factory=lambda: [0.0] * EVIDENCE)
+    known: dict[str, tuple[float, list[str]]] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        self.telling = {f.partition("*")[0] for f in self.counts if f[-1:].isdigit()}
+
+    def ratio(self, feature: str, label: int | None = None) -> float:
+        """Log ratio of toxic to clean use of a telling feature; a training document's own use is taken out."""
+        clean, toxic = self.counts.get(feature, (0, 0))
+        clean, toxic = max(0, clean - (label == 0)), max(0, toxic - (label == 1))
+        return max(0.0, math.log((toxic + 0.1) / (self.totals[1] + 1) / ((clean + 0.5) / (self.totals[0] + 1))))
 
     def weight(self, word: str, label: int | None = None) -> float:
-        """Log ratio of toxic to clean use, of the word or its clearest beginning; a training document's own use is taken out."""
+        """The ratio of the word or its clearest beginning."""
         spellings = [word, self.characters.restore(word)] if STRETCHED.search(word) else [word]
-        best = 0.0
-        for feature in (f for w in spellings for f in features(w)):
-            if feature in self.counts:
-                clean, toxic = self.counts[feature]
-                clean, toxic = max(0, clean - (label == 0)), max(0, toxic - (label == 1))
-                best = max(best, math.log((toxic + 0.1) / (self.totals[1] + 1) / ((clean + 0.5) / (self.totals[0] + 1))))
-        return best
+        telling = [f for w in spellings for f in features(w) if f in self.counts]
+        return max((self.ratio(f, label) for f in telling), default=0.0)
 
     def evidence(self, text: str | None, label: int | None = None) -> list[float]:
-        """A constant, the evidence of all distinct words, that of the clearest, and the number of words."""
+        """A constant, the number of words, then the sum and the clearest of the evidence of words and of families."""
         words, known = self.characters.words(text or ""), self.known
         if len(known) > 200_000:
             known.clear()
-        known.update((w, self.weight(w)) for w in words if w not in known)
-        found = [known[w] if label is None else self.weight(w, label) for w in words if known[w]]
-        return [1.0, math.log1p(math.fsum(found)), max(found, default=0.0), math.log1p(len(words))]
+        for word in words:
+            if word not in known:
+                found = self.weight(word), [b for b in beginnings(word) if b in self.telling]
+                known[word] = found if any(found) else NOTHING
+        clear = [(w, *known[w]) for w in words if known[w] is not NOTHING]
+        single = [weight if label is None else self.weight(w, label) for w, weight, _ in clear if weight]
+        held = Counter(b for _, _, shared in clear for b in shared)
+        joint = [self.ratio(f, label) for f in families(held) if f in self.counts]
+        sums = [x for found in (single, joint) for x in (math.log1p(math.fsum(found)), max(found, default=0.0))]
+        return [1.0, math.log1p(len(words)), *sums]
 
     def score(self, text: str | None) -> float:
         total = math.fsum(a * b for a, b in zip(self.slopes, self.evidence(text), strict=True))
@@ -175,7 +199,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         for batch in batches:
             found = (Counter(), Counter())
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                found[toxic].update({f for word in set(WORD.findall(text.lower())) for f in features(word)})
+                words = set(WORD.findall(text.lower()))
+                found[toxic].update({f for word in words for f in features(word)})
+                found[toxic].update(families(Counter(b for word in words for b in beginnings(word))))
                 found[toxic][""] += 1
             names = sorted(found[0].keys() | found[1].keys())
             columns = [pa.array(names, pa.string()), *(pa.array([c[f] for f in names], pa.int64()) for c in found)]
@@ -193,13 +219,14 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
-            found = np.array([model.evidence(text, toxic) for text, toxic in pairs]).reshape(-1, 4)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, found.T[1:].copy()), batch.column(1)], names=["a", "b", "c", "toxic"])
+            found = np.array([model.evidence(text, toxic) for text, toxic in pairs]).reshape(-1, EVIDENCE)
+            columns = [pa.FixedSizeListArray.from_arrays(found.ravel(), EVIDENCE).cast(pa.list_(pa.float64())), batch.column(1)]
+            yield pa.RecordBatch.from_arrays(columns, names=["evidence", "toxic"])
 
-    seen = rows.mapInArrow(weigh, "a double, b double, c double, toxic int").collect()
+    seen = rows.mapInArrow(weigh, "evidence array<double>, toxic int").collect()
     if seen:
-        table = np.array(sorted(map(tuple, seen)), float)
-        model.slopes = _logistic(np.c_[np.ones(len(table)), table[:, :3]], table[:, 3])
+        table = np.array(sorted((*r.evidence, r.toxic) for r in seen), float)
+        model.slopes = _logistic(table[:, :-1], table[:, -1])
     return model
 
 
