@@ -7,6 +7,7 @@ import pytest
 from wagelens.operators.offers import top_regions_by_salary
 from wagelens.operators.paygap import (
     EmptyBenchmarkError,
+    constraint_violations,
     national_wage,
     pay_gap_national,
     pay_gap_regional,
@@ -80,3 +81,17 @@ def test_extremes_follow_comparison_order(spark, listings):
     cmp = pay_gap_national(listings, 40000.0)
     r = wage_extremes(cmp).collect()[0]
     assert (r["min_wage"], r["max_wage"], r["min_region"], r["max_region"]) == (40000, 40000, "Praha", "Praha")
+
+
+def test_violations_of_each_rule(spark, listings):
+    good = pay_gap_national(listings, 40000.0)
+    comparison = good.union(good.where("region = 'Praha'")).union(
+        good.where("region = 'Zlín'").selectExpr("null", "avg_offer", "median_offer", "min_offer", "max_offer", "offers",
+                                                 "100000000.0", "pay_gap", "-1000.0"))
+    for table, rows in ((comparison, [1, 2, 1, 1]), (good, [0] * 4), (good.limit(0), [0] * 4)):
+        found = {(r["table_name"], r["rule"], r["column_name"]): r["violations"] for r in constraint_violations(listings, table).collect()}
+        assert len(found) == 9
+        assert found["job_listings", "not_null", "region"] == found["job_listings", "not_null", "salary_offer"] == 1
+        broken = [("not_null", "region"), ("unique", "region"), ("decimal_range", "avg_wage"), ("decimal_range", "pay_gap_pct")]
+        assert [found["wages_comparison", *rule] for rule in broken] == rows
+        assert sum(found.values()) == 2 + sum(rows)

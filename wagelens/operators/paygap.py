@@ -256,19 +256,15 @@ def constraint_violations(listings: DataFrame, comparison: DataFrame) -> DataFra
     ).unpivot([], ["region", "salary_offer"], "column_name", "violations").select(
         F.lit("job_listings").alias("table_name"), F.lit("not_null").alias("rule"), "column_name", "violations"
     )
-    dec_cols = list(DECIMAL_LIMITS)
-    cmp = comparison.agg(
-        F.count_if(F.col("region").isNull()).alias("not_null|region"),
-        *[F.count_if(decimal_out_of_range(c)).alias(f"decimal_range|{c}") for c in dec_cols],
-    )
-    cmp_rows = cmp.unpivot([], cmp.columns, "k", "violations")
-    dup = (
-        comparison.where(F.col("region").isNotNull())
-        .groupBy("region").agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long").alias("violations"))
-        .select(F.lit("unique|region").alias("k"), "violations")
-    )
-    wc = cmp_rows.unionByName(dup).select(
+    # Counted per region first, so that the comparison is computed once for all its rules.
+    rules = {
+        "not_null|region": F.when(F.col("region").isNull(), F.count(F.lit(1))),
+        "unique|region": F.when(F.col("region").isNotNull() & (F.count(F.lit(1)) > 1), F.count(F.lit(1))),
+        **{f"decimal_range|{c}": F.count_if(decimal_out_of_range(c)) for c in DECIMAL_LIMITS},
+    }
+    per_region = comparison.groupBy("region").agg(*[n.alias(k) for k, n in rules.items()])
+    found = per_region.agg(*[F.coalesce(F.sum(f"`{k}`"), F.lit(0)).alias(k) for k in rules])
+    wc = found.unpivot([], found.columns, "k", "violations").select(
         F.lit("wages_comparison").alias("table_name"),
         F.split_part("k", F.lit("|"), F.lit(1)).alias("rule"),
         F.split_part("k", F.lit("|"), F.lit(2)).alias("column_name"),
