@@ -45,16 +45,18 @@ def comparison_batch(comparison: DataFrame) -> DataFrame:
 
 def validate_comparison(comparison: DataFrame) -> None:
     """Raise ``ConstraintError`` when the batch cannot be published."""
-    per_region = comparison.groupBy("region").agg(F.count(F.lit(1)).alias("n"))
-    checks = comparison.agg(
-        F.count_if(F.col("region").isNull()).alias("null_region"),
+    per_region = comparison.groupBy("region").agg(
+        F.count(F.lit(1)).alias("n"),
         F.count_if(F.greatest(*[decimal_out_of_range(c) for c in DECIMAL_LIMITS])).alias("out_of_range"),
         F.count_if(F.col("offers") > INT_MAX).alias("offers_too_large"),
+    )
+    checks = per_region.agg(
+        F.sum(F.when(F.col("region").isNull(), F.col("n"))).alias("null_region"),
+        F.sum("out_of_range").alias("out_of_range"),
+        F.sum("offers_too_large").alias("offers_too_large"),
+        F.count_if((F.col("n") > 1) & F.col("region").isNotNull()).alias("repeated_region"),
     ).first()
-    repeated = per_region.where((F.col("n") > 1) & F.col("region").isNotNull()).count()
     problems = {k: v for k, v in checks.asDict().items() if v}
-    if repeated:
-        problems["repeated_region"] = repeated
     if problems:
         raise ConstraintError(f"comparison batch breaks published constraints: {problems}")
 
