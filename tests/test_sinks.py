@@ -36,6 +36,21 @@ def test_csv_round_trip(spark, scratch_dir):
     assert again.count() == 1
 
 
+def test_csv_is_read_back_by_many_tasks(spark, scratch_dir):
+    """Offers made up for the test; line breaks and quotes inside titles fall on all places of the file's splits."""
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        for titles in (['Kuchař, "šéf"', " a\rb ", "", None], ['one\n"two",\r\n\n"', "\n", '"', "plain", "", None, "\r"]):
+            rows = [("Praha", k, titles[k % len(titles)], "a.cz", 1, dt.datetime(2026, 1, 2, 3, 4, 5, k)) for k in range(1000)]
+            path = os.path.join(scratch_dir, f"{len(titles)}.csv")
+            back = listings_csv_export(spark, spark.createDataFrame(rows, JOB_LISTINGS), path)
+            assert back.rdd.getNumPartitions() > 5
+            assert sorted(map(tuple, back.collect()), key=_key) == sorted(rows, key=_key)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_store_versions(spark, scratch_dir):
     store = TableStore(spark, os.path.join(scratch_dir, "store"))
     assert store.read("t") is None
