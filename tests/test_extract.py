@@ -144,3 +144,17 @@ def test_unclosed_tags_cost_no_more_than_closed_ones():
     assert size(4000) < 2.2 * size(2000)
     outer = parse_nodes('<div class="job"><a class="title">Cook <b>45 000 Kč' * 100)[1]
     assert outer[7] == 500 and outer[6] == ("Cook45 000 Kč" * 20)[:200]
+
+
+def test_decoded_rows_are_passed_on_in_small_batches():
+    import pyarrow as pa
+
+    from wagelens.sources.html_nodes import decoded_rows
+
+    pages = pa.record_batch({"page_id": range(5000), "html": ["<p>" + "a<br>" * 200 + "</p>", None] * 2500})
+    schema = pa.schema({"page_id": pa.int64(), "piece": pa.string()})
+    cut = decoded_rows(["page_id"], "html", schema, lambda html: [(piece,) for piece in html.split("<br>")])
+    found = [*cut([pages])]
+    assert max(batch.num_rows for batch in found) < 250_000
+    assert sum(batch.num_rows for batch in found) == 2500 * 201
+    assert pa.Table.from_batches(found)["page_id"].unique().to_pylist() == [*range(0, 5000, 2)]
