@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from wagelens.operators import history
 from wagelens.operators.history import national_wage_series, pay_gap_as_of
 from wagelens.schemas import JOB_LISTINGS, OFFICIAL_WAGES, STAT_RELEASES
 
@@ -49,6 +50,17 @@ def test_each_offer_meets_the_wage_known_when_it_was_loaded(spark, offers):
     }
 
 
+def test_an_offer_meets_few_releases_of_a_busy_month(spark, monkeypatch):
+    met = []
+    monkeypatch.setattr(history, "bounded_broadcast", lambda df: met.append(df) or df)
+    times = [day(1, 1) + dt.timedelta(hours=k) for k in range(700)]
+    known = releases(spark, enumerate(times), "wages_by_region")
+    paid = wages(spark, [(k, "Brno", float(k)) for k in range(700)], "wages_by_region")
+    loaded = spark.createDataFrame([("Brno", 1000, None, "p.cz", 1, t + dt.timedelta(minutes=59)) for t in times], JOB_LISTINGS)
+    assert found(pay_gap_as_of(loaded, paid, known)) == {("Brno", 1): (700, 700, 1000.0, 349.5, 650.5)}
+    assert met[0].groupBy("region", met[0].columns[1]).count().agg({"count": "max"}).first()[0] <= 3
+
+
 def test_a_later_release_leaves_earlier_months_alone(spark, offers):
     one = releases(spark, [(1, day(1, 6))], "wages_by_region")
     two = releases(spark, [(1, day(1, 6)), (2, day(3, 1))], "wages_by_region")

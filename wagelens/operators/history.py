@@ -40,23 +40,40 @@ def wage_validity(official_wages: DataFrame, stat_releases: DataFrame) -> DataFr
     return spans.where("until is null or since < until")
 
 
+def _second(time) -> F.Column:
+    """A time's second since 1970, as its calendar and clock show it."""
+    return F.unix_date(F.to_date(time)) * F.lit(86400).cast("long") + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+
+
+def _slot(time, first: int, width: int) -> F.Column:
+    return F.floor((_second(time) - first) / width)
+
+
+def spans_by_slot(spans: DataFrame, first: int, last: int, width: int) -> DataFrame:
+    """The spans of ``wage_validity`` once for each ``slot`` of ``width`` seconds between two times that they touch."""
+    start, end = F.greatest(_slot("since", first, width), F.lit(0)), F.least(_slot("until", first, width), F.lit((last - first) // width))
+    slots = F.explode(F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<long>")))
+    return spans.select("region", slots.alias("slot"), "since", "until", "wage")
+
+
 def pay_gap_as_of(listings: DataFrame, official_wages: DataFrame, stat_releases: DataFrame) -> DataFrame:
     """Offers per region and month against the official wage already published when each was loaded.
 
-    A later release therefore never changes an earlier month.  The spans in which a wage was in force are cut at the
-    ends of months, so that an offer only meets those of its own region and month: an equality join with one or a few
-    matches, in which a region of any size can be spread over many tasks.
+    A later release therefore never changes an earlier month.  The spans in which a wage was in force are cut into
+    equal slots of time, as many as a region has spans, so that an offer only meets those of its own region and slot:
+    an equality join with one or a few matches, however many releases a month has, in which a region of any size can
+    be spread over many tasks.
     """
     offers = listings.where(F.col("region").isNotNull() & F.col("salary_offer").isNotNull()).select(
         "region", "scraped_at", F.trunc("scraped_at", "month").alias("month"), F.col("salary_offer").cast("long").alias("salary")
     )
-    first, last = offers.agg(F.min("month"), F.max("month")).first()
-    start = F.greatest(F.trunc("since", "month"), F.lit(first).cast("date"))
-    end = F.least(F.trunc(F.coalesce("until", F.lit(last).cast("timestamp_ntz")), "month"), F.lit(last).cast("date"))
-    months = F.explode(F.when(start <= end, F.sequence(start, end, F.expr("interval 1 month"))).otherwise(F.array().cast("array<date>")))
-    by_month = wage_validity(official_wages, stat_releases).select("region", months.alias("month"), "since", "until", "wage")
-    o, w = offers.alias("o"), bounded_broadcast(by_month).alias("w")
-    in_force = F.expr("o.region = w.region and o.month = w.month and w.since <= o.scraped_at and (w.until is null or o.scraped_at < w.until)")
+    spans = wage_validity(official_wages, stat_releases)
+    first, last = (0 if t is None else t for t in offers.agg(F.min(_second("scraped_at")), F.max(_second("scraped_at"))).first())
+    most = spans.groupBy("region").count().agg(F.max("count")).first()[0] or 1
+    width = (last - first) // most + 1
+    o = offers.withColumn("slot", _slot("scraped_at", first, width)).alias("o")
+    w = bounded_broadcast(spans_by_slot(spans, first, last, width)).alias("w")
+    in_force = F.expr("o.region = w.region and o.slot = w.slot and w.since <= o.scraped_at and (w.until is null or o.scraped_at < w.until)")
     paid = F.when(F.col("wage").isNotNull(), F.col("salary"))
     return (
         o.join(w, in_force, "left")
