@@ -123,3 +123,12 @@ def test_page_rules_run_no_python_besides_the_decoder(spark):
     for extractor in (offers_by_anchor, offers_by_card):
         plan = _plan(extractor(nodes))
         assert "ArrowEval" not in plan and "BatchEvalPython" not in plan
+
+
+def test_repeats_are_looked_for_in_small_parts(spark, monkeypatch, capsys):
+    monkeypatch.setattr(offers, "ROWS_PER_TASK", 100, raising=False)
+    listings = spark.range(1000).selectExpr("if(id < 500, null, id) region", "'a.cz' source")
+    report = offers.duplicate_offer_report(listings)
+    assert [tuple(r) for r in report.collect()] == [("a.cz", 1000, 501, 499)]
+    report.explain()
+    assert "12), REPARTITION_BY_NUM" in capsys.readouterr().out
