@@ -87,3 +87,22 @@ def test_csv_parts_keep_the_order(spark, scratch_dir):
     with open(path, encoding="utf-8") as fh:
         assert fh.read() == "id\n"
     assert os.listdir(scratch_dir) in (["ordered.csv"], ["ordered.csv", ".ordered.csv.crc"], [".ordered.csv.crc", "ordered.csv"])
+
+
+def test_cells_of_many_csv_bodies_are_passed_on_in_small_batches(spark, monkeypatch):
+    """CSV bodies made up for the test."""
+    import pyarrow as pa
+
+    from wagelens.sources import csv_files
+
+    class Caught:
+        def mapInArrow(self, fn, schema):
+            return fn
+
+    monkeypatch.setattr(csv_files, "spread", lambda df: Caught())
+    decode = csv_files.csv_body_cells(spark.createDataFrame([], "file string, content binary"), ["file"])
+    bodies = pa.record_batch({"file": [str(k) for k in range(3000)], "content": [b"region,value\n" + b"Brno,NA\n" * 100] * 3000})
+    found = [*decode([bodies])]
+    assert max(batch.num_rows for batch in found) < 300_000
+    assert sum(batch.num_rows for batch in found) == 3000 * 200
+    assert found[-1].to_pylist()[-1] == {"file": "2999", "row_no": 99, "col_no": 1, "header": "value", "cell": None}
