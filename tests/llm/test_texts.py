@@ -1,5 +1,6 @@
 import random
 import time
+import tracemalloc
 
 import numpy as np
 
@@ -97,6 +98,21 @@ def test_lines_to_fill_in_are_no_quotes():
     assert time.monotonic() - began < 20
 
 
+def test_memory_is_bounded_where_texts_repeat_what_many_items_share():
+    """Exam questions that all end alike, made up for the test."""
+    phrase = "which of these is true? "
+    regions = Regions.cut([(k, f"{sentence(12, k)} {phrase}{sentence(12, 1000 + k)}") for k in range(200)])
+    quote = f"{sentence(12, 7)} {phrase}{sentence(12, 1007)}"
+    tracemalloc.start()
+    try:
+        found = [[leak["item_id"] for leak in leaks] for leaks in _leaks([phrase * 400, phrase * 20 + quote, "_" * 100_000], regions)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [[], [7], []]
+    assert peak < 300_000_000
+
+
 def test_stages_keep_columns_named_like_their_own(spark):
     names = ("score", "predicted", "lang_pred", "leaks", "column 1")
     rows = [(k, sentence(40, k), "north", *(f"{name} {k}" for name in names)) for k in range(6)]

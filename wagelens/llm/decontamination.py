@@ -31,6 +31,8 @@ UNSPACED = 0x0E00  # most scripts from here on write no blanks between words
 BITS = 22
 BENCHMARK_CHARS = 1_000_000  # benchmark text searched for at a time, which bounds what each task holds
 SEARCHED = 250_000  # bytes of documents searched at a time
+PERIOD = 8  # q-grams that return after at most so many characters count once
+PAIRS = 2_000_000  # pairs of equal q-grams in documents and regions held at a time
 LEAKS = "array<struct<item_id: long, start: long, edits: int>>"
 
 
@@ -146,24 +148,36 @@ class Regions:
         lengths = self.lengths
         hashes = _hashes(points)
         shared = self.present[(hashes & np.uint64((1 << BITS) - 1)).astype(np.int64)]
-        total = np.r_[0, np.cumsum(shared)]
+        fresh = shared.copy()
+        for back in range(1, PERIOD + 1):
+            fresh[back:] &= hashes[back:] != hashes[:-back]
+        total, distinct = np.r_[0, np.cumsum(shared)], np.r_[0, np.cumsum(fresh)]
         cover = np.zeros(len(shared) + 1, np.int32)
         for some in (lengths > QUOTE, lengths <= QUOTE):
             some &= self.needed > 0
             if some.any():
                 span = int(lengths[some].max() * (1 + EDIT_RATE)) + 1
                 ahead = np.minimum(np.arange(len(shared)) + span, len(shared))
-                full = np.flatnonzero(total[ahead] - total[:-1] >= self.needed[some].min())
+                least = self.needed[some].min()  # of q-grams that all differ; a stretch's first may return after its start
+                full = np.flatnonzero((total[ahead] - total[:-1] >= least) & (distinct[ahead] - distinct[:-1] >= least - PERIOD))
                 np.add.at(cover, full, 1)
                 np.add.at(cover, ahead[full], -1)
         if not cover.any():
             return []
         at = np.flatnonzero(shared & (np.cumsum(cover)[:-1] > 0))
-        first, behind = np.searchsorted(self.grams, hashes[at]), np.searchsorted(self.grams, hashes[at], side="right")
+        found = np.searchsorted(self.grams, hashes[at], side="right") - np.searchsorted(self.grams, hashes[at])
+        turns = -(-int(found.sum()) // PAIRS)
+        parts = [slice(None)] if turns == 1 else (self.region % turns == turn for turn in range(turns))
+        return [hit for mine in parts for hit in self._aligned(points, hashes, at, mine)]
+
+    def _aligned(self, points: np.ndarray, hashes: np.ndarray, at: np.ndarray, mine: np.ndarray | slice) -> list[tuple[int, int, int, int]]:
+        """What `search` finds of some regions, given by their q-grams, where texts have the q-grams at some positions."""
+        lengths, grams, regions, offsets = self.lengths, self.grams[mine], self.region[mine], self.offset[mine]
+        first, behind = np.searchsorted(grams, hashes[at]), np.searchsorted(grams, hashes[at], side="right")
         found = behind - first
         place = np.repeat(at, found)
         gram = np.arange(len(place)) - np.repeat(np.cumsum(found) - found, found) + np.repeat(first, found)
-        region, diagonal = self.region[gram], place - self.offset[gram] + REGION
+        region, diagonal = regions[gram], place - offsets[gram] + REGION
         width = 2 * (int(REGION * EDIT_RATE) + 1)
         out = []
         seen = set()
