@@ -3,13 +3,14 @@ import time
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from wagelens.llm.decontamination import Regions, _leaks, clean_documents, with_leaks
 from wagelens.llm.jaccard_join import distinct_documents, near_duplicates
-from wagelens.llm.language import identify, known_language_documents, learn_profiles
+from wagelens.llm.language import count_grams, grams, identify, known_language_documents, learn_profiles
 from wagelens.llm.minhash import near_copies
 from wagelens.llm.parities import parities
-from wagelens.llm.toxicity import civil_documents, fit, score
+from wagelens.llm.toxicity import civil_documents, count_features, fit, score
 
 NORTH = ("ka", "lo", "mi", "ren", "tu", "sa", "vor", "pel", "dun")
 SOUTH = ("hue", "zi", "quo", "ny", "jab", "wex", "eo", "uth")
@@ -134,6 +135,40 @@ def test_languages_of_unseen_texts(spark):
     assert identify(docs, {}).where("lang_pred <> 'und'").isEmpty()
 
 
+def counted(count, *columns):
+    """What a counting function gives for one batch, and the most memory it takes meanwhile, in MB."""
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["one", "two"])
+    tracemalloc.start()
+    try:
+        found = list(count(iter([batch])))
+        return found, tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_grams_of_a_large_batch_are_counted_in_little_memory():
+    texts = [sentence(150, k, (NORTH, SOUTH)[k % 2]) for k in range(50)] * 80
+    found, peak = counted(count_grams, ["north", "south"] * 2000, texts)
+    assert peak < 25
+    assert [b.column(0)[0].as_py() for b in found] == ["north", "south"]
+    for k, batch in enumerate(found):
+        sums = {}
+        for text in texts[k:50:2]:
+            for code, n in zip(*(x.tolist() for x in grams(text)), strict=True):
+                sums[code] = sums.get(code, 0) + 80 * n  # each text stands there 80 times
+        assert dict(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)) == sums
+
+
+def test_features_of_a_large_batch_are_counted_in_little_memory(monkeypatch):
+    monkeypatch.setattr("wagelens.llm.toxicity.COUNTED", 5000)
+    words = sentence(40_000, 7).split()
+    texts = [" ".join([*words[k : k + 40], "common"]) for k in range(0, 40_000, 40)]
+    found, peak = counted(count_features, texts, [int(k % 4 == 0) for k in range(1000)])
+    assert peak < 1
+    sums = [(b.column(1)[i].as_py(), b.column(2)[i].as_py()) for name in ("", "common") for b in found for i in [b.column(0).to_pylist().index(name)]]
+    assert [sum(x) for x in zip(*sums, strict=True)] == [1500, 500]
+
+
 def test_disguised_insults_are_restored(spark):
     """The insults and their spellings are made up for the test."""
     rows = [(k, sentence(30, k) + (" you idiot" if k % 4 == 0 else " you friend"), "x") for k in range(200)]

@@ -143,7 +143,7 @@ def _described(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), sizes, odd, pa.nulls(len(sets), pa.binary())], names=names)
             different = [*dict(zip(nodes, sets, strict=True)).values()]  # exact copies count once
             if different:
-                held += np.bincount(_cells(np.concatenate(different)), minlength=len(held)).astype(np.uint32)
+                np.add.at(held, _cells(np.concatenate(different)), np.uint32(1))  # in place: a second table would double the memory
         if held.any():
             # The same byte of all numbers side by side packs best.
             parts = [pa.compress(p.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True) for p in held.reshape(RANGES, -1)]

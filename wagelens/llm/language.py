@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wagelens.llm.batches import numbered
+from wagelens.llm.batches import numbered, portions
 
 UNKNOWN = "und"
 PROFILE = 400  # n-grams in a profile
@@ -46,24 +46,34 @@ def ranked(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return codes[np.argsort(-counts, kind="stable")[:PROFILE]]
 
 
+def _summed(tables: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    codes, at = np.unique(np.concatenate([c for c, _ in tables]), return_inverse=True)
+    return codes, np.bincount(at, np.concatenate([n for _, n in tables]), len(codes)).astype(np.int64)
+
+
+def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For batches of (lang, text), the n-grams of each language with their counts in the batch.
+
+    Counts are summed after every megabyte of text, so that the n-grams of single texts are not held for long.
+    """
+    for batch in batches:
+        found: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        for part in portions([batch], 1):
+            some: dict[str, list] = {}
+            for lang, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                some.setdefault(lang, [found[lang]] if lang in found else []).append(grams(text))
+            found |= {lang: _summed(tables) for lang, tables in some.items()}
+        for lang, (codes, counts) in found.items():
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(codes), pa.string()), pa.array(codes, pa.int64()), pa.array(counts)], names=["lang", "gram", "n"])
+
+
 def learn_profiles(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> dict[str, np.ndarray]:
     """Profile of each language from all rows with a language and a text.
 
     Counts are summed per task before they are shuffled; the result has at most PROFILE n-grams a language.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: dict[str, list] = {}
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                found.setdefault(lang, []).append(grams(text))
-            for lang, some in found.items():
-                codes, at = np.unique(np.concatenate([c for c, _ in some]), return_inverse=True)
-                counts = np.bincount(at, np.concatenate([n for _, n in some]), len(codes)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(codes), pa.string()), pa.array(codes, pa.int64()), pa.array(counts)], names=["lang", "gram", "n"])
-
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    counted = labelled.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counted = labelled.mapInArrow(count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     profiles: dict[str, list] = {}
     for row in counted.withColumn("place", place).where(F.col("place") <= PROFILE).orderBy("lang", "place").collect():

@@ -40,6 +40,7 @@ GAP = re.compile(r"[ .\-_*]")
 STRETCHED = re.compile(r"([^\W\d_])\1\1")
 
 TRAINING_ROWS = 40_000  # labelled rows that the model is fitted on, drawn by a hash of their id
+COUNTED = 200_000  # features that a task counts before it hands them on
 BEGINNINGS = (5, 7)
 FAMILIES, SEVERAL = (3, 4, 5, 7), 4  # letters that words of a family share; larger families all count as this size
 TOXIC_FROM = 0.7
@@ -128,6 +129,30 @@ def families(held: Counter[str]) -> list[str]:
     return [f"{begin}*{size}" for begin, n in held.items() for size in range(2, min(n, SEVERAL) + 1)]
 
 
+def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For batches of (text, toxic), how many clean and toxic texts hold each feature; the feature "" is in every text.
+
+    A feature comes once for about every COUNTED features, to be summed.
+    """
+
+    def table() -> pa.RecordBatch:
+        names = sorted(found[0].keys() | found[1].keys())
+        columns = [pa.array(names, pa.string()), *(pa.array([c[f] for f in names], pa.int64()) for c in found)]
+        return pa.RecordBatch.from_arrays(columns, names=["feature", "clean", "toxic"])
+
+    found: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
+    for batch in batches:
+        for text, toxic in zip(*batch.columns, strict=True):
+            words, held = set(WORD.findall(text.as_py().lower())), found[toxic.as_py()]
+            held.update({f for word in words for f in features(word)})
+            held.update(families(Counter(b for word in words for b in beginnings(word))))
+            held[""] += 1
+            if len(found[0]) + len(found[1]) > COUNTED:
+                yield table()
+                found = (Counter(), Counter())
+    yield table()
+
+
 @dataclass
 class ToxicityModel:
     """`counts`: for each telling word or beginning, the clean and toxic training documents that hold it."""
@@ -195,19 +220,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
     rows = rows.join(F.broadcast(chosen), "id").select("text", "toxic")  # bounded by TRAINING_ROWS
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = (Counter(), Counter())
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                words = set(WORD.findall(text.lower()))
-                found[toxic].update({f for word in words for f in features(word)})
-                found[toxic].update(families(Counter(b for word in words for b in beginnings(word))))
-                found[toxic][""] += 1
-            names = sorted(found[0].keys() | found[1].keys())
-            columns = [pa.array(names, pa.string()), *(pa.array([c[f] for f in names], pa.int64()) for c in found)]
-            yield pa.RecordBatch.from_arrays(columns, names=["feature", "clean", "toxic"])
-
-    sums = rows.mapInArrow(count, "feature string, clean long, toxic long").groupBy("feature")
+    sums = rows.mapInArrow(count_features, "feature string, clean long, toxic long").groupBy("feature")
     sums = sums.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("clean + toxic > 1 or feature = ''").persist()
     totals = next(((r.clean, r.toxic) for r in sums.where("feature = ''").collect()), (0, 0))
     ratio = F.col("toxic") / (totals[1] + 1) / ((F.col("clean") + 0.5) / (totals[0] + 1))
